@@ -46,7 +46,7 @@ def cidr_bounds(network: Column) -> tuple[Column, Column]:
         plen_text.cast("int"),
     )
     base = ipv4_to_long(addr)
-    size = F.shiftleft(F.lit(1).cast("bigint"), 32 - plen)
+    size = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.lit(32) - plen)
     aligned = base.isNotNull() & plen.isNotNull() & (F.pmod(base, size) == 0)
     first = F.when(aligned, base)
     last = F.when(aligned, base + size - 1)

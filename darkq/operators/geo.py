@@ -99,7 +99,7 @@ def block_problems(blocks: DataFrame) -> DataFrame:
     start, end = F.col("ip_start"), F.col("ip_end")
     first, last = cidr_bounds(F.col("network"))
     width = end - start + 1
-    is_cidr = valid_bounds(start, end) & ((width & (width - 1)) == 0) & (F.pmod(start, width) == 0)
+    is_cidr = valid_bounds(start, end) & (width.bitwiseAND(width - 1) == 0) & (F.pmod(start, width) == 0)
     flagged = blocks.withColumn("_first", first).withColumn("_last", last).withColumn("_cidr", is_cidr)
 
     simple = flagged.select(

@@ -269,7 +269,7 @@ def suffix_rollup(spark: SparkSession, base_dir: str, max_depth: int = 3) -> Dat
     labels = F.size(F.split("name", r"\.", -1))
     suffixes = F.transform(
         F.sequence(F.lit(1), F.least(labels, F.lit(int(max_depth)))),
-        lambda d: F.struct(d.alias("depth"), F.substring_index(F.col("name"), ".", -d).alias("suffix")),
+        lambda d: F.struct(d.alias("depth"), F.call_function("substring_index", F.col("name"), F.lit("."), -d).alias("suffix")),
     )
     exploded = named.select("name", "src_ip", F.explode(suffixes).alias("s")).select(
         "name", "src_ip", F.col("s.suffix").alias("suffix"), F.col("s.depth").alias("depth")
@@ -303,7 +303,7 @@ def popular_name_share(spark: SparkSession, base_dir: str) -> DataFrame:
     named = _named(spark, base_dir, "ts")
     per_name = named.groupBy(utc_day(F.col("ts")).alias("day"), "name").agg(F.count(F.lit(1)).alias("n"))
     labels = F.size(F.split("name", r"\.", -1))
-    suffixes = F.transform(F.sequence(F.lit(1), labels), lambda d: F.substring_index(F.col("name"), ".", -d))
+    suffixes = F.transform(F.sequence(F.lit(1), labels), lambda d: F.call_function("substring_index", F.col("name"), F.lit("."), -d))
     candidates = per_name.select("day", "name", "n", F.explode(suffixes).alias("suffix"))
     popular = broadcast_if_small(read_table(spark, base_dir, "popular_names").select("rank", F.col("name").alias("suffix")))
     best = (

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from darkq.functions.names import classify_name, qtype_label, rcode_name
+from darkq.functions.names import classify_name, rcode_name
+from darkq.functions.names import qtype_label as qtype_label_column
 from darkq.operators import reports
 from darkq.operators.dims import broadcast_if_small
 from darkq.operators.feed import distinct_events, utc_day, utc_hour, with_name
@@ -45,10 +46,10 @@ def classify_queries(spark: SparkSession, base_dir: str, keywords=None) -> DataF
     return named.select("event_id", F.col("name").alias("query_name"), label.alias("classification"))
 
 
-def qtype_label_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def qtype_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each type code seen in the feed with its name or decimal digits."""
     codes = _events(spark, base_dir).select("qtype").where(F.col("qtype").isNotNull()).distinct()
-    return codes.select("qtype", qtype_label(F.col("qtype")).alias("label"))
+    return codes.select("qtype", qtype_label_column(F.col("qtype")).alias("label"))
 
 
 # --------------------------------------------------------------------------
