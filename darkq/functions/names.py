@@ -105,3 +105,41 @@ def qtype_label(code: Column) -> Column:
 def rcode_name(code: Column) -> Column:
     """Name of a response code, or its decimal digits; NULL for NULL."""
     return _code_label(code, RCODE_NAMES)
+
+
+# The same normalisation as a DuckDB expression over a BLOB column ``qname``,
+# used by the SQL statements that restate jobs for testing.  Valid UTF-8
+# sequences are kept by a regular expression over the hex text, then Python's
+# white space (29 characters) is trimmed, the text lower-cased and trailing
+# dots removed.
+_WHITE_SPACE_CODES = (
+    [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+_VALID_UTF8_HEX = (
+    "([0-7][0-9A-F]|(C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]"
+    "|(E[1-9A-C]|E[EF])[89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]"
+    "|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]|F[1-3][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F])|[0-9A-F][0-9A-F]"
+)
+NORMALIZED_QNAME_SQL = (
+    "coalesce(rtrim(lower(trim(decode(unhex(regexp_replace(hex(qname), "
+    f"'{_VALID_UTF8_HEX}', '\\1', 'g'))), "
+    + "||".join(f"chr({c})" for c in _WHITE_SPACE_CODES)
+    + ")), '.'), '')"
+)
+
+# Keyword rule and type labels as DuckDB expressions over ``name`` / a code.
+CLASSIFY_SQL = (
+    "CASE WHEN " + " OR ".join(f"contains({{name}}, '{k}')" for k in BENIGN_KEYWORDS)
+    + " THEN 'benign' ELSE 'suspicious' END"
+)
+QTYPE_LABEL_SQL = (
+    "coalesce(CASE {code} " + " ".join(f"WHEN {k} THEN '{v}'" for k, v in QTYPE_NAMES.items())
+    + " END, CAST({code} AS VARCHAR))"
+)
+RCODE_NAME_SQL = (
+    "coalesce(CASE {code} " + " ".join(f"WHEN {k} THEN '{v}'" for k, v in RCODE_NAMES.items())
+    + " END, CAST({code} AS VARCHAR))"
+)

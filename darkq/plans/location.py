@@ -105,3 +105,33 @@ def geo_map_points(spark: SparkSession, base_dir: str) -> DataFrame:
 def geo_blocks_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Problems of the location ranges: bounds, CIDR text, partial overlaps, missing fields."""
     return geo.block_problems(_blocks(spark, base_dir))
+
+
+def report_csv_export(
+    spark: SparkSession, base_dir: str, top_n: int = 10, out_dir: str | None = None
+) -> DataFrame:
+    """Write the four frequency reports and the location report as CSV; count their rows back.
+
+    Each file has a header line and no index column; values with commas,
+    quotes or newlines are quoted.  The returned row counts are read from
+    the written files, so they also check that every file parses back.
+    """
+    from darkq.plans.questions import frequency_reports, write_report_csvs
+    from darkq.sources.sinks import read_csv_report
+
+    out_dir = (out_dir or shared_dir(spark, "report_csv_export")).rstrip("/")
+    questions = question_table_scan(spark, base_dir)
+    stored = f"{out_dir}/reports.parquet"
+    frequency_reports(questions, top_n).write.mode("overwrite").parquet(stored)
+    written = write_report_csvs(spark.read.parquet(stored), out_dir)
+    report = location_report(questions, _blocks(spark, base_dir))
+    written["geoip_info"] = write_csv_report(
+        report.orderBy("rank").select("src_ip", "country", "lat", "lon", "classification"), out_dir, "geoip_info"
+    )
+    counts = None
+    for name, path in written.items():
+        rows = read_csv_report(spark, path).groupBy().count().select(
+            F.lit(name).alias("report"), F.col("count").cast("bigint").alias("rows")
+        )
+        counts = rows if counts is None else counts.unionByName(rows)
+    return counts

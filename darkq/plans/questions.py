@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkq.functions.names import classify_name, qtype_label
+from darkq.functions.names import CLASSIFY_SQL, QTYPE_LABEL_SQL, classify_name
 from darkq.operators import reports
 from darkq.operators.feed import question_rows
+from darkq.plans.sql_common import EVENTS_CTE
 from darkq.session import shared_dir
 from darkq.sources.sinks import read_csv_report, write_csv_report, write_question_table
 from darkq.sources.tables import read_question_table, read_table, table_path
@@ -178,3 +179,90 @@ def question_table_merge(spark: SparkSession, base_dir: str, out_path: str | Non
     merged = log.unionByName(feed)
     write_question_table(merged, out_path, extra_columns=("origin",))
     return spark.read.parquet(out_path)
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over the table ``query_log``.
+# ---------------------------------------------------------------------------
+
+QUESTION_TABLE_SCAN_SQL = "SELECT src_ip, query_name, query_type, timestamp, classification FROM query_log"
+
+QUESTION_TABLE_WRITE_SQL = QUESTION_TABLE_SCAN_SQL
+
+VALID_KEY_FILTER_SQL = """
+SELECT report, kept, total - kept AS dropped FROM (
+  SELECT 'top_domains' AS report,
+         count(*) FILTER (WHERE query_name IS NOT NULL AND query_name <> '') AS kept, count(*) AS total
+  FROM query_log
+  UNION ALL SELECT 'top_ips', count(*) FILTER (WHERE src_ip IS NOT NULL AND src_ip <> ''), count(*) FROM query_log
+  UNION ALL SELECT 'query_types', count(*) FILTER (WHERE query_type IS NOT NULL), count(*) FROM query_log
+  UNION ALL SELECT 'classification_stats', count(*), count(*) FROM query_log)
+"""
+
+QUERY_TYPE_DISTRIBUTION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY freq DESC, query_type) AS INTEGER) AS rank,
+       query_type, {QTYPE_LABEL_SQL.format(code="query_type")} AS qtype, freq
+FROM (SELECT query_type, count(*) AS freq FROM query_log WHERE query_type IS NOT NULL GROUP BY query_type)
+"""
+
+CLASSIFICATION_STATS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY freq DESC, classification ASC NULLS LAST) AS INTEGER) AS rank,
+       classification, freq
+FROM (SELECT classification, count(*) AS freq FROM query_log GROUP BY classification)
+"""
+
+CATEGORY_SHARE_SQL = f"""
+WITH r AS (
+  SELECT 'query_types' AS report, {QTYPE_LABEL_SQL.format(code="query_type")} AS category, count(*) AS freq
+  FROM query_log WHERE query_type IS NOT NULL GROUP BY query_type
+  UNION ALL
+  SELECT 'classification_stats', classification, count(*) FROM query_log GROUP BY classification)
+SELECT report, category, freq, 100.0 * freq / sum(freq) OVER (PARTITION BY report) AS pct FROM r
+"""
+
+DOMINANT_CLASSIFICATION_SQL = """
+WITH q AS (SELECT * FROM query_log WHERE src_ip IS NOT NULL AND src_ip <> ''),
+per AS (SELECT src_ip, classification, count(*) AS n FROM q GROUP BY src_ip, classification),
+best AS (
+  SELECT src_ip, classification,
+         row_number() OVER (PARTITION BY src_ip ORDER BY n DESC, classification) AS r
+  FROM per WHERE classification IS NOT NULL),
+t AS (SELECT src_ip, count(*) AS rows FROM q GROUP BY src_ip)
+SELECT t.src_ip, coalesce(b.classification, 'Unknown') AS classification, t.rows
+FROM t LEFT JOIN best b ON b.src_ip = t.src_ip AND b.r = 1
+"""
+
+CLASSIFICATION_AUDIT_SQL = f"""
+SELECT query_name, classification, expected, count(*) AS rows FROM (
+  SELECT query_name, classification,
+         CASE WHEN query_name IS NULL THEN 'suspicious' ELSE {CLASSIFY_SQL.format(name="query_name")} END AS expected
+  FROM query_log)
+WHERE classification IS DISTINCT FROM expected
+GROUP BY query_name, classification, expected
+"""
+
+QUESTION_TABLE_REPORTS_SQL = f"""
+WITH d AS (SELECT query_name AS k, count(*) AS freq FROM query_log
+           WHERE query_name IS NOT NULL AND query_name <> '' GROUP BY 1),
+i AS (SELECT src_ip AS k, count(*) AS freq FROM query_log WHERE src_ip IS NOT NULL AND src_ip <> '' GROUP BY 1),
+t AS (SELECT query_type, count(*) AS freq FROM query_log WHERE query_type IS NOT NULL GROUP BY 1),
+s AS (SELECT classification AS k, count(*) AS freq FROM query_log GROUP BY 1)
+SELECT 'top_domains' AS report, CAST(r AS INTEGER) AS rank, k AS key, freq
+FROM (SELECT *, row_number() OVER (ORDER BY freq DESC, k) AS r FROM d) WHERE r <= 10
+UNION ALL
+SELECT 'top_ips', CAST(r AS INTEGER), k, freq
+FROM (SELECT *, row_number() OVER (ORDER BY freq DESC, k) AS r FROM i) WHERE r <= 10
+UNION ALL
+SELECT 'query_types', CAST(row_number() OVER (ORDER BY freq DESC, query_type) AS INTEGER),
+       {QTYPE_LABEL_SQL.format(code="query_type")}, freq FROM t
+UNION ALL
+SELECT 'classification_stats', CAST(row_number() OVER (ORDER BY freq DESC, k ASC NULLS LAST) AS INTEGER), k, freq
+FROM s
+"""
+
+QUESTION_TABLE_MERGE_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT 'log' AS origin, src_ip, query_name, query_type, timestamp, classification FROM query_log
+UNION ALL
+SELECT 'feed', src_ip, name, qtype, epoch_us(ts) / 1e6, classification FROM c
+"""
