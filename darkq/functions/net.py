@@ -51,3 +51,14 @@ def cidr_bounds(network: Column) -> tuple[Column, Column]:
     first = F.when(aligned, base)
     last = F.when(aligned, base + size - 1)
     return first, last
+
+
+# Strict dotted IPv4 text to its integer, as a DuckDB expression over {col}.
+_OCTET_SQL = "(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9][0-9]|[0-9])"
+IPV4_TO_LONG_SQL = (
+    "CASE WHEN regexp_full_match({col}, '" + r"\.".join([_OCTET_SQL] * 4) + "') THEN "
+    + " + ".join(
+        f"CAST(split_part({{col}}, '.', {i + 1}) AS BIGINT) * {256 ** (3 - i)}" for i in range(4)
+    )
+    + " END"
+)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from darkq.operators.dims import broadcast_if_small
 from darkq.operators.feed import distinct_events, utc_day, utc_hour, with_name
+from darkq.plans.sql_common import EVENTS_CTE
 from darkq.sources.tables import read_table
 
 
@@ -419,3 +420,177 @@ def sensor_coverage_gaps(spark: SparkSession, base_dir: str, min_gap_minutes: fl
         F.timestamp_micros("first").alias("gap_end"),
         F.floor((F.col("first") - F.col("prev_last")) / 1_000_000).cast("bigint").alias("seconds"),
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over the input tables.
+# ---------------------------------------------------------------------------
+
+_PARENT_SQL = "CASE WHEN contains(name, '.') THEN substr(name, strpos(name, '.') + 1) ELSE '' END"
+
+SOURCE_FIRST_LAST_SEEN_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT src_ip, min(ts) AS first_ts, max(ts) AS last_ts, count(DISTINCT day) AS days, count(*) AS events,
+       max(received_at) AS last_received
+FROM e WHERE src_ip IS NOT NULL GROUP BY src_ip
+"""
+
+NEW_SOURCES_PER_DAY_SQL = f"""
+WITH {EVENTS_CTE},
+sd AS (SELECT src_ip, day, count(*) AS n FROM e WHERE src_ip IS NOT NULL GROUP BY src_ip, day),
+f AS (SELECT src_ip, min(day) AS fd FROM sd GROUP BY src_ip),
+a AS (
+  SELECT sd.day, count(*) FILTER (WHERE sd.day = f.fd) AS new_sources,
+         count(*) FILTER (WHERE sd.day > f.fd) AS again,
+         sum(n) FILTER (WHERE sd.day = f.fd) AS events_new
+  FROM sd JOIN f USING (src_ip) GROUP BY sd.day),
+days AS (SELECT DISTINCT day FROM e)
+SELECT days.day, coalesce(new_sources, 0)::BIGINT AS new_sources, coalesce(again, 0)::BIGINT AS "returning",
+       coalesce(events_new, 0)::BIGINT AS events_new
+FROM days LEFT JOIN a USING (day)
+"""
+
+SOURCE_SESSIONS_SQL = f"""
+WITH {EVENTS_CTE},
+s AS (
+  SELECT src_ip, ts, dst_ip,
+         CASE WHEN lag(ts) OVER w IS NULL OR epoch_us(ts) - epoch_us(lag(ts) OVER w) >= 1800000000
+              THEN 1 ELSE 0 END AS brk
+  FROM e WHERE src_ip IS NOT NULL WINDOW w AS (PARTITION BY src_ip ORDER BY ts)),
+q AS (SELECT *, sum(brk) OVER (PARTITION BY src_ip ORDER BY ts, brk DESC ROWS UNBOUNDED PRECEDING) AS seq FROM s)
+SELECT src_ip, CAST(seq AS INTEGER) AS seq, min(ts) AS session_start, max(ts) AS session_end,
+       count(*) AS events, count(DISTINCT dst_ip) AS targets
+FROM q GROUP BY src_ip, seq
+"""
+
+SOURCE_PROFILE_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT src_ip, count(*) AS events, count(DISTINCT name) AS names, count(DISTINCT qtype) AS qtypes,
+       count(DISTINCT dst_ip) AS targets, count(DISTINCT sensor_id) AS sensors,
+       avg(CASE WHEN is_response THEN 1.0 ELSE 0.0 END) AS response_share,
+       avg(CASE WHEN qtype = 255 THEN 1.0 ELSE 0.0 END) AS any_share,
+       avg(CASE WHEN dst_port = 5353 OR src_port = 5353 THEN 1.0 ELSE 0.0 END) AS mdns_share,
+       avg(CASE WHEN transport = 'tcp' THEN 1.0 ELSE 0.0 END) AS tcp_share,
+       avg(length(name)) AS mean_name_len, min(ts) AS first_ts, max(ts) AS last_ts,
+       count(DISTINCT hour) AS active_hours
+FROM e WHERE src_ip IS NOT NULL GROUP BY src_ip
+"""
+
+BACKSCATTER_SOURCES_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT src_ip, count(*) FILTER (WHERE is_response) AS responses,
+       count(DISTINCT dst_ip) FILTER (WHERE is_response) AS targets,
+       count(DISTINCT name) FILTER (WHERE is_response) AS names,
+       count(DISTINCT rcode) FILTER (WHERE is_response) AS rcodes,
+       min(ts) FILTER (WHERE is_response) AS first_ts, max(ts) FILTER (WHERE is_response) AS last_ts,
+       CAST(count(*) FILTER (WHERE is_response) AS DOUBLE) / count(*) AS share
+FROM e WHERE src_ip IS NOT NULL GROUP BY src_ip HAVING count(*) FILTER (WHERE is_response) > 0
+"""
+
+SCANNER_SOURCES_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT src_ip, hour, count(DISTINCT dst_ip) AS targets, count(*) AS events, count(DISTINCT sensor_id) AS sensors
+FROM e WHERE NOT is_response AND src_ip IS NOT NULL
+GROUP BY src_ip, hour HAVING count(DISTINCT dst_ip) >= 100
+"""
+
+MDNS_LEAKAGE_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT src_ip, count(*) AS events, count(*) FILTER (WHERE suffix(name, '.local') OR name = 'local') AS local_names,
+       count(DISTINCT name) AS names, count(*) FILTER (WHERE is_response) AS responses
+FROM e WHERE src_port = 5353 OR dst_port = 5353 GROUP BY src_ip
+"""
+
+CHAOS_PROBES_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT src_ip, name, count(*) AS events, count(*) FILTER (WHERE NOT is_response) AS queries,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM e WHERE qclass = 3 GROUP BY src_ip, name
+"""
+
+TUNNEL_SUSPECTS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT src_ip, {_PARENT_SQL} AS parent, count(*) AS events, count(DISTINCT name) AS names,
+       CAST(max(length(name)) AS INTEGER) AS max_len
+FROM e WHERE src_ip IS NOT NULL AND (regexp_matches(name, '[^.]{{40,}}') OR length(name) >= 100)
+GROUP BY src_ip, parent
+"""
+
+RANDOM_SUBDOMAIN_NAMES_SQL = f"""
+WITH {EVENTS_CTE},
+s AS (SELECT split_part(name, '.', 1) AS child, {_PARENT_SQL} AS parent, src_ip
+      FROM e WHERE length(name) - length(replace(name, '.', '')) >= 2)
+SELECT parent, count(DISTINCT child) AS children, count(*) AS events, count(DISTINCT src_ip) AS sources,
+       CAST(max(length(child)) AS INTEGER) AS max_child_len
+FROM s GROUP BY parent HAVING count(DISTINCT child) >= 50
+"""
+
+SUFFIX_ROLLUP_SQL = f"""
+WITH {EVENTS_CTE},
+p AS (SELECT name, src_ip, string_split(name, '.') AS parts FROM e WHERE name <> ''),
+s AS (
+  SELECT array_to_string(list_slice(parts, len(parts) - d + 1, len(parts)), '.') AS suffix, d AS depth, name, src_ip
+  FROM p, (SELECT unnest([1, 2, 3]) AS d) AS depths WHERE len(parts) >= d)
+SELECT suffix, CAST(depth AS INTEGER) AS depth, count(*) AS events, count(DISTINCT name) AS names,
+       count(DISTINCT src_ip) AS sources
+FROM s GROUP BY suffix, depth
+"""
+
+RESOLVER_TRAFFIC_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT r.operator, e.day, count(*) AS events, count(DISTINCT e.src_ip) AS resolvers,
+       count(*) FILTER (WHERE e.is_response) AS responses
+FROM e JOIN resolver_list r ON r.ip = e.src_ip GROUP BY r.operator, e.day
+"""
+
+POPULAR_NAME_SHARE_SQL = f"""
+WITH {EVENTS_CTE},
+pn AS (SELECT day, name, count(*) AS n FROM e GROUP BY day, name),
+sp AS (SELECT day, name, string_split(name, '.') AS parts FROM pn),
+sx AS (
+  SELECT day, name, array_to_string(list_slice(parts, i, len(parts)), '.') AS s
+  FROM sp, LATERAL (SELECT unnest(generate_series(1, len(parts))) AS i)),
+best AS (
+  SELECT sx.day, sx.name, min(p.rank) AS br FROM sx JOIN popular_names p ON p.name = sx.s
+  GROUP BY sx.day, sx.name)
+SELECT day, sum(n)::BIGINT AS events, coalesce(sum(n) FILTER (WHERE br IS NOT NULL), 0)::BIGINT AS popular,
+       coalesce(sum(n) FILTER (WHERE br IS NOT NULL), 0) / sum(n) AS share, min(br) AS top_rank
+FROM pn LEFT JOIN best USING (day, name) GROUP BY day
+"""
+
+SENSOR_SOURCE_OVERLAP_SQL = f"""
+WITH {EVENTS_CTE},
+ss AS (SELECT DISTINCT sensor_id, src_ip FROM e WHERE src_ip IS NOT NULL),
+sz AS (SELECT sensor_id, count(*) AS n FROM ss GROUP BY sensor_id)
+SELECT a.sensor_id AS sensor_a, b.sensor_id AS sensor_b, count(*) AS shared,
+       (sa.n + sb.n - count(*))::BIGINT AS union_size, count(*) / (sa.n + sb.n - count(*)) AS jaccard
+FROM ss a JOIN ss b ON a.src_ip = b.src_ip AND a.sensor_id < b.sensor_id
+JOIN sz sa ON sa.sensor_id = a.sensor_id JOIN sz sb ON sb.sensor_id = b.sensor_id
+GROUP BY a.sensor_id, b.sensor_id, sa.n, sb.n
+"""
+
+HOURLY_VOLUME_ANOMALIES_SQL = f"""
+WITH {EVENTS_CTE},
+h AS (SELECT sensor_id, hour, count(*) AS events FROM e GROUP BY sensor_id, hour),
+st AS (SELECT sensor_id, avg(events) AS mean, stddev_pop(events) AS sd FROM h GROUP BY sensor_id),
+t AS (
+  SELECT sensor_id, hour, src_ip,
+         row_number() OVER (PARTITION BY sensor_id, hour ORDER BY count(*) DESC, src_ip) AS r
+  FROM e WHERE src_ip IS NOT NULL GROUP BY sensor_id, hour, src_ip)
+SELECT h.sensor_id, h.hour, h.events, st.mean, st.sd, (h.events - st.mean) / st.sd AS z, t.src_ip AS top_source
+FROM h JOIN st USING (sensor_id) LEFT JOIN t ON t.sensor_id = h.sensor_id AND t.hour = h.hour AND t.r = 1
+WHERE st.sd > 0 AND (h.events - st.mean) / st.sd >= 4
+"""
+
+SENSOR_COVERAGE_GAPS_SQL = f"""
+WITH {EVENTS_CTE},
+sp AS (SELECT sensor_id, started_at AS s, coalesce(retired_at, (SELECT max(ts) FROM e)) AS t FROM sensors),
+pts AS (
+  SELECT sp.sensor_id, e.ts FROM e JOIN sp ON e.sensor_id = sp.sensor_id AND e.ts >= sp.s AND e.ts <= sp.t
+  UNION ALL SELECT sensor_id, s FROM sp
+  UNION ALL SELECT sensor_id, t FROM sp),
+g AS (SELECT sensor_id, lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts) AS gs, ts AS ge FROM pts)
+SELECT sensor_id, gs AS gap_start, ge AS gap_end,
+       CAST(floor((epoch_us(ge) - epoch_us(gs)) / 1e6) AS BIGINT) AS seconds
+FROM g WHERE gs IS NOT NULL AND epoch_us(ge) - epoch_us(gs) >= 3600000000
+"""

@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from darkq.functions.names import classify_name, rcode_name
+from darkq.functions.names import QTYPE_LABEL_SQL, RCODE_NAME_SQL, classify_name, rcode_name
 from darkq.functions.names import qtype_label as qtype_label_column
 from darkq.operators import reports
 from darkq.operators.dims import broadcast_if_small
 from darkq.operators.feed import distinct_events, utc_day, utc_hour, with_name
+from darkq.plans.sql_common import EVENTS_CTE
 from darkq.sources.tables import read_table
 
 
@@ -273,3 +274,105 @@ def approx_name_length_quantiles(spark: SparkSession, base_dir: str, accuracy: i
         F.col("q")[2].cast("int").alias("p99"),
         "max_len",
     )
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over the input tables.
+# ---------------------------------------------------------------------------
+
+NORMALIZE_QNAME_SQL = f"WITH {EVENTS_CTE} SELECT event_id, name AS query_name FROM e"
+
+CLASSIFY_QUERIES_SQL = f"WITH {EVENTS_CTE} SELECT event_id, name AS query_name, classification FROM c"
+
+QTYPE_LABELS_SQL = f"""
+SELECT qtype, {QTYPE_LABEL_SQL.format(code="qtype")} AS label
+FROM (SELECT DISTINCT qtype FROM dns_events WHERE qtype IS NOT NULL)
+"""
+
+TOP_DOMAINS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT CAST(r AS INTEGER) AS rank, query_name, freq FROM (
+  SELECT name AS query_name, count(*) AS freq, row_number() OVER (ORDER BY count(*) DESC, name) AS r
+  FROM e WHERE name <> '' GROUP BY name) WHERE r <= 10
+"""
+
+TOP_SOURCE_IPS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT CAST(r AS INTEGER) AS rank, src_ip, freq FROM (
+  SELECT src_ip, count(*) AS freq, row_number() OVER (ORDER BY count(*) DESC, src_ip) AS r
+  FROM e WHERE src_ip IS NOT NULL AND src_ip <> '' GROUP BY src_ip) WHERE r <= 10
+"""
+
+DAILY_TOP_DOMAINS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT day, CAST(r AS INTEGER) AS rank, name, freq FROM (
+  SELECT day, name, count(*) AS freq,
+         row_number() OVER (PARTITION BY day ORDER BY count(*) DESC, name) AS r
+  FROM e WHERE name <> '' GROUP BY day, name) WHERE r <= 10
+"""
+
+HOURLY_QUERY_VOLUME_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT hour, classification, count(*) AS events, count(DISTINCT src_ip) AS sources,
+       count(*) FILTER (WHERE is_response) AS responses
+FROM c GROUP BY hour, classification
+"""
+
+QTYPE_HOURLY_PIVOT_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT hour,
+       {", ".join(f"count(*) FILTER (WHERE qtype = {code}) AS {name}" for name, code in PIVOT_TYPES)},
+       count(*) FILTER (WHERE qtype IS NOT NULL AND qtype NOT IN ({", ".join(str(c) for _, c in PIVOT_TYPES)})) AS other,
+       count(*) FILTER (WHERE qtype IS NULL) AS missing,
+       count(*) AS total
+FROM e GROUP BY hour
+"""
+
+TRAFFIC_ROLLUP_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT sensor_id, day, classification,
+       CAST(grouping(sensor_id) + grouping(day) + grouping(classification) AS INTEGER) AS level,
+       count(*) AS events, count(DISTINCT src_ip) AS sources
+FROM c GROUP BY CUBE (sensor_id, day, classification)
+"""
+
+SENSOR_DAILY_SUMMARY_SQL = f"""
+WITH {EVENTS_CTE},
+d AS (
+  SELECT sensor_id, day, count(*) AS events, count(*) FILTER (WHERE is_response) AS responses,
+         count(DISTINCT src_ip) AS sources, count(DISTINCT name) AS names,
+         count(*) FILTER (WHERE contains(src_ip, ':')) AS ipv6_events,
+         count(*) FILTER (WHERE src_ip IS NULL) AS no_source
+  FROM e GROUP BY sensor_id, day)
+SELECT d.sensor_id, d.day, s.sensor_name, events, responses, sources, names, ipv6_events, no_source
+FROM d LEFT JOIN sensors s ON s.sensor_id = d.sensor_id
+"""
+
+RESPONSE_CODE_DISTRIBUTION_SQL = f"""
+WITH {EVENTS_CTE},
+r AS (SELECT sensor_id, rcode, count(*) AS events FROM e WHERE is_response GROUP BY sensor_id, rcode)
+SELECT sensor_id, rcode, {RCODE_NAME_SQL.format(code="rcode")} AS rcode_name, events,
+       events / sum(events) OVER (PARTITION BY sensor_id) AS share
+FROM r
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH {EVENTS_CTE},
+l AS (
+  SELECT sensor_id, day, (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS lateness FROM e),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY sensor_id, day ORDER BY lateness) AS rn,
+         count(*) OVER (PARTITION BY sensor_id, day) AS n
+  FROM l)
+SELECT sensor_id, day, count(*) AS events, count(*) FILTER (WHERE lateness > 300) AS late,
+       count(*) FILTER (WHERE lateness > 3600) AS very_late, max(lateness) AS max_lateness,
+       max(lateness) FILTER (WHERE rn = (n + 1) // 2) AS median_lateness
+FROM o GROUP BY sensor_id, day
+"""
+
+EVENT_REDELIVERY_AUDIT_SQL = """
+WITH p AS (SELECT sensor_id, event_id, count(*) AS copies FROM dns_events GROUP BY sensor_id, event_id)
+SELECT sensor_id, sum(copies)::BIGINT AS rows, count(*) AS events, (sum(copies) - count(*))::BIGINT AS redelivered,
+       count(*) FILTER (WHERE copies > 1) AS repeated_ids, max(copies) AS max_copies
+FROM p GROUP BY sensor_id
+"""

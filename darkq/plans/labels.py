@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkq.operators.feed import distinct_events
+from darkq.plans.sql_common import EVENTS_CTE
 from darkq.sources.tables import read_table
 
 LABEL_COLUMNS = ("src_ip", "label", "labelled_by", "labelled_at")
@@ -133,3 +134,44 @@ def label_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     share = F.col("events") / F.sum("events").over(Window.partitionBy())
     return summary.select("label", "sources", "events", share.alias("share"), "responses")
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over the input tables.
+# ---------------------------------------------------------------------------
+
+_CURRENT_CTE = """d AS (SELECT DISTINCT src_ip, label, labelled_by, labelled_at FROM source_labels),
+cur AS (
+  SELECT src_ip, label, labelled_by, labelled_at FROM d
+  QUALIFY row_number() OVER (PARTITION BY src_ip ORDER BY labelled_at DESC, label, labelled_by) = 1),
+cnt AS (SELECT src_ip, count(DISTINCT label) AS labels FROM d GROUP BY src_ip)"""
+
+SOURCE_LABEL_CURRENT_SQL = f"""
+WITH {_CURRENT_CTE}
+SELECT cur.src_ip, label, labelled_by, labelled_at, cnt.labels, cnt.labels > 1 AS relabelled
+FROM cur JOIN cnt USING (src_ip)
+"""
+
+SOURCE_LABEL_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT src_ip, label, labelled_by, labelled_at FROM source_labels),
+one AS (
+  SELECT * FROM d
+  QUALIFY row_number() OVER (PARTITION BY src_ip, labelled_at ORDER BY label, labelled_by) = 1),
+starts AS (
+  SELECT * FROM one
+  QUALIFY lag(label) OVER (PARTITION BY src_ip ORDER BY labelled_at) IS DISTINCT FROM label)
+SELECT src_ip, CAST(row_number() OVER w AS INTEGER) AS version, label, labelled_by, labelled_at AS valid_from,
+       lead(labelled_at) OVER w AS valid_to, lead(labelled_at) OVER w IS NULL AS is_current
+FROM starts WINDOW w AS (PARTITION BY src_ip ORDER BY labelled_at)
+"""
+
+LABEL_COVERAGE_SQL = f"""
+WITH {EVENTS_CTE}, {_CURRENT_CTE},
+ps AS (SELECT src_ip, count(*) AS events, count(*) FILTER (WHERE is_response) AS responses
+       FROM e WHERE src_ip IS NOT NULL GROUP BY src_ip),
+s AS (
+  SELECT coalesce(cur.label, 'unlabelled') AS label, count(*) AS sources, sum(events)::BIGINT AS events,
+         sum(responses)::BIGINT AS responses
+  FROM ps LEFT JOIN cur USING (src_ip) GROUP BY 1)
+SELECT label, sources, events, events / sum(events) OVER () AS share, responses FROM s
+"""

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from darkq.functions.net import IPV4_TO_LONG_SQL
 from darkq.operators import geo, reports
+from darkq.plans.sql_common import EVENTS_CTE
 from darkq.operators.feed import distinct_events
 from darkq.plans.questions import question_table_scan
 from darkq.session import shared_dir
@@ -135,3 +137,91 @@ def report_csv_export(
         )
         counts = rows if counts is None else counts.unionByName(rows)
     return counts
+
+
+# ---------------------------------------------------------------------------
+# The same results stated in SQL (DuckDB dialect) over the input tables.
+# ---------------------------------------------------------------------------
+
+def _located_sql(sources: str) -> str:
+    """CTE body locating ``src_ip`` of the relation ``sources`` in geo_blocks (narrowest range)."""
+    return f"""ip AS (SELECT *, {IPV4_TO_LONG_SQL.format(col="src_ip")} AS n FROM {sources}),
+m AS (
+  SELECT ip.src_ip, g.network, g.country_code, g.country, g.lat, g.lon,
+         row_number() OVER (PARTITION BY ip.src_ip ORDER BY g.ip_end - g.ip_start, g.ip_start, g.network) AS r
+  FROM ip JOIN geo_blocks g ON ip.n BETWEEN g.ip_start AND g.ip_end
+  WHERE g.ip_start >= 0 AND g.ip_end <= 4294967295),
+loc AS (
+  SELECT ip.*, m.network IS NOT NULL AS matched, m.network, m.country_code, m.country, m.lat, m.lon
+  FROM ip LEFT JOIN m ON m.src_ip = ip.src_ip AND m.r = 1)"""
+
+
+GEOIP_ENRICH_SQL = f"""
+WITH {EVENTS_CTE},
+src AS (SELECT src_ip, count(*) AS events FROM e WHERE src_ip IS NOT NULL GROUP BY src_ip),
+{_located_sql("src")}
+SELECT src_ip, events, matched, network, country_code, country, lat, lon FROM loc
+"""
+
+COUNTRY_TRAFFIC_SUMMARY_SQL = f"""
+WITH {EVENTS_CTE},
+src AS (SELECT src_ip, count(*) AS events FROM e WHERE src_ip IS NOT NULL GROUP BY src_ip),
+{_located_sql("src")},
+s AS (
+  SELECT matched AS located, CASE WHEN matched THEN country_code END AS country_code,
+         sum(events)::BIGINT AS events, count(*) AS sources
+  FROM loc GROUP BY 1, 2)
+SELECT located, country_code, events, sources, events / sum(events) OVER () AS share FROM s
+"""
+
+SOURCE_LOCATION_REPORT_SQL = f"""
+WITH q AS (SELECT * FROM query_log WHERE src_ip IS NOT NULL AND src_ip <> ''),
+top AS (
+  SELECT src_ip, row_number() OVER (ORDER BY count(*) DESC, src_ip) AS rank FROM q GROUP BY src_ip
+  QUALIFY rank <= 10),
+per AS (SELECT src_ip, classification, count(*) AS n FROM q WHERE src_ip IN (SELECT src_ip FROM top)
+        AND classification IS NOT NULL GROUP BY src_ip, classification),
+dom AS (SELECT src_ip, classification FROM per
+        QUALIFY row_number() OVER (PARTITION BY src_ip ORDER BY n DESC, classification) = 1),
+{_located_sql("top")},
+r AS (
+  SELECT CAST(loc.rank AS INTEGER) AS rank, loc.src_ip,
+         CASE WHEN matched THEN country ELSE 'Unknown' END AS country, lat, lon,
+         coalesce(dom.classification, 'Unknown') AS classification
+  FROM loc LEFT JOIN dom ON dom.src_ip = loc.src_ip)
+SELECT *, CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN lon END AS x,
+       CASE WHEN lat IS NOT NULL AND lon IS NOT NULL THEN lat END AS y,
+       CASE lower(classification) WHEN 'benign' THEN 'green' WHEN 'suspicious' THEN 'red' ELSE 'gray' END AS colour
+FROM r
+"""
+
+GEO_MAP_POINTS_SQL = f"""
+SELECT src_ip, x, y, classification, colour FROM ({SOURCE_LOCATION_REPORT_SQL}) WHERE x IS NOT NULL
+"""
+
+GEO_BLOCKS_VALIDATION_SQL = f"""
+WITH b AS (
+  SELECT *, ip_start IS NOT NULL AND ip_end IS NOT NULL AND ip_start >= 0 AND ip_end <= 4294967295
+            AND ip_start <= ip_end AS ok_bounds,
+         {IPV4_TO_LONG_SQL.format(col="split_part(network, '/', 1)")} AS base,
+         CASE WHEN contains(network, '/') AND regexp_full_match(split_part(network, '/', 2), '(3[0-2]|[12]?[0-9])')
+              THEN CAST(split_part(network, '/', 2) AS INTEGER) END AS plen
+  FROM geo_blocks),
+c AS (
+  SELECT *, CASE WHEN base IS NOT NULL AND plen IS NOT NULL AND base % (1::BIGINT << (32 - plen)) = 0
+                 THEN base END AS first,
+            CASE WHEN base IS NOT NULL AND plen IS NOT NULL AND base % (1::BIGINT << (32 - plen)) = 0
+                 THEN base + (1::BIGINT << (32 - plen)) - 1 END AS last
+  FROM b),
+pairs AS (
+  SELECT x.network AS n1, y.network AS n2 FROM c x JOIN c y
+    ON x.ip_start <= y.ip_end AND y.ip_start <= x.ip_end AND x.network <> y.network
+  WHERE x.ok_bounds AND y.ok_bounds
+    AND NOT ((x.ip_start <= y.ip_start AND y.ip_end <= x.ip_end) OR (y.ip_start <= x.ip_start AND x.ip_end <= y.ip_end)))
+SELECT network, 'bad_bounds' AS problem, CAST(NULL AS VARCHAR) AS other FROM c WHERE NOT coalesce(ok_bounds, false)
+UNION ALL SELECT network, 'network_mismatch', NULL FROM c
+  WHERE NOT coalesce(first = ip_start AND last = ip_end, false)
+UNION ALL SELECT network, 'no_country', NULL FROM c WHERE country IS NULL AND country_code IS NULL
+UNION ALL SELECT network, 'no_location', NULL FROM c WHERE lat IS NULL OR lon IS NULL
+UNION ALL SELECT n1, 'partial_overlap', min(n2) FROM pairs GROUP BY n1
+"""

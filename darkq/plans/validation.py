@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkq.functions.net import cidr_bounds, ipv4_to_long
+from darkq.functions.net import IPV4_TO_LONG_SQL, cidr_bounds, ipv4_to_long
 from darkq.operators.dims import broadcast_if_small
 from darkq.session import shared_dir
 from darkq.sources.tables import read_table
@@ -60,3 +60,31 @@ def passed_events(spark: SparkSession, out_dir: str) -> DataFrame:
     """Events of a validation run that passed every check (partition pruned read)."""
     stored = spark.read.parquet(f"{out_dir.rstrip('/')}/checked")
     return stored.where(F.col("reason").isNull()).drop("reason")
+
+
+# The same result stated in SQL (DuckDB dialect) over dns_events and sensors.
+EVENT_FEED_VALIDATION_SQL = f"""
+WITH e AS (SELECT DISTINCT * FROM dns_events),
+s AS (
+  SELECT *, {IPV4_TO_LONG_SQL.format(col="split_part(prefix, '/', 1)")} AS base,
+         CASE WHEN contains(prefix, '/') AND regexp_full_match(split_part(prefix, '/', 2), '(3[0-2]|[12]?[0-9])')
+              THEN CAST(split_part(prefix, '/', 2) AS INTEGER) END AS plen
+  FROM sensors),
+b AS (
+  SELECT sensor_id, started_at, retired_at,
+         CASE WHEN base % (1::BIGINT << (32 - plen)) = 0 THEN base END AS lo,
+         CASE WHEN base % (1::BIGINT << (32 - plen)) = 0 THEN base + (1::BIGINT << (32 - plen)) - 1 END AS hi
+  FROM s),
+j AS (
+  SELECT e.event_id, e.sensor_id,
+    CASE WHEN b.sensor_id IS NULL THEN 'unknown_sensor'
+         WHEN coalesce(e.ts < b.started_at OR (b.retired_at IS NOT NULL AND e.ts >= b.retired_at), true)
+           THEN 'sensor_inactive'
+         WHEN NOT coalesce({IPV4_TO_LONG_SQL.format(col="e.dst_ip")} BETWEEN b.lo AND b.hi, false)
+           THEN 'dst_outside_prefix'
+         WHEN e.src_ip IS NULL OR e.src_ip = '' THEN 'no_source'
+         WHEN e.qname IS NULL THEN 'no_name'
+         WHEN e.qtype IS NULL THEN 'no_type' END AS reason
+  FROM e LEFT JOIN b ON b.sensor_id = e.sensor_id)
+SELECT event_id, sensor_id, reason FROM j WHERE reason IS NOT NULL
+"""
