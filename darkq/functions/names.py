@@ -49,10 +49,14 @@ _UTF8_SEQUENCE = (
     r"|\xF4[\x80-\x8F][\x80-\xBF]{2})|[\x80-\xFF]"
 )
 
-# Unicode white space plus the four information separators U+001C..U+001F,
-# the characters Python's str.strip() removes.
-_SPACE = r"(?U)[\s\x1C-\x1F]"
-_EDGE_SPACE = rf"\A{_SPACE}+|{_SPACE}+\z"
+# The 29 characters Python's str.strip() removes: Unicode white space plus
+# the four information separators U+001C..U+001F.
+_WHITE_SPACE_CODES = (
+    [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0x85, 0xA0, 0x1680]
+    + list(range(0x2000, 0x200B))
+    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
+WHITE_SPACE = "".join(chr(c) for c in _WHITE_SPACE_CODES)
 
 
 def utf8_ignore(raw: Column) -> Column:
@@ -67,10 +71,13 @@ def normalize_qname(raw: Column) -> Column:
 
     Steps, in this order: decode as UTF-8 dropping invalid bytes, strip
     leading and trailing white space, lower-case, remove all trailing dots.
-    The root name and a missing name give ''.  Never NULL.
+    The root name and a missing name give ''.  Never NULL.  Names that are
+    already valid UTF-8 (nearly all) skip the byte-repair expression.
     """
-    text = utf8_ignore(raw.cast("binary"))
-    stripped = F.regexp_replace(text, _EDGE_SPACE, "")
+    as_binary = raw.cast("binary")
+    text = as_binary.cast("string")
+    repaired = F.when(F.is_valid_utf8(text), text).otherwise(utf8_ignore(as_binary))
+    stripped = F.trim(repaired, F.lit(WHITE_SPACE))
     lowered = F.lower(stripped)
     return F.coalesce(F.rtrim(lowered, F.lit(".")), F.lit(""))
 
@@ -112,11 +119,6 @@ def rcode_name(code: Column) -> Column:
 # sequences are kept by a regular expression over the hex text, then Python's
 # white space (29 characters) is trimmed, the text lower-cased and trailing
 # dots removed.
-_WHITE_SPACE_CODES = (
-    [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 0x85, 0xA0, 0x1680]
-    + list(range(0x2000, 0x200B))
-    + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-)
 _VALID_UTF8_HEX = (
     "([0-7][0-9A-F]|(C[2-9A-F]|D[0-9A-F])[89AB][0-9A-F]|E0[AB][0-9A-F][89AB][0-9A-F]"
     "|(E[1-9A-C]|E[EF])[89AB][0-9A-F][89AB][0-9A-F]|ED[89][0-9A-F][89AB][0-9A-F]"

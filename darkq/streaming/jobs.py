@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from darkq.functions.names import classify_name, normalize_qname, qtype_label
+from darkq.functions.names import QTYPE_LABEL_SQL, classify_name, normalize_qname, qtype_label
 from darkq.operators.feed import epoch_seconds
+from darkq.plans.sql_common import EVENTS_CTE
 from darkq.session import shared_dir
 from darkq.sources.tables import table_path
 from darkq.streaming.common import (
@@ -228,3 +229,55 @@ def stream_scanner_alerts(spark: SparkSession, base_dir: str, out_dir: str | Non
 def stream_question_counts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running frequency reports from the feed of a data folder."""
     return stream_question_counts_from(spark, feed_path(base_dir), out_dir)
+
+
+# ---------------------------------------------------------------------------
+# Final results of the streams stated in SQL (DuckDB dialect) over dns_events.
+# ---------------------------------------------------------------------------
+
+STREAM_MINUTE_COUNTS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT sensor_id, make_timestamp((epoch_us(ts) // 60000000) * 60000000) AS minute, count(*) AS events,
+       count(*) FILTER (WHERE NOT is_response) AS queries, count(DISTINCT src_ip) AS sources
+FROM e GROUP BY 1, 2
+"""
+
+STREAM_SLIDING_TOP_SOURCES_SQL = f"""
+WITH {EVENTS_CTE},
+w AS (
+  SELECT make_timestamp(((epoch_us(ts) // 600000000) - k) * 600000000) AS window_start, src_ip
+  FROM e, (SELECT unnest(range(6)) AS k) AS ks WHERE src_ip IS NOT NULL),
+n AS (SELECT window_start, src_ip, count(*) AS events FROM w GROUP BY 1, 2)
+SELECT window_start, CAST(r AS INTEGER) AS rank, src_ip, events FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY events DESC, src_ip) AS r FROM n)
+WHERE r <= 5
+"""
+
+STREAM_NEW_SOURCE_ALERTS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT src_ip, event_id AS first_event_id, ts AS first_ts, sensor_id AS first_sensor FROM e
+WHERE src_ip IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY src_ip ORDER BY ts, event_id) = 1
+"""
+
+STREAM_SCANNER_ALERTS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT src_ip, hour, count(DISTINCT dst_ip) AS targets, count(*) AS events, count(DISTINCT sensor_id) AS sensors
+FROM e WHERE NOT is_response AND src_ip IS NOT NULL
+GROUP BY src_ip, hour HAVING count(DISTINCT dst_ip) >= 100
+"""
+
+STREAM_QUESTION_COUNTS_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT 'top_domains' AS report, name AS key, count(*) AS freq FROM c WHERE name <> '' GROUP BY name
+UNION ALL SELECT 'top_ips', src_ip, count(*) FROM c WHERE src_ip IS NOT NULL AND src_ip <> '' GROUP BY src_ip
+UNION ALL SELECT 'query_types', {QTYPE_LABEL_SQL.format(code="qtype")}, count(*) FROM c
+  WHERE qtype IS NOT NULL GROUP BY qtype
+UNION ALL SELECT 'classification_stats', classification, count(*) FROM c GROUP BY classification
+"""
+
+EVENT_FEED_INGEST_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT event_id, src_ip, name AS query_name, qtype AS query_type, epoch_us(ts) / 1e6 AS timestamp, classification
+FROM c
+"""
