@@ -1,9 +1,10 @@
 """Event-feed building blocks: redelivery removal and derived columns.
 
-A redelivered event repeats its whole row, so one row per ``event_id`` is
-the exact event set.  Removing copies is a hash shuffle on ``event_id``,
-which spreads evenly whatever the skew of sources or names; callers
-project the columns they need first so the shuffle carries only those.
+A redelivered event repeats its whole row, so the distinct rows are the
+exact event set.  Removing copies is one hash shuffle whose key includes
+``event_id``, which spreads evenly whatever the skew of sources or names;
+callers project the columns they need first so the shuffle carries only
+those, and row filters are pushed below it.
 """
 
 from __future__ import annotations
@@ -15,11 +16,17 @@ from darkq.functions.names import classify_name, normalize_qname
 
 
 def distinct_events(events: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row per event_id, keeping only ``columns`` (event_id is always kept)."""
+    """One row per event_id, keeping only ``columns`` (event_id is always kept).
+
+    Copies of a redelivered event are identical rows, so ``distinct`` over
+    the projected columns is the same as one row per event_id.  Because
+    every column is then a grouping key, Catalyst pushes later filters on
+    these columns below the shuffle and into the Parquet scan.
+    """
     if columns:
         wanted = [F.col("event_id"), *[F.col(c) if isinstance(c, str) else c for c in columns]]
         events = events.select(*wanted)
-    return events.dropDuplicates(["event_id"])
+    return events.distinct()
 
 
 def with_name(events: DataFrame, column: str = "name") -> DataFrame:
