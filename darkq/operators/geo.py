@@ -54,17 +54,19 @@ def locate(sources: DataFrame, blocks: DataFrame, address: str = "src_ip") -> Da
         & (keyed["_ip"] >= ranges["ip_start"])
         & (keyed["_ip"] <= ranges["ip_end"])
     )
-    hits = keyed.select(address, "_ip", "_bucket").join(ranges, cond).select(
-        address,
-        F.struct(
-            (F.col("ip_end") - F.col("ip_start")).alias("width"),
-            F.col("ip_start"),
-            *[F.col(c) for c in LOCATION_COLUMNS],
-        ).alias("hit"),
+    hit = F.struct(
+        (F.col("ip_end") - F.col("ip_start")).alias("width"),
+        F.col("ip_start"),
+        *[F.col(c) for c in LOCATION_COLUMNS],
     )
-    narrowest = hits.groupBy(address).agg(F.min("hit").alias("hit"))
-    joined = keyed.drop("_ip", "_bucket").join(narrowest, address, "left")
-    return joined.select(
+    # One pass: each source meets the ranges of its bucket (left join to the
+    # broadcast table) and keeps the narrowest containing one.
+    located = (
+        keyed.join(ranges, cond, "left")
+        .groupBy(*sources.columns)
+        .agg(F.min(F.when(F.col("ip_start").isNotNull(), hit)).alias("hit"))
+    )
+    return located.select(
         *[c for c in sources.columns],
         F.col("hit").isNotNull().alias("matched"),
         *[F.col("hit").getField(c).alias(c) for c in LOCATION_COLUMNS],

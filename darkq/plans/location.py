@@ -57,7 +57,9 @@ def location_report(questions: DataFrame, blocks: DataFrame, top_n: int = LOCATI
     (top_n rows), and only then the dominant class is aggregated.
     """
     top = reports.top_source_ips(questions, top_n)
-    ranked = reports.with_rank(top, F.desc("freq"), F.asc("src_ip"))
+    # The top list is top_n rows; checkpointing it computes the aggregate over
+    # the question rows once for both uses below.
+    ranked = reports.with_rank(top, F.desc("freq"), F.asc("src_ip")).checkpoint()
     mine = questions.join(F.broadcast(ranked.select("src_ip")), "src_ip", "left_semi")
     dominant = reports.dominant_classification(mine).select("src_ip", "classification")
     located = geo.locate(ranked, blocks)
