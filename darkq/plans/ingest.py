@@ -18,7 +18,7 @@ from darkq.operators.decode import decode_frames
 from darkq.operators.questions import questions_from_decoded, spread
 from darkq.plans.questions import frequency_reports, write_report_csvs
 from darkq.schema import QUESTION_SCHEMA
-from darkq.session import shared_dir
+from darkq.session import path_exists, shared_dir
 from darkq.sources.capture import read_captures
 from darkq.sources.sinks import write_question_table
 from darkq.sources.tables import read_question_table
@@ -152,11 +152,9 @@ def incremental_capture_ingest(
 
 
 def _ledger(spark: SparkSession, ledger_dir: str, exclude_batch: int | None = None) -> DataFrame:
-    empty = spark.createDataFrame([], "file string")
-    try:
-        ledger = spark.read.parquet(ledger_dir)
-    except Exception:
-        return empty
+    if not path_exists(spark, ledger_dir):
+        return spark.createDataFrame([], "file string")
+    ledger = spark.read.parquet(ledger_dir)
     if exclude_batch is not None:
         ledger = ledger.where(F.col("batch") != exclude_batch)
     return ledger.select("file")
@@ -169,10 +167,9 @@ def incremental_table(spark: SparkSession, out_dir: str) -> DataFrame:
     interrupted before its ledger entry is not visible.
     """
     out_dir = out_dir.rstrip("/")
-    try:
-        table = spark.read.parquet(f"{out_dir}/table")
-        ledger = spark.read.parquet(f"{out_dir}/ledger").select("batch").distinct()
-    except Exception:
+    if not (path_exists(spark, f"{out_dir}/table") and path_exists(spark, f"{out_dir}/ledger")):
         return spark.createDataFrame([], INCREMENTAL_SCHEMA)
+    table = spark.read.parquet(f"{out_dir}/table")
+    ledger = spark.read.parquet(f"{out_dir}/ledger").select("batch").distinct()
     committed = table.join(ledger, "batch", "left_semi")
     return committed.select("file", *[f.name for f in QUESTION_SCHEMA.fields])

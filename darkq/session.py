@@ -103,3 +103,10 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.join("darkq", os.path.relpath(full, root)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through Hadoop's file system for the path."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from darkq.session import local_path
+from darkq.session import local_path, path_exists
 
 LATENESS = "36 hours"
 
@@ -70,9 +70,9 @@ def run_changelog(updates: DataFrame, out_dir: str, once: bool = True) -> Stream
 
 def latest(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
     """The newest row per key over all changelog batches."""
-    try:
-        changes = spark.read.parquet(f"{out_dir.rstrip('/')}/changes")
-    except Exception:
+    folder = f"{out_dir.rstrip('/')}/changes"
+    if not path_exists(spark, folder):
         return spark.createDataFrame([], schema)
+    changes = spark.read.parquet(folder)
     newest = Window.partitionBy(*keys).orderBy(F.desc("batch"))
     return changes.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch")
