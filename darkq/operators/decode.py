@@ -1,9 +1,9 @@
 """Decoding captured frames down to the first DNS question.
 
-The decoder is written with Spark SQL expressions over the hex text of
-each frame, so it runs in the JVM next to the scan with no Python worker.
+The decoder is written with Spark SQL expressions over each frame read
+as ISO-8859-1 text (one character per byte), so it runs in the JVM next to the scan with no Python worker.
 Fixed-offset fields (link layer, IP, ports, DNS header) are plain
-substring/conv arithmetic; the question name, whose labels and compression
+substring/ascii arithmetic; the question name, whose labels and compression
 pointers are variable, is walked with ``aggregate`` over a sequence as
 long as the DNS message.  A walk that has not ended after as many steps as
 the message has bytes must revisit a position, i.e. the pointers loop, so
@@ -47,11 +47,17 @@ DNS_TCP_PORT = 53
 
 
 def _u8(pos: str) -> str:
-    return f"CAST(conv(substring(_h, 2 * ({pos}) + 1, 2), 16, 10) AS INT)"
+    """Byte at ``pos`` (0-based) of the frame, NULL past its end.
+
+    ``_h`` is the frame read as ISO-8859-1, one character per byte, so the
+    character's code point is the byte value.
+    """
+    return f"CASE WHEN ({pos}) >= 0 AND ({pos}) < _n THEN ascii(substring(_h, ({pos}) + 1, 1)) END"
 
 
 def _u16(pos: str) -> str:
-    return f"CAST(conv(substring(_h, 2 * ({pos}) + 1, 4), 16, 10) AS INT)"
+    """Big-endian 16-bit field at ``pos``, NULL unless both bytes are present."""
+    return f"CASE WHEN ({pos}) >= 0 AND ({pos}) + 2 <= _n THEN ascii(substring(_h, ({pos}) + 1, 1)) * 256 + ascii(substring(_h, ({pos}) + 2, 1)) END"
 
 
 def _has(pos: str, count: int = 1) -> str:
@@ -208,13 +214,13 @@ def _name_walk() -> str:
         f"ELSE {state(f'_d + ({length} - 192) * 256 + ' + _u8('acc.pos + 1'), 'acc.out', '0', keep_q.format(k=2))} END "
         f"WHEN {length} >= 64 THEN {state('acc.pos', 'acc.out', '2', 'acc.qend')} "
         f"WHEN acc.pos + 1 + {length} > _e THEN {state('acc.pos', 'acc.out', '2', 'acc.qend')} "
-        f"ELSE {state(f'acc.pos + 1 + {length}', f'concat(acc.out, substring(_h, 2 * (acc.pos + 1) + 1, 2 * {length}), ' + chr(39) + '2E' + chr(39) + ')', '0', 'acc.qend')} END"
+        f"ELSE {state(f'acc.pos + 1 + {length}', f'concat(acc.out, substring(_h, acc.pos + 2, {length}), ' + chr(39) + '.' + chr(39) + ')', '0', 'acc.qend')} END"
     )
     init = state("_d + 12", "''", "0", "-1")
     return f"aggregate(sequence(0, _e - _d), {init}, (acc, i) -> {step})"
 
 
-def _stage_barrier(df: DataFrame) -> DataFrame:
+def _stage_barrier(df: DataFrame, work: list[str] | None = None) -> DataFrame:
     """Re-emit the working columns through a one-row generator.
 
     Each decode stage refers to the previous stage's columns several
@@ -222,9 +228,11 @@ def _stage_barrier(df: DataFrame) -> DataFrame:
     through every projection and each reference is replaced by its full
     definition, which grows exponentially with the number of stages.
     A filter cannot move below a generator whose output it reads, so the
-    rewrite stops here and each stage is computed once.
+    rewrite stops here and each stage is computed once.  ``work`` lists
+    the working columns still needed; the others are dropped.
     """
-    work = [c for c in df.columns if c.startswith("_")]
+    if work is None:
+        work = [c for c in df.columns if c.startswith("_")]
     keep = [c for c in df.columns if not c.startswith("_")]
     packed = F.array(F.struct(*[F.col(c) for c in work]))
     return df.select(*keep, F.inline(packed))
@@ -236,11 +244,14 @@ def decode_frames(frames: DataFrame) -> DataFrame:
     Needs columns ``frame`` (binary), ``link_type`` and ``orig_len``; all
     other columns pass through.
     """
-    staged = frames.withColumn("_h", F.hex("frame")).withColumn("_n", F.length("frame"))
+    staged = frames.withColumn("_h", F.decode("frame", "ISO-8859-1")).withColumn("_n", F.length("frame"))
     for stage in (_link_columns(), _network_columns(), _transport_columns()):
         for name, expr in stage:
             staged = staged.withColumn(name, F.expr(expr))
         staged = _stage_barrier(staged)
+    staged = staged.select(
+        *[c for c in staged.columns if not c.startswith("_")], "_h", "_n", "_src", "_d", "_e", "_kind"
+    )
     header_ok = F.expr("_e - _d >= 12 AND _d + 12 <= _n")
     qdcount = F.expr(_u16("_d + 4"))
     is_dns = F.col("_kind").isin("udp", "tcp", "cut")
@@ -250,16 +261,19 @@ def decode_frames(frames: DataFrame) -> DataFrame:
         .when(qdcount == 0, F.lit("no_question"))
         .otherwise(F.lit("walk"))
     )
-    staged = _stage_barrier(staged.withColumn("_pre", pre))
+    staged = _stage_barrier(staged.withColumn("_pre", pre), ["_h", "_n", "_src", "_d", "_e", "_pre"])
     staged = staged.withColumn("_w", F.when(F.col("_pre") == "walk", F.expr(_name_walk())))
     walked_ok = (F.col("_w.st") == 1) & ((F.col("_w.qend") + 4) <= F.col("_e"))
     status = F.when(F.col("_pre") != "walk", F.col("_pre")).when(walked_ok, F.lit("ok")).otherwise(
         F.lit("malformed")
     )
-    staged = _stage_barrier(staged.withColumn("_status", status)).withColumnRenamed("_status", "status")
+    staged = _stage_barrier(
+        staged.withColumn("_status", status).withColumn("_qt", F.expr(_u16("_w.qend"))),
+        ["_status", "_src", "_w", "_qt"],
+    ).withColumnRenamed("_status", "status")
     ok = F.col("status") == "ok"
-    out = F.when(F.col("_w.out") == "", F.lit("2E")).otherwise(F.col("_w.out"))
+    out = F.when(F.col("_w.out") == "", F.lit(".")).otherwise(F.col("_w.out"))
     result = staged.withColumn("src_ip", F.when(ok, F.col("_src"))).withColumn(
-        "raw_name", F.when(ok, F.unhex(out))
-    ).withColumn("query_type", F.when(ok, F.expr(_u16("_w.qend"))))
+        "raw_name", F.when(ok, F.encode(out, "ISO-8859-1"))
+    ).withColumn("query_type", F.when(ok, F.col("_qt")))
     return result.drop(*[c for c in result.columns if c.startswith("_")])

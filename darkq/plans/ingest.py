@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,16 +46,41 @@ def ingest_captures(
 
     ``capture_path`` is a capture file or a folder of them; ``files`` is an
     explicit list of (path, name) instead.  With ``keep_file`` the table
-    gets a leading ``file`` column naming each row's capture.
+    gets a leading ``file`` column naming each row's capture, and the
+    counts also hold ``per_file``: {file: (packets, dns_rows)}.  The slim
+    decoded frames (no frame bytes) are then kept for the write and the
+    per-file count, so the captures are still read once; lost blocks are
+    recomputed from the files.
     """
     packets = read_captures(spark, capture_path, files)
-    decoded, observation = _count_packets(decode_frames(spread(packets)), "capture_ingest")
-    rows = questions_from_decoded(decoded, keep=("file",) if keep_file else ())
-    write_question_table(rows, out_path, extra_columns=("file",) if keep_file else ())
+    decoded = decode_frames(spread(packets))
+    if keep_file:
+        slim = decoded.select("file", "status", "src_ip", "raw_name", "query_type", "timestamp").persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        rows = questions_from_decoded(slim, keep=("file",))
+        write_question_table(rows, out_path, extra_columns=("file",))
+        per_file = {
+            r["file"]: (int(r["packets"]), int(r["dns_rows"]))
+            for r in slim.groupBy("file")
+            .agg(
+                F.count(F.lit(1)).alias("packets"),
+                F.count(F.when(F.col("status") == "ok", 1)).alias("dns_rows"),
+            )
+            .collect()
+        }
+        slim.unpersist()
+        stats = {
+            "packets": sum(p for p, _ in per_file.values()),
+            "dns_rows": sum(d for _, d in per_file.values()),
+            "per_file": per_file,
+        }
+        return spark.read.parquet(out_path), stats
+    observed, observation = _count_packets(decoded, "capture_ingest")
+    write_question_table(questions_from_decoded(observed), out_path)
     counts = observation.get
     stats = {"packets": int(counts.get("packets", 0)), "dns_rows": int(counts.get("dns_rows", 0))}
-    table = spark.read.parquet(out_path) if keep_file else read_question_table(spark, out_path)
-    return table, stats
+    return read_question_table(spark, out_path), stats
 
 
 def capture_ingest(spark: SparkSession, capture_path: str, out_path: str | None = None) -> DataFrame:
@@ -111,8 +137,8 @@ def incremental_capture_ingest(
     checkpoint records which manifest rows were handled.  Each micro-batch
     takes the first delivery of every newly listed file that no earlier
     batch ingested (the ledger), decodes those files and writes their rows
-    to ``table/batch=<id>`` and the files to ``ledger/batch=<id>``, both by
-    overwrite.  A batch replayed after a stop rewrites the same folders, so
+    to ``table/batch=<id>`` and the files, with their packet and question
+    counts, to ``ledger/batch=<id>``, both by overwrite.  A batch replayed after a stop rewrites the same folders, so
     rows are never lost or doubled.  Returns the streaming query (finished
     when ``once``).
     """
@@ -134,13 +160,12 @@ def incremental_capture_ingest(
         files = [(f"{root}/{name}", name) for name in names]
         target = f"{table_dir}/batch={batch_id}"
         _table, stats = ingest_captures(session, None, target, files=files, keep_file=True)
-        counts = session.createDataFrame(
-            [(name, batch_id) for name in names], "file string, batch long"
+        per_file = stats["per_file"]
+        ledger = session.createDataFrame(
+            [(name, batch_id, *per_file.get(name, (0, 0))) for name in names],
+            "file string, batch long, packets long, dns_rows long",
         )
-        per_file = session.read.parquet(target).groupBy("file").agg(F.count(F.lit(1)).alias("rows"))
-        counts.join(per_file, "file", "left").select(
-            "file", F.coalesce("rows", F.lit(0)).alias("rows")
-        ).write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch_id}")
+        ledger.write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch_id}")
 
     writer = manifest.writeStream.foreachBatch(ingest_batch).option(
         "checkpointLocation", f"{out_dir}/checkpoint"
@@ -160,6 +185,14 @@ def _ledger(spark: SparkSession, ledger_dir: str, exclude_batch: int | None = No
     return ledger.select("file")
 
 
+def incremental_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Files ingested so far with their batch, packets read and question rows."""
+    ledger_dir = f"{out_dir.rstrip('/')}/ledger"
+    if not path_exists(spark, ledger_dir):
+        return spark.createDataFrame([], "file string, packets long, dns_rows long, batch int")
+    return spark.read.parquet(ledger_dir)
+
+
 def incremental_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The question table built so far by :func:`incremental_capture_ingest`, with ``file``.
 

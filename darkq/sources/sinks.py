@@ -44,9 +44,9 @@ def as_question_table(df: DataFrame) -> DataFrame:
 def write_question_table(df: DataFrame, path: str, extra_columns: tuple[str, ...] = ()) -> None:
     """Write question rows as Snappy Parquet, replacing earlier output.
 
-    Spark's overwrite commits through its output committer, so readers see
-    either the old or the new complete table; an empty input still writes
-    a typed table with the five columns.
+    Spark's overwrite replaces the folder and commits the new files through
+    its output committer, so a failed write leaves no partial new table
+    behind; an empty input still writes a typed table with the five columns.
     """
     table = as_question_table(df) if not extra_columns else df.select(
         *[F.col(c) for c in extra_columns],
