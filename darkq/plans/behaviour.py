@@ -89,24 +89,30 @@ def source_sessions(spark: SparkSession, base_dir: str, gap_minutes: float = 30.
     local = chunked.withColumn("brk", F.coalesce(starts, F.lit(True)).cast("int")).withColumn(
         "local_seq", F.sum("brk").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    segments = local.groupBy("src_ip", "chunk", "local_seq").agg(
-        F.min("t").alias("seg_start"), F.max("t").alias("seg_end"), F.count(F.lit(1)).alias("n")
+    # One aggregate to (segment, target) cells feeds both the segment bounds
+    # and the distinct targets, so the sorted events are computed once.
+    cells = local.groupBy("src_ip", "chunk", "local_seq", "dst_ip").agg(
+        F.min("t").alias("t0"), F.max("t").alias("t1"), F.count(F.lit(1)).alias("n")
+    )
+    segments = cells.groupBy("src_ip", "chunk", "local_seq").agg(
+        F.min("t0").alias("seg_start"), F.max("t1").alias("seg_end"), F.sum("n").alias("n")
     )
     by_source = Window.partitionBy("src_ip").orderBy("seg_start")
     joins_previous = (F.col("seg_start") - F.lag("seg_end").over(by_source)) < gap_us
     chained = segments.withColumn(
         "new", (~F.coalesce(joins_previous, F.lit(False))).cast("int")
     ).withColumn("seq", F.sum("new").over(by_source.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    sessions = chained.groupBy("src_ip", "seq").agg(
-        F.min("seg_start").alias("start_us"), F.max("seg_end").alias("end_us"), F.sum("n").alias("events")
-    )
-    seg_targets = local.select("src_ip", "chunk", "local_seq", "dst_ip").distinct()
-    targets = (
-        seg_targets.join(chained.select("src_ip", "chunk", "local_seq", "seq"), ["src_ip", "chunk", "local_seq"])
+    sessions = (
+        cells.join(chained.select("src_ip", "chunk", "local_seq", "seq"), ["src_ip", "chunk", "local_seq"])
         .groupBy("src_ip", "seq")
-        .agg(F.count_distinct("dst_ip").alias("targets"))
+        .agg(
+            F.min("t0").alias("start_us"),
+            F.max("t1").alias("end_us"),
+            F.sum("n").alias("events"),
+            F.count_distinct("dst_ip").alias("targets"),
+        )
     )
-    return sessions.join(targets, ["src_ip", "seq"]).select(
+    return sessions.select(
         "src_ip",
         F.col("seq").cast("int").alias("seq"),
         F.timestamp_micros("start_us").alias("session_start"),
