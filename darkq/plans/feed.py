@@ -185,35 +185,62 @@ def response_code_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sensor and UTC day of capture: how late events arrive.
-
-    The lower median is found without holding a group's values in memory:
-    lateness values are counted per group, and a running count over the
-    sorted distinct values picks the first one reaching ceil(count / 2).
+def lower_median_micros(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Exact lower median (the value at rank ceil(n / 2)) of an integer microsecond column per group.
+
+    No group is sorted whole in one task.  Values are first counted per
+    whole second; a running count over a group's seconds (at most one row
+    per second of the value range) finds the second holding the median
+    and the rank inside it.  Then only that second's values are counted,
+    at most one million distinct microseconds per group, and a second
+    running count picks the value.
     """
+    sec = F.floor(F.col(value) / 1_000_000)
+    coarse = values.groupBy(*keys, sec.alias("_sec")).agg(F.count(F.lit(1)).alias("_n"))
+    order = Window.partitionBy(*keys).orderBy("_sec")
+    running = coarse.withColumn("_upto", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "_total", F.sum("_n").over(Window.partitionBy(*keys))
+    )
+    target = F.ceil(F.col("_total") / 2)
+    chosen = running.where((F.col("_upto") - F.col("_n") < target) & (F.col("_upto") >= target)).select(
+        *keys, "_sec", (target - (F.col("_upto") - F.col("_n"))).alias("_rank")
+    )
+    # One row per group; adaptive execution broadcasts it when its measured size is small.
+    inside = values.withColumn("_sec", sec).join(chosen, [*keys, "_sec"])
+    fine = inside.groupBy(*keys, value, "_rank").agg(F.count(F.lit(1)).alias("_n"))
+    order2 = Window.partitionBy(*keys).orderBy(value)
+    running2 = fine.withColumn("_upto", F.sum("_n").over(order2.rowsBetween(Window.unboundedPreceding, 0)))
+    return (
+        running2.where(F.col("_upto") >= F.col("_rank"))
+        .groupBy(*keys)
+        .agg(F.min(value).alias("median"))
+    )
+
+
+def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor and UTC day of capture: how late events arrive (received_at minus ts)."""
     events = distinct_events(_events(spark, base_dir), "sensor_id", "ts", "received_at")
-    lateness = (F.unix_micros("received_at") - F.unix_micros("ts")) / F.lit(1_000_000.0)
-    keyed = events.select("sensor_id", utc_day(F.col("ts")).alias("day"), lateness.alias("lateness"))
+    keyed = events.select(
+        "sensor_id",
+        utc_day(F.col("ts")).alias("day"),
+        (F.unix_micros("received_at") - F.unix_micros("ts")).alias("lateness_us"),
+    )
+    lateness = F.col("lateness_us") / F.lit(1_000_000.0)
     summary = keyed.groupBy("sensor_id", "day").agg(
         F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("lateness") > 300, 1)).alias("late"),
-        F.count(F.when(F.col("lateness") > 3600, 1)).alias("very_late"),
-        F.max("lateness").alias("max_lateness"),
-    )
-    values = keyed.groupBy("sensor_id", "day", "lateness").agg(F.count(F.lit(1)).alias("n"))
-    running = Window.partitionBy("sensor_id", "day").orderBy("lateness").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    cumulative = values.withColumn("upto", F.sum("n").over(running))
-    median = (
-        cumulative.join(summary.select("sensor_id", "day", "events"), ["sensor_id", "day"])
-        .where(F.col("upto") >= F.ceil(F.col("events") / 2))
-        .groupBy("sensor_id", "day")
-        .agg(F.min("lateness").alias("median_lateness"))
+        F.count(F.when(lateness > 300, 1)).alias("late"),
+        F.count(F.when(lateness > 3600, 1)).alias("very_late"),
+        F.max(lateness).alias("max_lateness"),
     )
+    median = lower_median_micros(keyed, ["sensor_id", "day"], "lateness_us")
     return summary.join(median, ["sensor_id", "day"]).select(
-        "sensor_id", "day", "events", "late", "very_late", "max_lateness", "median_lateness"
+        "sensor_id",
+        "day",
+        "events",
+        "late",
+        "very_late",
+        "max_lateness",
+        (F.col("median") / F.lit(1_000_000.0)).alias("median_lateness"),
     )
 
 

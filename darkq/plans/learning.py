@@ -19,6 +19,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkq.operators.dims import broadcast_if_small
 from darkq.operators.feed import distinct_events, with_name
 from darkq.plans.behaviour import PROFILE_COLUMNS, source_profile_frame
 from darkq.plans.labels import current_labels
@@ -209,8 +210,8 @@ def label_scores(names: DataFrame, model) -> DataFrame:
         "name", F.posexplode(_bigrams("label")).alias("pos", "g")
     ).withColumn("a", F.substring("g", 1, 1))
     scored = (
-        grams.join(F.broadcast(table.select("g", "logp")), "g", "left")
-        .join(F.broadcast(unseen), "a", "left")
+        grams.join(broadcast_if_small(table.select("g", "logp")), "g", "left")
+        .join(broadcast_if_small(unseen), "a", "left")
         .select(
             "name",
             F.coalesce("logp", "unseen", F.lit(math.log(1.0 / max(alphabet, 1)))).alias("lp"),

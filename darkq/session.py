@@ -84,24 +84,32 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session.
 
     Jobs that run Python on executors (the capture reader, pandas
-    functions) need it there.  Where it is not installed on the cluster,
-    a zip of the package is added with ``addPyFile`` once per application.
+    functions) need it there.  A zip of the package is written once per
+    application into the shared checkpoint folder and added with
+    ``addPyFile``, so every executor fetches the same copy.
     """
+    import io
+
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     import darkq
 
     root = os.path.dirname(os.path.abspath(darkq.__file__))
-    folder = tempfile.mkdtemp(prefix="darkq-package-")
-    archive = os.path.join(folder, "darkq.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for here, _dirs, files in os.walk(root):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+            for name in sorted(files):
+                if name.endswith(".py"):
                     full = os.path.join(here, name)
                     zf.write(full, os.path.join("darkq", os.path.relpath(full, root)))
-    sc.addPyFile(archive)
+    target = f"{shared_dir(spark, 'package')}/darkq.zip"
+    jvm = sc._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(target)
+    out = jpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(jpath, True)
+    out.write(bytearray(buffer.getvalue()))
+    out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(sc.applicationId)
 
 
