@@ -39,11 +39,15 @@ def with_classification(events: DataFrame, name: str = "name", column: str = "cl
     return events.withColumn(column, classify_name(F.col(name)))
 
 
-def _floor_micros(ts: Column, unit_micros: int) -> Column:
-    micros = F.unix_micros(ts)
+def chunk_start(micros: Column, unit_micros: int) -> Column:
+    """Start of the ``unit_micros``-long chunk holding an integer microsecond time, in exact integers."""
     return micros - F.pmod(micros, F.lit(unit_micros))
 
 
+def _floor_micros(ts: Column, unit_micros: int) -> Column:
+    return chunk_start(F.unix_micros(ts), unit_micros)
+
+
 def utc_day(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date((_floor_micros(ts, 86_400_000_000) / 86_400_000_000).cast("int"))

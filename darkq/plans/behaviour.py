@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkq.operators.dims import broadcast_if_small
-from darkq.operators.feed import distinct_events, utc_day, utc_hour, with_name
+from darkq.operators.feed import chunk_start, distinct_events, utc_day, utc_hour, with_name
 from darkq.plans.sql_common import EVENTS_CTE
 from darkq.sources.tables import read_table
 
@@ -71,39 +71,35 @@ def new_sources_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_sessions(spark: SparkSession, base_dir: str, gap_minutes: float = 30.0) -> DataFrame:
     """Split each source's events into sessions separated by at least ``gap`` of silence.
 
-    The sort never holds a whole source in one task: events are first
-    sessionised within (source, hour) chunks, giving short segments; the
-    segments of a source (at most one per active hour plus one per real
-    session) are then chained across chunk borders.  Distinct targets are
-    pre-aggregated per segment before the final count.
+    No event is sorted.  Time is cut into chunks one gap long; two events
+    of the same chunk are less than a gap apart, so a chunk never holds a
+    session break and a source's events in one chunk collapse to a single
+    (first, last) segment by plain aggregation.  Only those segments, at
+    most one per active chunk of a source, are ordered to chain chunks
+    into sessions.  Distinct targets are pre-aggregated per chunk before
+    the final count, so a source holding a third of all events is still
+    spread over many (source, chunk, target) cells.
     """
     gap_us = int(gap_minutes * 60 * 1_000_000)
-    chunk_us = 3_600_000_000
+    if gap_us <= 0:
+        raise ValueError(f"gap must be positive, got {gap_minutes} minutes")
     events = distinct_events(_events(spark, base_dir), "src_ip", "ts", "dst_ip").where(
         F.col("src_ip").isNotNull()
     )
     micros = F.unix_micros("ts")
-    chunked = events.withColumn("t", micros).withColumn("chunk", F.floor(F.col("t") / chunk_us))
-    in_chunk = Window.partitionBy("src_ip", "chunk").orderBy("t")
-    starts = (F.col("t") - F.lag("t").over(in_chunk)) >= gap_us
-    local = chunked.withColumn("brk", F.coalesce(starts, F.lit(True)).cast("int")).withColumn(
-        "local_seq", F.sum("brk").over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    # One aggregate to (segment, target) cells feeds both the segment bounds
-    # and the distinct targets, so the sorted events are computed once.
-    cells = local.groupBy("src_ip", "chunk", "local_seq", "dst_ip").agg(
-        F.min("t").alias("t0"), F.max("t").alias("t1"), F.count(F.lit(1)).alias("n")
-    )
-    segments = cells.groupBy("src_ip", "chunk", "local_seq").agg(
-        F.min("t0").alias("seg_start"), F.max("t1").alias("seg_end"), F.sum("n").alias("n")
+    # One aggregate to (chunk, target) cells feeds both the segment bounds
+    # and the distinct targets.
+    cells = events.groupBy("src_ip", chunk_start(micros, gap_us).alias("chunk"), "dst_ip").agg(
+        F.min(micros).alias("t0"), F.max(micros).alias("t1"), F.count(F.lit(1)).alias("n")
     )
+    segments = cells.groupBy("src_ip", "chunk").agg(F.min("t0").alias("seg_start"), F.max("t1").alias("seg_end"))
     by_source = Window.partitionBy("src_ip").orderBy("seg_start")
     joins_previous = (F.col("seg_start") - F.lag("seg_end").over(by_source)) < gap_us
     chained = segments.withColumn(
         "new", (~F.coalesce(joins_previous, F.lit(False))).cast("int")
     ).withColumn("seq", F.sum("new").over(by_source.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     sessions = (
-        cells.join(chained.select("src_ip", "chunk", "local_seq", "seq"), ["src_ip", "chunk", "local_seq"])
+        cells.join(chained.select("src_ip", "chunk", "seq"), ["src_ip", "chunk"])
         .groupBy("src_ip", "seq")
         .agg(
             F.min("t0").alias("start_us"),
@@ -408,7 +404,7 @@ def sensor_coverage_gaps(spark: SparkSession, base_dir: str, min_gap_minutes: fl
     inside = events.join(spans, "sensor_id").where(
         (F.col("t") >= F.col("span_start")) & (F.col("t") <= F.col("span_end"))
     )
-    chunks = inside.groupBy("sensor_id", F.floor(F.col("t") / gap_us).alias("chunk")).agg(
+    chunks = inside.groupBy("sensor_id", chunk_start(F.col("t"), gap_us).alias("chunk")).agg(
         F.min("t").alias("first"), F.max("t").alias("last")
     )
     # Span borders act as zero-length chunks at each end.

@@ -30,3 +30,48 @@ CASES = [
 def test_matches_sql(spark, request, which, name, sql):
     base = request.getfixturevalue(which)
     assert_same(getattr(behaviour, name)(spark, base), base, sql)
+
+
+def _events_at(base_dir, template_dir, rows):
+    """Write a dns_events table of (src_ip, dst_ip, microseconds) rows, other columns from one template row."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    template = pq.read_table(os.path.join(template_dir, "dns_events.parquet")).slice(0, 1).to_pylist()[0]
+    records = []
+    for i, (src, dst, micros) in enumerate(rows):
+        ts = pa.scalar(micros, pa.timestamp("us", tz="UTC")).as_py()
+        records.append({**template, "event_id": i + 1, "src_ip": src, "dst_ip": dst, "ts": ts, "received_at": ts})
+    schema = pq.read_schema(os.path.join(template_dir, "dns_events.parquet"))
+    pq.write_table(pa.Table.from_pylist(records, schema=schema), os.path.join(base_dir, "dns_events.parquet"))
+
+
+def test_sessions_break_exactly_at_the_gap(spark, odd, workdir):
+    gap = 30 * 60 * 1_000_000
+    t0 = 1_767_225_600_000_000  # 2026-01-01T00:00:00Z, a chunk border
+    rows = [
+        # One gap less a microsecond apart, inside one chunk, then across the next border.
+        ("10.0.0.1", "a", t0),
+        ("10.0.0.1", "b", t0 + gap - 1),
+        ("10.0.0.1", "a", t0 + 2 * gap - 2),
+        # Exactly one gap of silence starts a new session.
+        ("10.0.0.1", "c", t0 + 3 * gap - 2),
+        # A gap and a microsecond: new session; one microsecond across a chunk border stays in it.
+        ("10.0.0.1", "c", t0 + 4 * gap - 1),
+        ("10.0.0.1", "d", t0 + 4 * gap),
+        # Same instant twice, then a long silence.
+        ("10.0.0.2", "a", t0 + 5),
+        ("10.0.0.2", "b", t0 + 5),
+        ("10.0.0.2", "a", t0 + 10 * gap),
+        # Before 1970: chunk starts must still be multiples of the gap.
+        ("10.0.0.3", "a", -1),
+        ("10.0.0.3", "a", gap - 1),
+        ("10.0.0.3", "b", 2 * gap - 2),
+        ("10.0.0.3", "b", -gap - 1),
+    ]
+    _events_at(workdir, odd, rows)
+    got = behaviour.source_sessions(spark, workdir)
+    assert got.count() == 8
+    assert_same(got, workdir, behaviour.SOURCE_SESSIONS_SQL)
