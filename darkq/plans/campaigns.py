@@ -24,31 +24,53 @@ def linking_edges(events: DataFrame, max_sources: int = 20) -> DataFrame:
 def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Label each source with the lowest source of its component in the source-name graph.
 
-    Min-label propagation over the bipartite graph: a name takes the lowest
-    label of its sources, a source the lowest label of its names.  Every
-    round is one pair of joins and aggregates; the labels are checkpointed
-    each round so the lineage stays short, and it stops when no label
-    changes.  A name links at most ``max_sources`` sources, so no name is a
-    hot key.
+    Parent-pointer rounds in the manner of Shiloach and Vishkin (the FastSV
+    variant): every source points at a source of its component, initially
+    itself.  Each round computes every source's grandparent (the pointer of
+    its pointer), and for every source the lowest grandparent among the
+    sources sharing a name with it.  That value then lowers the source's
+    own pointer (aggressive hooking), the pointer of its parent (hooking
+    the parent's whole tree at once), and the source's pointer is also
+    lowered to its grandparent (shortcutting).  Trees merge and flatten
+    together, so a long chain settles in a number of rounds near the
+    logarithm of its length, not its length.  It stops when no pointer
+    changes, and then every pointer is its component's lowest source.
+
+    Every round reads the edges twice, so pass them materialised (as
+    ``campaign_components`` does with a checkpoint).  The pointers are
+    checkpointed every round so the lineage stays short.  A name links at most ``max_sources`` sources, so no name
+    is a hot key; a parent shared by many sources is a hot key only in
+    aggregates, which combine map-side, and in the grandparent join, which
+    adaptive skew-join handling splits.
     """
-    labels = edges.select("src_ip").distinct().withColumn("component", F.col("src_ip"))
+    parent = edges.select("src_ip").distinct().withColumn("component", F.col("src_ip")).checkpoint()
     for _ in range(max_rounds):
-        name_label = (
-            edges.join(labels, "src_ip").groupBy("name").agg(F.min("component").alias("name_component"))
+        lookup = parent.select(F.col("src_ip").alias("_p"), F.col("component").alias("_gp"))
+        with_gp = parent.join(lookup, parent["component"] == lookup["_p"], "left").select(
+            "src_ip", "component", F.coalesce("_gp", "component").alias("gp")
+        )
+        name_min = edges.join(with_gp.select("src_ip", "gp"), "src_ip").groupBy("name").agg(
+            F.min("gp").alias("name_gp")
         )
-        proposed = edges.join(name_label, "name").groupBy("src_ip").agg(
-            F.min("name_component").alias("proposed")
+        near = edges.join(name_min, "name").groupBy("src_ip").agg(F.min("name_gp").alias("near"))
+        stepped = with_gp.join(near, "src_ip", "left").select(
+            "src_ip", "component", "gp", F.coalesce("near", "gp").alias("near")
         )
+        # Hooking: a parent takes the lowest value found by any of its children.
+        hooks = stepped.groupBy(F.col("component").alias("_node")).agg(F.min("near").alias("_hook"))
         updated = (
-            labels.join(proposed, "src_ip", "left")
-            .select("src_ip", F.least("component", F.coalesce("proposed", "component")).alias("component"),
-                    (F.col("proposed") < F.col("component")).alias("_changed"))
+            stepped.join(hooks, stepped["src_ip"] == hooks["_node"], "left")
+            .select(
+                "src_ip",
+                F.least("component", "gp", "near", F.coalesce("_hook", "component")).alias("component"),
+                F.col("component").alias("_before"),
+            )
             .checkpoint()
         )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
+        changed = updated.where(F.col("component") != F.col("_before")).limit(1).count()
+        parent = updated.drop("_before")
         if changed == 0:
-            return labels
+            return parent
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 

@@ -53,15 +53,12 @@ def test_length_quantiles_rank_error(spark, sf001):
             assert lo - 0.01 * n <= p * n <= hi + 0.01 * n
 
 
-def test_components_match_union_find(spark, sf001):
-    got = {r.src_ip: (r.component, r.size, r.names) for r in campaigns.campaign_components(spark, sf001).collect()}
-    from darkq.operators.feed import distinct_events, with_name
-    ev = with_name(distinct_events(spark.read.parquet(os.path.join(sf001, "dns_events.parquet")), "src_ip", "qname"))
-    pairs = {(r.name, r.src_ip) for r in ev.where((F.col("name") != "") & F.col("src_ip").isNotNull()).collect()}
+def _union_find(pairs, max_sources=20):
+    """Brute-force campaigns: {src: (lowest source of its component, size, linking names)}."""
     by_name = {}
     for name, src in pairs:
         by_name.setdefault(name, set()).add(src)
-    links = {n: s for n, s in by_name.items() if 2 <= len(s) <= 20}
+    links = {n: s for n, s in by_name.items() if 2 <= len(s) <= max_sources}
     parent = {}
 
     def find(x):
@@ -84,7 +81,46 @@ def test_components_match_union_find(spark, sf001):
         if len(group) >= 2:
             for s in group:
                 expected[s] = (min(group), len(group), sum(1 for srcs in links.values() if s in srcs))
-    assert got == expected
+    return expected
+
+
+def test_components_match_union_find(spark, sf001):
+    got = {r.src_ip: (r.component, r.size, r.names) for r in campaigns.campaign_components(spark, sf001).collect()}
+    from darkq.operators.feed import distinct_events, with_name
+    ev = with_name(distinct_events(spark.read.parquet(os.path.join(sf001, "dns_events.parquet")), "src_ip", "qname"))
+    pairs = {(r.name, r.src_ip) for r in ev.where((F.col("name") != "") & F.col("src_ip").isNotNull()).collect()}
+    assert got == _union_find(pairs)
+
+
+def test_components_of_long_chains_and_stars(spark):
+    import random
+
+    rng = random.Random(7)
+    ips = [f"10.{i // 250}.{i % 250}.1" for i in range(600)]
+    rng.shuffle(ips)
+    pairs = set()
+    # A chain of 300 sources, each sharing one name with the next, in shuffled address order.
+    for i in range(299):
+        pairs |= {(f"chain{i}.test", ips[i]), (f"chain{i}.test", ips[i + 1])}
+    # A star: one hub sharing a name with each of 50 leaves.
+    for i in range(50):
+        pairs |= {(f"star{i}.test", ips[300]), (f"star{i}.test", ips[301 + i])}
+    # Two chains joined in the middle by a name of three sources.
+    for i in range(99):
+        pairs |= {(f"left{i}.test", ips[360 + i]), (f"left{i}.test", ips[361 + i])}
+        pairs |= {(f"right{i}.test", ips[470 + i]), (f"right{i}.test", ips[471 + i])}
+    pairs |= {("bridge.test", ips[410]), ("bridge.test", ips[520]), ("bridge.test", ips[599])}
+    # A name of 25 sources is too common to link; a name of one source links nothing.
+    pairs |= {("common.test", ip) for ip in ips[:25]} | {("alone.test", ips[580])}
+    expected = _union_find(pairs)
+    links = {n for n, _ in pairs}
+    counts = {n: sum(1 for m, _ in pairs if m == n) for n in links}
+    edges = spark.createDataFrame(
+        [(src, name) for name, src in pairs if 2 <= counts[name] <= 20], "src_ip string, name string"
+    )
+    got = {r.src_ip: r.component for r in campaigns.connected_components(edges).collect()}
+    assert {s: c for s, c in got.items() if s in expected} == {s: v[0] for s, v in expected.items()}
+    assert set(got) == set(expected)
 
 
 def test_clustering_is_a_fixed_point(spark, sf001):
