@@ -97,7 +97,10 @@ def _link_columns() -> list[tuple[str, str]]:
         f"ELSE CASE WHEN {_in('link_type', LINK_RAW)} THEN 0 "
         f"WHEN {_in('link_type', LINK_LOOPBACK)} THEN 4 END END"
     )
-    proto_to_ver = lambda p: f"CASE {p} WHEN 2048 THEN 4 WHEN 34525 THEN 6 END"
+
+    def proto_to_ver(p):
+        return f"CASE {p} WHEN 2048 THEN 4 WHEN 34525 THEN 6 END"
+
     ver = (
         f"CASE link_type "
         f"WHEN {LINK_ETHERNET} THEN {proto_to_ver(eth_proto)} "

@@ -81,7 +81,10 @@ def capture_file_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max("timestamp").alias("last_ts"),
     )
     joined = manifest.join(per_file, "file", "left")
-    zero = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
+    def zero(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+
     return joined.select(
         "file",
         "sensor_id",
