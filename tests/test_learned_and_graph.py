@@ -3,6 +3,7 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from darkq.plans import campaigns, feed, learning, labels
@@ -84,10 +85,12 @@ def _union_find(pairs, max_sources=20):
     return expected
 
 
-def test_components_match_union_find(spark, sf001):
-    got = {r.src_ip: (r.component, r.size, r.names) for r in campaigns.campaign_components(spark, sf001).collect()}
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_components_match_union_find(spark, request, which):
+    base = request.getfixturevalue(which)
+    got = {r.src_ip: (r.component, r.size, r.names) for r in campaigns.campaign_components(spark, base).collect()}
     from darkq.operators.feed import distinct_events, with_name
-    ev = with_name(distinct_events(spark.read.parquet(os.path.join(sf001, "dns_events.parquet")), "src_ip", "qname"))
+    ev = with_name(distinct_events(spark.read.parquet(os.path.join(base, "dns_events.parquet")), "src_ip", "qname"))
     pairs = {(r.name, r.src_ip) for r in ev.where((F.col("name") != "") & F.col("src_ip").isNotNull()).collect()}
     assert got == _union_find(pairs)
 
