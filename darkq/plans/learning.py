@@ -51,7 +51,7 @@ def standardised_features(profile: DataFrame) -> DataFrame:
     return raw.select("src_ip", F.array(*cols).alias("x"))
 
 
-def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+def _assign(points: DataFrame, centres: list[list[float]], keep: tuple[str, ...] = ()) -> DataFrame:
     """Nearest centre of each point (ties to the lowest index) and its squared distance."""
     dists = [
         F.aggregate(
@@ -63,7 +63,7 @@ def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
     ]
     best = F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(i).alias("i")) for i, d in enumerate(dists)]))
     return points.withColumn("_best", best).select(
-        "src_ip", "x", F.col("_best.i").alias("cluster"), F.col("_best.d").alias("dist")
+        "src_ip", "x", F.col("_best.i").alias("cluster"), F.col("_best.d").alias("dist"), *keep
     )
 
 
@@ -73,8 +73,12 @@ def kmeans_fixed_point(points: DataFrame, k: int = 8, seed: int = 7, max_rounds:
     Spark ML's k-means gives the start; Lloyd rounds then continue until no
     point changes cluster, so every point is nearest to its own cluster's
     mean.  An emptied cluster is re-seeded with the point farthest from its
-    centre.  Each round checkpoints the assignment.
+    centre.  The points are checkpointed once, so rounds never recompute
+    them from the events, and each round checkpoints the assignment.  A
+    round reassigns the previous assignment while keeping its cluster, so
+    the points that moved are counted without a join.
     """
+    points = points.checkpoint()
     n_points = points.count()
     if n_points == 0:
         return points.select("src_ip", F.lit(0).alias("cluster"))
@@ -99,15 +103,10 @@ def kmeans_fixed_point(points: DataFrame, k: int = 8, seed: int = 7, max_rounds:
         for empty in sorted(set(range(k)) - used):
             far = assigned.orderBy(F.desc("dist"), "src_ip").first()
             new_centres[empty] = list(map(float, far["x"]))
-        reassigned = _assign(points, new_centres).checkpoint()
-        moved = (
-            reassigned.alias("n")
-            .join(assigned.alias("o"), "src_ip")
-            .where(F.col("n.cluster") != F.col("o.cluster"))
-            .limit(1)
-            .count()
-        )
-        assigned, centres = reassigned, new_centres
+        previous = assigned.select("src_ip", "x", F.col("cluster").alias("_previous"))
+        reassigned = _assign(previous, new_centres, keep=("_previous",)).checkpoint()
+        moved = reassigned.where(F.col("cluster") != F.col("_previous")).limit(1).count()
+        assigned, centres = reassigned.drop("_previous"), new_centres
         clusters_used = assigned.select("cluster").distinct().count()
         if moved == 0 and clusters_used == k:
             break
