@@ -126,13 +126,13 @@ def encode_texts(texts: DataFrame, rank_file: str) -> DataFrame:
 def decode_ids(rows: DataFrame, rank_file: str) -> DataFrame:
     """Add the column decoded, the bytes that the ids stand for; null ids give null."""
     ranks = _load(rows.sparkSession, rank_file)
-    at = rows.columns.index("ids")
+    names, at = [*rows.columns, "decoded"], rows.columns.index("ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = _tokens(ranks.value).__getitem__
         for batch in batches:
             found = [None if ids is None else b"".join(map(token, ids)) for ids in batch.column(at).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], [*rows.columns, "decoded"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names)
 
     return rows.mapInArrow(decode, rows.withColumn("decoded", F.lit(None).cast("binary")).schema)
 

@@ -268,6 +268,18 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, shingle
     return found.unionByName(texts.where("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("class_id")))
 
 
+def one_of_each_class(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+    """The rows of ``documents`` with the least doc_id of their class, one for each class.
+
+    Rows without a doc_id stay.  Of rows with one doc_id, any one stays.
+    """
+    classes = near_duplicate_classes(documents, threshold, shingle_words)
+    named = classes.where("doc_id = class_id").groupBy("doc_id").agg(F.count("*").alias("copies")).checkpoint()
+    single = documents.join(broadcast_if_small(named.where("copies = 1").select("doc_id")), "doc_id", "left_semi")
+    repeated = documents.join(broadcast_if_small(named.where("copies > 1").select("doc_id")), "doc_id", "left_semi")
+    return single.union(repeated.dropDuplicates(["doc_id"]).select(*single.columns)).unionByName(documents.where("doc_id is null"))
+
+
 def corpus_duplicate_classes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document of the corpus with the class of near duplicates it belongs to."""
     return near_duplicate_classes(read_table(spark, base_dir, "documents"))
