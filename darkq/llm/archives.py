@@ -28,6 +28,7 @@ from darkq.session import shared_dir, ship_package
 from darkq.sources.tables import read_table
 
 ARCHIVE_BYTES = 1 << 30
+_TASK_BYTES = 1 << 23
 BLOCK_LINES = 1_000
 DIRECTORY_BLOCKS = 1_000_000
 _INDEX = "key string, page_id long, file string, offset long, length long"
@@ -216,7 +217,10 @@ def read_records(captures: DataFrame, folder: str, payloads: bool = True) -> Dat
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], schema.replace(",", "").split(" ")[::2])
 
-    ranges = captures.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    found = captures.select("file", "offset", "length").checkpoint()
+    # Index lines are short: tasks are sized by the bytes that they lead to.
+    tasks = 1 + (found.agg(F.sum("length")).first()[0] or 0) // _TASK_BYTES
+    ranges = found.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
     return ranges.mapInArrow(read, schema)
 
 
