@@ -21,6 +21,7 @@ from darkq.session import shared_dir
 _GROUP_BITS, _GROUPS = 4, 3
 _PEELS = 14
 _PARTS_BITS = 3
+_TASK_DIGESTS = 250_000
 
 
 def _cell(digest: Column, group: int) -> Column:
@@ -78,6 +79,12 @@ def _peeled(cells: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(_PEELS)), start, peel)
 
 
+def _dealt(digests: DataFrame, versions: int) -> DataFrame:
+    """The rows by key, in as many tasks as their digests ask for: each becomes several rows there."""
+    total = digests.agg(F.sum(sum(F.size(f"digests{v}") for v in range(versions)))).first()[0] or 0
+    return digests.repartition(1 + total // _TASK_DIGESTS, "key")
+
+
 def _tables(digests: DataFrame, versions: int) -> DataFrame:
     """One row per key with its non-empty cells, in order; each cell holds n, digest and check of every version."""
     spread = _elements(digests, versions).select(
@@ -111,7 +118,7 @@ def _difference(v: int) -> Column:
 def _retried(digests: DataFrame, versions: int, failed: DataFrame, level: int) -> DataFrame:
     """Peel again what failed: (key, version, part), dealt into eight times as many tables."""
     keys = failed.select("key").distinct()
-    elements = _elements(digests.join(keys, "key", "left_semi").repartition("key"), versions)
+    elements = _elements(digests.join(keys, "key", "left_semi"), versions)
     part = F.shiftrightunsigned("digest", _GROUPS * _GROUP_BITS)
     pairs = F.when(F.col("version") == 0, F.array(*[F.struct(F.lit(v).alias("other"), F.lit(-1).alias("sign")) for v in range(1, versions)]))
     pairs = pairs.otherwise(F.array(F.struct(F.col("version").alias("other"), F.lit(1).alias("sign"))))
@@ -152,9 +159,9 @@ def compare_versions(rows: DataFrame, text: str, others: list[str]) -> DataFrame
         *[paragraph_digests(F.col(c)).alias(f"digests{v}") for v, c in enumerate(columns)],
     ).write.parquet(f"{work}/digests")
     stored = spark.read.parquet(f"{work}/digests")
-    digests = stored.drop("row")
+    digests = _dealt(stored.drop("row"), versions)
 
-    tables = _tables(digests.repartition("key"), versions)
+    tables = _tables(digests, versions)
     peeled = F.explode(F.array(*[F.struct(F.lit(v).alias("version"), _peeled(_difference(v)).alias("peeled")) for v in range(1, versions)]))
     tables.select("key", peeled.alias("p")).select("key", "p.version", F.lit(0).cast("long").alias("part"), "p.peeled.added", "p.peeled.removed", (F.size("p.peeled.cells") == 0).alias("whole")).write.parquet(
         f"{work}/changes0"
@@ -182,5 +189,5 @@ def compare_versions(rows: DataFrame, text: str, others: list[str]) -> DataFrame
     for v, name in enumerate(others, 1):
         near = (own_size - F.col(f"removed{v}")) / (own_size + F.col(f"added{v}"))
         results += [written(v).alias(f"fingerprint_{name}"), near.alias(f"near_{name}")]
-    prints = _tables(digests.repartition("key"), versions).join(found, "key").select("key", *results)
+    prints = _tables(digests, versions).join(found, "key").select("key", *results)
     return stored.select("key", "row").join(prints, "key").select(*[F.col("row")[c].alias(c) for c in kept], *prints.columns[1:])
