@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkq.operators.dims import broadcast_if_small
-from darkq.session import shared_dir, ship_package
+from darkq.session import checkpoint_root, shared_dir, ship_package
 from darkq.sources.tables import read_table
 
 ARCHIVE_BYTES = 1 << 30
@@ -88,6 +88,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0) -> Non
     """
     spark = pages.sparkSession
     ship_package(spark)
+    checkpoint_root(spark)
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("digest", F.unhex(F.sha1("html")))
     repeated = rows.where(F.octet_length("html") >= revisit_bytes).groupBy("digest").agg(F.max("page_id").alias("first"), F.count("*").alias("n"))
@@ -152,6 +153,7 @@ def find_captures(urls: DataFrame, folder: str) -> DataFrame:
     """Index lines (key, page_id, file, offset, length) of all captures of the URLs in the column url."""
     spark = urls.sparkSession
     ship_package(spark)
+    checkpoint_root(spark)
     blocks = spark.read.parquet(f"{folder}/blocks")
     # At most DIRECTORY_BLOCKS entries, whatever the number of captures.
     directory = blocks.select("first_key", "block").toArrow().to_pylist()

@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkq.llm.chunks import ChunkEncoder
+from darkq.llm.chunks import ChunkEncoder, values
 from darkq.session import ship_package
 from darkq.sources.tables import read_table
 
@@ -114,7 +114,7 @@ def encode_texts(texts: DataFrame, rank_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value)
         for batch in batches:
-            found = [encoder.encode(text or "") for text in batch.column(len(others)).to_pylist()]
+            found = [encoder.encode(text or "") for text in values(batch.column(len(others)))]
             offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)])
             ids = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(np.frombuffer(b"".join(found), "<i4")))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids.cast(pa.list_(pa.int32()))], [*others, "ids"])

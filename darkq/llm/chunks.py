@@ -1,11 +1,19 @@
-"""Tokenising texts by cached chunks."""
+"""Texts in small portions: reading them from batches, and tokenising them by cached chunks."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
-_CACHED = 300_000
+import pyarrow as pa
+
+_CACHED = 150_000
+
+
+def values(column: pa.Array) -> Iterator:
+    """The values of an Arrow column, converted a few at a time: a batch of texts can be large."""
+    for at in range(0, len(column), 256):
+        yield from column.slice(at, 256).to_pylist()
 
 
 class ChunkEncoder(dict):

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkq.llm.chunks import values
 from darkq.session import ship_package
 
 _BLOCKS = 32
@@ -27,7 +28,7 @@ def cell_counts(spark: SparkSession, texts: DataFrame, cells_of: Callable[[str],
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, documents = np.zeros(cells, np.int32), 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
+            for text in values(batch.column(0)):
                 found[cells_of(text or "")] += 1
                 documents += 1
         if documents:

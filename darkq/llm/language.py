@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkq.llm.chunks import values
 from darkq.llm.counting import cell_counts, labelled_sample
 from darkq.llm.ngrams import ngram_cells, pieces
 from darkq.session import ship_package
@@ -97,7 +98,7 @@ def train_language(documents: DataFrame, sample: int = 4000, epochs: int = 3) ->
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [ngram_counts(text) for text in batch.column(1).to_pylist()]
+            found = [ngram_counts(text) for text in values(batch.column(1))]
             cells = [np.flatnonzero(c) for c in found]
             yield pa.RecordBatch.from_pydict(
                 {
@@ -144,7 +145,7 @@ def identify_language(documents: DataFrame, model: tuple[list[str], np.ndarray,
         languages, idf, weights = sent.value
         for batch in batches:
             predicted, scores = [], []
-            for text in batch.column(at).to_pylist():
+            for text in values(batch.column(at)):
                 if not languages or not text or not _LETTER.search(text):
                     predicted.append(UNKNOWN)
                     scores.append(0.0)

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkq.llm.chunks import values
 from darkq.llm.counting import cell_counts
 from darkq.llm.hashing import mix, shingle_hashes, word_hashes
 from darkq.operators.dims import broadcast_if_small
@@ -110,7 +111,7 @@ def _sketch(texts: DataFrame, size: int, idf) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, bands, signatures = [], [], []
-            for text in batch.column(1).to_pylist():
+            for text in values(batch.column(1)):
                 text = text or ""
                 hashes, weights = weighted_shingles(text, size, idf.value)
                 if len(hashes):

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkq.llm.byte_bpe import SPLIT_PATTERN
-from darkq.llm.chunks import ChunkEncoder, vocabulary_bytes
+from darkq.llm.chunks import ChunkEncoder, values, vocabulary_bytes
 from darkq.operators.dims import broadcast_if_small
 from darkq.session import shared_dir, ship_package
 from darkq.sources.tables import read_table
@@ -120,13 +120,13 @@ def pack_documents(
         for batch in batches:
             _, sources, texts = batch.columns
             found, places, counts = [], [], []
-            for source, text in zip(sources.to_pylist(), texts.to_pylist()):
+            for source, text in zip(values(sources), values(texts)):
                 ids = encoder.encode(text or "") + end
                 places.append(queued.get(source, 0))
                 counts.append(len(ids) // 4)
                 queued[source] = places[-1] + counts[-1]
-                values = np.frombuffer(ids, "<u4")
-                found.append(values.astype("<u2").tobytes() if values.max() < 65536 else ids)
+                numbers = np.frombuffer(ids, "<u4")
+                found.append(numbers.astype("<u2").tobytes() if numbers.max() < 65536 else ids)
             yield pa.RecordBatch.from_pydict(
                 {
                     "part": pa.array([part] * len(found), pa.int32()),

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from darkq.llm.chunks import values
 from darkq.llm.counting import labelled_sample
 from darkq.llm.hashing import word_hashes
 from darkq.llm.ngrams import ngram_cells, pieces
@@ -96,7 +97,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample: int = 3000) -
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [feature_counts(text or "") for text in batch.column(2).to_pylist()]
+            found = [feature_counts(text or "") for text in values(batch.column(2))]
             cells = [np.flatnonzero(counts) for counts in found]
             yield pa.RecordBatch.from_pydict(
                 {
@@ -134,7 +135,7 @@ def score_quality(documents: DataFrame, model: tuple[np.ndarray, float], column:
         cells, bias = sent.value
         for batch in batches:
             odds = []
-            for text in batch.column(at).to_pylist():
+            for text in values(batch.column(at)):
                 total, features = 0.0, 0
                 for found in feature_cells(text or ""):
                     total += float(cells[found].sum(dtype=np.float64))
