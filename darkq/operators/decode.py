@@ -11,8 +11,8 @@ loops are detected exactly without any fixed cap.
 
 Status of a frame:
 
-* ``not_dns``: no IPv4 first fragment or IPv6 over Ethernet (VLAN tags
-  allowed), Linux cooked v1/v2, loopback or raw IP; or no UDP port 53/5353
+* ``not_dns``: no IPv4 first fragment or IPv6 over Ethernet (any number of
+  VLAN tags and extension headers), Linux cooked v1/v2, loopback or raw IP; or no UDP port 53/5353
   or TCP port 53 at either end; or a TCP segment without payload.
 * ``no_question``: a DNS header with question count 0.
 * ``malformed``: DNS by its ports, but the header or the first question
@@ -37,11 +37,12 @@ LINK_LOOPBACK = (0, 108)
 
 # Ethernet types of 802.1Q / 802.1ad tags.
 VLAN_TYPES = (0x8100, 0x88A8, 0x9100)
+# All tags at the start of a text: each is a type of the above and two more bytes.
+VLAN_TAGS = r"^(?s:(?:\\x81\\x00|\\x88\\xA8|\\x91\\x00)..)*+"
 # IPv6 extension headers walked before the transport header.
 IPV6_EXTENSIONS = (0, 43, 60)
 IPV6_FRAGMENT = 44
-MAX_VLAN_TAGS = 2
-MAX_IPV6_EXTENSIONS = 4
+IPV6_AUTHENTICATION = 51
 DNS_UDP_PORTS = (53, 5353)
 DNS_TCP_PORT = 53
 
@@ -70,27 +71,15 @@ def _in(expr: str, values) -> str:
 
 
 def _link_columns() -> list[tuple[str, str]]:
-    """Offset of the network header (_l3) and the IP version it should carry (_ver)."""
-    eth_type = _u16("12")
-    tag1 = _u16("16")
-    tag2 = _u16("20")
-    eth_off = (
-        f"CASE WHEN NOT {_has('12', 2)} THEN NULL "
-        f"WHEN NOT {_in(eth_type, VLAN_TYPES)} THEN 14 "
-        f"WHEN NOT {_has('16', 2)} THEN NULL "
-        f"WHEN NOT {_in(tag1, VLAN_TYPES)} THEN 18 "
-        f"WHEN NOT {_has('20', 2)} THEN NULL "
-        f"WHEN NOT {_in(tag2, VLAN_TYPES)} THEN 22 END"
-    )
-    eth_proto = (
-        f"CASE WHEN NOT {_in(eth_type, VLAN_TYPES)} THEN {eth_type} "
-        f"WHEN NOT {_in(tag1, VLAN_TYPES)} THEN {tag1} "
-        f"WHEN NOT {_in(tag2, VLAN_TYPES)} THEN {tag2} END"
+    """Length of the VLAN tags (_tags), offset of the network header (_l3) and the IP version it should carry (_ver)."""
+    tags = (
+        f"CASE WHEN link_type = {LINK_ETHERNET} AND {_in(_u16('12'), VLAN_TYPES)} "
+        f"THEN length(regexp_extract(substring(_h, 13), '{VLAN_TAGS}', 0)) ELSE 0 END"
     )
     family = f"CASE WHEN {_u8('0')} <> 0 THEN {_u8('0')} ELSE {_u8('3')} END"
     off = (
         f"CASE link_type "
-        f"WHEN {LINK_ETHERNET} THEN {eth_off} "
+        f"WHEN {LINK_ETHERNET} THEN 14 + _tags "
         f"WHEN {LINK_LINUX_SLL} THEN 16 "
         f"WHEN {LINK_LINUX_SLL2} THEN 20 "
         f"WHEN {LINK_RAW_IPV4} THEN 0 WHEN {LINK_RAW_IPV6} THEN 0 "
@@ -103,7 +92,7 @@ def _link_columns() -> list[tuple[str, str]]:
 
     ver = (
         f"CASE link_type "
-        f"WHEN {LINK_ETHERNET} THEN {proto_to_ver(eth_proto)} "
+        f"WHEN {LINK_ETHERNET} THEN {proto_to_ver(_u16('12 + _tags'))} "
         f"WHEN {LINK_LINUX_SLL} THEN {proto_to_ver(_u16('14'))} "
         f"WHEN {LINK_LINUX_SLL2} THEN {proto_to_ver(_u16('0'))} "
         f"WHEN {LINK_RAW_IPV4} THEN 4 WHEN {LINK_RAW_IPV6} THEN 6 "
@@ -111,34 +100,32 @@ def _link_columns() -> list[tuple[str, str]]:
         f"WHEN {_in('link_type', LINK_LOOPBACK)} THEN "
         f"CASE WHEN {family} = 2 THEN 4 WHEN {family} IN (24, 28, 30) THEN 6 END END END"
     )
-    return [("_l3", off), ("_ver", ver)]
+    return [("_tags", tags), ("_l3", off), ("_ver", ver)]
 
 
-def _ipv6_steps() -> list[tuple[str, str]]:
-    """Columns walking IPv6 extension headers: next header, offset, first-fragment flag.
+def _ipv6_walk() -> str:
+    """Walk the IPv6 extension headers; returns struct(nh, pos, first): next header, its offset, first fragment.
 
-    Each step is its own column so no expression is copied into the next.
+    Every header has eight bytes at least, so the walk ends within the frame
+    however many there are.
     """
-    steps = [("_nh0", _u8("_l3 + 6")), ("_p0", "(_l3 + 40)"), ("_f0", "true")]
-    for i in range(MAX_IPV6_EXTENSIONS):
-        nh, pos, first = f"_nh{i}", f"_p{i}", f"_f{i}"
-        ext_len = f"((COALESCE({_u8(pos + ' + 1')}, 0) + 1) * 8)"
-        is_ext = _in(nh, IPV6_EXTENSIONS)
-        is_frag = f"({nh} = {IPV6_FRAGMENT})"
-        steps += [
-            (f"_nh{i + 1}", f"CASE WHEN {is_ext} OR {is_frag} THEN {_u8(pos)} ELSE {nh} END"),
-            (f"_p{i + 1}", f"CASE WHEN {is_ext} THEN {pos} + {ext_len} WHEN {is_frag} THEN {pos} + 8 ELSE {pos} END"),
-            (
-                f"_f{i + 1}",
-                f"({first} AND NOT ({is_frag} AND COALESCE(shiftright({_u16(pos + ' + 2')}, 3), 1) <> 0))",
-            ),
-        ]
-    return steps
+
+    def state(nh: str, pos: str, first: str) -> str:
+        return f"named_struct('nh', CAST({nh} AS INT), 'pos', CAST({pos} AS INT), 'first', CAST({first} AS BOOLEAN))"
+
+    length = f"COALESCE({_u8('acc.pos + 1')}, 0)"
+    whole = f"(acc.first AND COALESCE(shiftright({_u16('acc.pos + 2')}, 3), 1) = 0)"
+    step = (
+        f"CASE WHEN {_in('acc.nh', IPV6_EXTENSIONS)} THEN {state(_u8('acc.pos'), f'acc.pos + ({length} + 1) * 8', 'acc.first')} "
+        f"WHEN acc.nh = {IPV6_AUTHENTICATION} THEN {state(_u8('acc.pos'), f'acc.pos + ({length} + 2) * 4', 'acc.first')} "
+        f"WHEN acc.nh = {IPV6_FRAGMENT} THEN {state(_u8('acc.pos'), 'acc.pos + 8', whole)} ELSE acc END"
+    )
+    start = state(_u8("_l3 + 6"), "_l3 + 40", "true")
+    return f"CASE WHEN _v6 THEN aggregate(sequence(0, shiftright(_n - _l3, 3)), {start}, (acc, i) -> {step}) END"
 
 
 def _network_columns() -> list[tuple[str, str]]:
     ihl = f"((COALESCE({_u8('_l3')}, 0) % 16) * 4)"
-    last = MAX_IPV6_EXTENSIONS
     steps = [
         ("_ihl", ihl),
         (
@@ -148,16 +135,16 @@ def _network_columns() -> list[tuple[str, str]]:
         ),
         ("_v6", f"COALESCE(_ver = 6 AND {_has('_l3', 40)} AND shiftright({_u8('_l3')}, 4) = 6, false)"),
         ("_tl", _u16("_l3 + 2")),
+        ("_x", _ipv6_walk()),
     ]
-    steps += _ipv6_steps()
     src4 = "concat_ws('.', " + ", ".join(_u8(f"_l3 + {12 + i}") for i in range(4)) + ")"
     steps += [
         (
             "_ipok",
-            f"COALESCE(CASE WHEN _v4 THEN ({_u16('_l3 + 6')} % 8192) = 0 WHEN _v6 THEN _f{last} ELSE false END, false)",
+            f"COALESCE(CASE WHEN _v4 THEN ({_u16('_l3 + 6')} % 8192) = 0 WHEN _v6 THEN _x.first ELSE false END, false)",
         ),
-        ("_proto", f"CASE WHEN _v4 THEN {_u8('_l3 + 9')} WHEN _v6 THEN _nh{last} END"),
-        ("_l4", f"CASE WHEN _v4 THEN _l3 + _ihl WHEN _v6 THEN _p{last} END"),
+        ("_proto", f"CASE WHEN _v4 THEN {_u8('_l3 + 9')} WHEN _v6 THEN _x.nh END"),
+        ("_l4", f"CASE WHEN _v4 THEN _l3 + _ihl WHEN _v6 THEN _x.pos END"),
         (
             "_ipend",
             f"CASE WHEN _v4 THEN CASE WHEN _tl >= _ihl THEN least(_n, _l3 + _tl) ELSE _n END "

@@ -269,16 +269,17 @@ def random_subdomain_names(spark: SparkSession, base_dir: str, min_children: int
 def suffix_rollup(spark: SparkSession, base_dir: str, max_depth: int = 3) -> DataFrame:
     """Events, names and sources per name suffix of 1..max_depth labels."""
     named = _named(spark, base_dir, "src_ip").where(F.col("name") != "")
+    named = named.groupBy("name", "src_ip").agg(F.count(F.lit(1)).alias("n"))
     labels = F.size(F.split("name", r"\.", -1))
     suffixes = F.transform(
         F.sequence(F.lit(1), F.least(labels, F.lit(int(max_depth)))),
         lambda d: F.struct(d.alias("depth"), F.call_function("substring_index", F.col("name"), F.lit("."), -d).alias("suffix")),
     )
-    exploded = named.select("name", "src_ip", F.explode(suffixes).alias("s")).select(
-        "name", "src_ip", F.col("s.suffix").alias("suffix"), F.col("s.depth").alias("depth")
+    exploded = named.select("name", "src_ip", "n", F.explode(suffixes).alias("s")).select(
+        "name", "src_ip", "n", F.col("s.suffix").alias("suffix"), F.col("s.depth").alias("depth")
     )
     return exploded.groupBy("suffix", "depth").agg(
-        F.count(F.lit(1)).alias("events"),
+        F.sum("n").alias("events"),
         F.count_distinct("name").alias("names"),
         F.count_distinct("src_ip").alias("sources"),
     ).select("suffix", F.col("depth").cast("int"), "events", "names", "sources")
@@ -286,9 +287,10 @@ def suffix_rollup(spark: SparkSession, base_dir: str, max_depth: int = 3) -> Dat
 
 def resolver_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events from known public resolvers per operator and UTC day."""
-    events = distinct_events(_events(spark, base_dir), "src_ip", "ts", "is_response")
-    resolvers = broadcast_if_small(read_table(spark, base_dir, "resolver_list").select("ip", "operator"))
-    matched = events.join(resolvers, events["src_ip"] == resolvers["ip"])
+    resolvers = broadcast_if_small(read_table(spark, base_dir, "resolver_list").select(F.col("ip").alias("src_ip"), "operator"))
+    # Few events come from resolvers, so copies are removed after the join.
+    events = _events(spark, base_dir).select("event_id", "src_ip", "ts", "is_response")
+    matched = events.join(resolvers, "src_ip").distinct()
     return matched.groupBy("operator", utc_day(F.col("ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("src_ip").alias("resolvers"),
@@ -383,12 +385,11 @@ def sensor_coverage_gaps(spark: SparkSession, base_dir: str, min_gap_minutes: fl
 
     No gap of ``min_gap`` fits inside a time chunk of that length, so only
     the first and last event of each (sensor, chunk) matter; the sort runs
-    over those few rows per sensor, never over all of its events.
+    over those few rows per sensor, never over all of its events.  Copies of
+    an event do not change them and are left in.
     """
     gap_us = int(min_gap_minutes * 60 * 1_000_000)
-    events = distinct_events(_events(spark, base_dir), "sensor_id", "ts").select(
-        "sensor_id", F.unix_micros("ts").alias("t")
-    )
+    events = _events(spark, base_dir).select("sensor_id", F.unix_micros("ts").alias("t"))
     # The open end of an active sensor's span: the latest capture time seen.
     latest = events.agg(F.max("t").alias("latest"))
     sensors = read_table(spark, base_dir, "sensors").select(

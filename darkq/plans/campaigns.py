@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkq.operators.feed import distinct_events, with_name
+from darkq.session import checkpoint_root
 from darkq.sources.tables import read_table
 
 
@@ -77,6 +78,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
 def campaign_components(spark: SparkSession, base_dir: str, max_sources: int = 20) -> DataFrame:
     """Sources in campaigns of at least two sources, with component, size and linking names."""
     events = with_name(distinct_events(read_table(spark, base_dir, "dns_events"), "src_ip", "qname"))
+    checkpoint_root(spark)
     edges = linking_edges(events, max_sources).checkpoint()
     components = connected_components(edges)
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))

@@ -142,10 +142,12 @@ def traffic_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         classify_name(F.col("name")).alias("classification"),
         "src_ip",
     )
+    # Counted by source first: the cube then expands these counts and not every event.
+    keyed = keyed.groupBy("sensor_id", "day", "classification", "src_ip").agg(F.count(F.lit(1)).alias("n"))
     level = F.grouping("sensor_id") + F.grouping("day") + F.grouping("classification")
     return keyed.cube("sensor_id", "day", "classification").agg(
         level.cast("int").alias("level"),
-        F.count(F.lit(1)).alias("events"),
+        F.sum("n").alias("events"),
         F.count_distinct("src_ip").alias("sources"),
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from darkq.operators.decode import decode_frames
 from darkq.operators.questions import questions_from_decoded, spread
+from darkq.plans.location import write_location_report
 from darkq.plans.questions import frequency_reports, write_report_csvs
 from darkq.schema import QUESTION_SCHEMA
 from darkq.session import path_exists, shared_dir
@@ -92,10 +93,13 @@ def capture_ingest(spark: SparkSession, capture_path: str, out_path: str | None
 
 
 def capture_reports(
-    spark: SparkSession, capture_path: str, out_dir: str | None = None, top_n: int = 10
+    spark: SparkSession, capture_path: str, out_dir: str | None = None, top_n: int = 10, blocks: DataFrame | None = None
 ) -> DataFrame:
     """Captures to question table (Parquet) to the four reports (CSV), end to end.
 
+    With ``blocks``, a table of location ranges, the busiest sources are located
+    too and written as ``geoip_info.csv``.
+
     Returns the report table ``report, rank, key, freq``; the packet count
     is written beside it as ``packet_count.json``.
     """
@@ -105,6 +109,8 @@ def capture_reports(
     frequency_reports(table, top_n).write.mode("overwrite").parquet(stored)
     reports = spark.read.parquet(stored)
     write_report_csvs(reports, out_dir)
+    if blocks is not None:
+        write_location_report(table, blocks, out_dir)
     _write_stats(spark, f"{out_dir}/packet_count.json", stats)
     return reports
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from darkq.operators.feed import distinct_events
 from darkq.plans.sql_common import EVENTS_CTE
+from darkq.session import path_exists, shared_dir
+from darkq.sources.sinks import replace_table
 from darkq.sources.tables import read_table
 
 LABEL_COLUMNS = ("src_ip", "label", "labelled_by", "labelled_at")
@@ -67,9 +69,16 @@ def present_current(current: DataFrame) -> DataFrame:
     )
 
 
-def source_label_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The latest analyst label per source, with how many labels it has had."""
-    return present_current(current_labels(_labels(spark, base_dir)))
+def source_label_current(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The latest analyst label per source, with how many labels it has had.
+
+    Label rows are merged into the table ``current`` under ``out_dir``; merging
+    a row again changes nothing.
+    """
+    path = f"{(out_dir or shared_dir(spark, 'source_label_current')).rstrip('/')}/current"
+    rows = _labels(spark, base_dir)
+    replace_table(merge_current_labels(_stored(spark, path, current_labels(rows)), rows), path)
+    return present_current(spark.read.parquet(path))
 
 
 def label_history(rows: DataFrame) -> DataFrame:
@@ -95,24 +104,37 @@ def label_history(rows: DataFrame) -> DataFrame:
     )
 
 
-def merge_label_history(history: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Add newly arrived label rows (later than the history) and close open versions.
+def merge_label_history(history: DataFrame, known_rows: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The history of all rows, from the history of ``known_rows`` and newly arrived ones.
 
-    A version's start row stands for its run, so re-deriving the touched
-    sources from their version starts plus the new rows gives the history
-    of all rows.
+    Only sources with new rows are worked out again, from all of their rows:
+    a row that arrives late can split an earlier version or open the first one.
     """
     touched = new_rows.select("src_ip").distinct()
     kept = history.join(touched, "src_ip", "left_anti")
-    starts = history.join(touched, "src_ip", "left_semi").select(
-        "src_ip", "label", "labelled_by", F.col("valid_from").alias("labelled_at")
-    )
-    return kept.unionByName(label_history(starts.unionByName(new_rows.select(*LABEL_COLUMNS))))
+    rows = known_rows.join(touched, "src_ip", "left_semi").select(*LABEL_COLUMNS)
+    return kept.unionByName(label_history(rows.unionByName(new_rows.select(*LABEL_COLUMNS))))
 
 
-def source_label_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The full label history of each source as validity intervals."""
-    return label_history(_labels(spark, base_dir))
+def source_label_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full label history of each source as validity intervals.
+
+    New label rows are merged into the tables ``history`` and ``rows`` under
+    ``out_dir``.  The rows are stored last, so a run that broke off is made up for
+    by the next one.
+    """
+    out_dir = (out_dir or shared_dir(spark, "source_label_history")).rstrip("/")
+    rows = _labels(spark, base_dir).distinct()
+    known = _stored(spark, f"{out_dir}/rows", rows)
+    new = rows.subtract(known)
+    replace_table(merge_label_history(_stored(spark, f"{out_dir}/history", label_history(rows)), known, new), f"{out_dir}/history")
+    new.write.mode("append").parquet(f"{out_dir}/rows")
+    return spark.read.parquet(f"{out_dir}/history")
+
+
+def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """The table at ``path``, or an empty one with the columns of ``like``."""
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], like.schema)
 
 
 def label_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

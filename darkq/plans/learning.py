@@ -23,7 +23,7 @@ from darkq.operators.dims import broadcast_if_small
 from darkq.operators.feed import distinct_events, with_name
 from darkq.plans.behaviour import PROFILE_COLUMNS, source_profile_frame
 from darkq.plans.labels import current_labels
-from darkq.session import shared_dir
+from darkq.session import checkpoint_root, shared_dir
 from darkq.sources.tables import read_table
 
 COUNT_FEATURES = ("events", "names", "qtypes", "targets", "sensors", "active_hours")
@@ -72,21 +72,26 @@ def kmeans_fixed_point(points: DataFrame, k: int = 8, seed: int = 7, max_rounds:
 
     Spark ML's k-means gives the start; Lloyd rounds then continue until no
     point changes cluster, so every point is nearest to its own cluster's
-    mean.  An emptied cluster is re-seeded with the point farthest from its
-    centre.  The points are checkpointed once, so rounds never recompute
-    them from the events, and each round checkpoints the assignment.  A
-    round reassigns the previous assignment while keeping its cluster, so
-    the points that moved are counted without a join.
+    mean.  With fewer distinct points than ``k``, each is a cluster.  Emptied
+    clusters are re-seeded with the distinct points farthest from their
+    centres, one each.  Rounds that do not settle raise an error.
+
+    The points are checkpointed once, so rounds never recompute them from the
+    events, and each round checkpoints the assignment.  A round reassigns the
+    previous assignment while keeping its cluster, so the points that moved
+    are counted without a join.
     """
+    checkpoint_root(points.sparkSession)
     points = points.checkpoint()
-    n_points = points.count()
-    if n_points == 0:
+    k = min(k, points.select("x").distinct().count())
+    if k == 0:
         return points.select("src_ip", F.lit(0).alias("cluster"))
-    k = min(k, n_points)
     model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(
         points.withColumn("features", array_to_vector("x"))
     )
     centres = [list(map(float, c)) for c in model.clusterCenters()]
+    # Fewer centres may come back than were asked for; a repeated one stays empty and is re-seeded.
+    centres += [centres[0]] * (k - len(centres))
     assigned = _assign(points, centres).checkpoint()
     for _ in range(max_rounds):
         means = (
@@ -100,26 +105,27 @@ def kmeans_fixed_point(points: DataFrame, k: int = 8, seed: int = 7, max_rounds:
         for row in means:
             new_centres[row["cluster"]][row["j"]] = float(row["m"])
             used.add(row["cluster"])
-        for empty in sorted(set(range(k)) - used):
-            far = assigned.orderBy(F.desc("dist"), "src_ip").first()
-            new_centres[empty] = list(map(float, far["x"]))
+        if empty := sorted(set(range(k)) - used):
+            far = assigned.groupBy("x").agg(F.max("dist").alias("dist")).orderBy(F.desc("dist"), "x").limit(len(empty)).collect()
+            for cluster, row in zip(empty, far):
+                new_centres[cluster] = list(map(float, row["x"]))
         previous = assigned.select("src_ip", "x", F.col("cluster").alias("_previous"))
         reassigned = _assign(previous, new_centres, keep=("_previous",)).checkpoint()
-        moved = reassigned.where(F.col("cluster") != F.col("_previous")).limit(1).count()
+        moved = not reassigned.where(F.col("cluster") != F.col("_previous")).isEmpty()
         assigned, centres = reassigned.drop("_previous"), new_centres
-        clusters_used = assigned.select("cluster").distinct().count()
-        if moved == 0 and clusters_used == k:
-            break
-    return assigned.select("src_ip", F.col("cluster").cast("int"))
+        if not moved and not empty:
+            return assigned.select("src_ip", F.col("cluster").cast("int"))
+    raise RuntimeError(f"k-means did not settle in {max_rounds} rounds")
 
 
 def source_clustering(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:
     """Group sources into k behaviour clusters (k-means on standardised profiles)."""
-    return kmeans_fixed_point(standardised_features(profiles(spark, base_dir)), k)
+    checkpoint_root(spark)
+    return kmeans_fixed_point(standardised_features(profiles(spark, base_dir).checkpoint()), k)
 
 
 def held_out_flag(address):
-    """A fixed fifth of sources, chosen by a hash of the address text, kept out of training."""
+    """A fixed fifth of labelled sources, chosen by a hash of the address text, kept out of training."""
     return F.pmod(F.xxhash64(address), F.lit(5)) == 0
 
 
@@ -142,7 +148,7 @@ def source_role_classifier(
     labels = current_labels(read_table(spark, base_dir, "source_labels")).select(
         "src_ip", F.col("label").alias("given")
     )
-    data = feats.join(labels, "src_ip", "left").checkpoint()
+    data = feats.join(labels, "src_ip", "left").withColumn("held_out", F.col("held_out") & F.col("given").isNotNull()).checkpoint()
     train = data.where(F.col("given").isNotNull() & ~F.col("held_out"))
     pipeline = Pipeline(
         stages=[
@@ -166,7 +172,7 @@ def source_role_classifier(
         "held_out",
         "given",
     ).checkpoint()
-    accuracy = result.where(F.col("held_out") & F.col("given").isNotNull()).agg(
+    accuracy = result.where(F.col("held_out")).agg(
         F.avg((F.col("label") == F.col("given")).cast("double")).alias("acc"), F.count(F.lit(1)).alias("n")
     ).first()
     _save_json(spark, f"{model_dir}/held_out_accuracy.json", {"accuracy": accuracy["acc"], "sources": accuracy["n"]})

@@ -10,7 +10,7 @@ from darkq.operators import geo, reports
 from darkq.plans.sql_common import EVENTS_CTE
 from darkq.operators.feed import distinct_events
 from darkq.plans.questions import question_table_scan
-from darkq.session import shared_dir
+from darkq.session import checkpoint_root, shared_dir
 from darkq.sources.sinks import write_csv_report
 from darkq.sources.tables import read_table
 
@@ -56,6 +56,7 @@ def location_report(questions: DataFrame, blocks: DataFrame, top_n: int = LOCATI
     question rows are narrowed to those sources by a broadcast semi-join
     (top_n rows), and only then the dominant class is aggregated.
     """
+    checkpoint_root(questions.sparkSession)
     top = reports.top_source_ips(questions, top_n)
     # The top list is top_n rows; checkpointing it computes the aggregate over
     # the question rows once for both uses below.
@@ -81,19 +82,25 @@ def location_report(questions: DataFrame, blocks: DataFrame, top_n: int = LOCATI
 
 
 def source_location_report(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, questions: str | None = None
 ) -> DataFrame:
     """Locate the ten busiest sources of the question table; write geoip_info.csv.
 
+    ``questions`` names another table than the one in ``base_dir``.
     The report is stored once as Parquet; the CSV file (src_ip, country,
     lat, lon, classification in rank order) and the returned table are
     read from it.
     """
     out_dir = out_dir or shared_dir(spark, "source_location_report")
-    report = location_report(question_table_scan(spark, base_dir), _blocks(spark, base_dir))
+    return write_location_report(question_table_scan(spark, base_dir, questions), _blocks(spark, base_dir), out_dir)
+
+
+def write_location_report(questions: DataFrame, blocks: DataFrame, out_dir: str) -> DataFrame:
+    """Locate the busiest sources of question rows; write the report as Parquet and as geoip_info.csv."""
+    report = location_report(questions, blocks)
     stored = f"{out_dir.rstrip('/')}/location_report.parquet"
     report.write.mode("overwrite").parquet(stored)
-    table = spark.read.parquet(stored)
+    table = questions.sparkSession.read.parquet(stored)
     write_csv_report(
         table.orderBy("rank").select("src_ip", "country", "lat", "lon", "classification"), out_dir, "geoip_info"
     )

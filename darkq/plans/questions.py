@@ -20,9 +20,12 @@ from darkq.sources.tables import read_question_table, read_table, table_path
 REPORT_NAMES = ("top_domains", "top_ips", "query_types", "classification_stats")
 
 
-def question_table_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Read the stored question table as it is, in the fixed five-column layout."""
-    return read_question_table(spark, table_path(base_dir, "query_log"))
+def question_table_scan(spark: SparkSession, base_dir: str, questions: str | None = None) -> DataFrame:
+    """Read the stored question table as it is, in the fixed five-column layout.
+
+    ``questions`` names another table: a file, a folder or a glob.
+    """
+    return read_question_table(spark, questions or table_path(base_dir, "query_log"))
 
 
 def question_table_write(spark: SparkSession, base_dir: str, out_path: str | None = None) -> DataFrame:
@@ -83,18 +86,20 @@ def write_report_csvs(report_table: DataFrame, out_dir: str) -> dict[str, str]:
 
 
 def question_table_reports(
-    spark: SparkSession, base_dir: str, top_n: int = 10, out_dir: str | None = None
+    spark: SparkSession, base_dir: str, top_n: int = 10, out_dir: str | None = None, questions: str | None = None
 ) -> DataFrame:
     """The four frequency reports of the stored question table, also written as CSV.
 
+    ``questions`` names another table than the one in ``base_dir``.
+
     The report table is computed once and stored as Parquet beside the CSV
     files, which are then cut from it, so the input is scanned once per
     report and never again for the files.
     """
     out_dir = out_dir or shared_dir(spark, "question_table_reports")
-    questions = question_table_scan(spark, base_dir)
+    table = question_table_scan(spark, base_dir, questions)
     stored = f"{out_dir.rstrip('/')}/reports.parquet"
-    frequency_reports(questions, top_n).write.mode("overwrite").parquet(stored)
+    frequency_reports(table, top_n).write.mode("overwrite").parquet(stored)
     table = spark.read.parquet(stored)
     write_report_csvs(table, out_dir)
     return table

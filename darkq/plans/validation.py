@@ -27,8 +27,7 @@ def check_events(events: DataFrame, sensors: DataFrame) -> DataFrame:
             last.alias("_hi"),
         )
     )
-    distinct = events.dropDuplicates(["event_id"])
-    joined = distinct.join(dims, "sensor_id", "left")
+    joined = events.distinct().join(dims, "sensor_id", "left")
     dst = ipv4_to_long(F.col("dst_ip"))
     inactive = (F.col("ts") < F.col("started_at")) | (
         F.col("retired_at").isNotNull() & (F.col("ts") >= F.col("retired_at"))

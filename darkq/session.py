@@ -33,7 +33,8 @@ def build_session(app_name: str = "darkq", master: str | None = None, conf: dict
     return spark
 
 
-def _checkpoint_root(spark: SparkSession) -> str:
+def checkpoint_root(spark: SparkSession) -> str:
+    """The folder for checkpoints, set from ``spark.checkpoint.dir`` where it is not set yet."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -58,7 +59,7 @@ def shared_dir(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     With ``unique`` (the default) a fresh sub-folder is made per call, so
     concurrent jobs never share output paths.
     """
-    root = _checkpoint_root(spark)
+    root = checkpoint_root(spark)
     path = "/".join([root.rstrip("/"), "darkq", *parts])
     if unique:
         path = f"{path}/{uuid.uuid4().hex}"

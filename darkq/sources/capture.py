@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import os
 import struct
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -43,10 +44,44 @@ OPTION_TSOFFSET = 14
 
 BATCH_ROWS = 4096
 READ_CHUNK = 1 << 20
+# No capture tool writes a longer record, so a greater length means a damaged file.
+MAX_RECORD_BYTES = 1 << 27
 
 
 class CaptureFormatError(ValueError):
-    """The file does not start with the magic bytes of a supported capture format."""
+    """The file is of no supported capture format, or is damaged."""
+
+
+class _Unzipped:
+    """Reads of a gzip file that end, without an error, where the file is cut off."""
+
+    def __init__(self, handle):
+        self._f = handle
+        self._unpacker = zlib.decompressobj(wbits=31)
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_):
+        self._f.close()
+
+    def read(self, count: int) -> bytes:
+        """Some bytes, and none only at the end."""
+        while True:
+            packed = self._unpacker.unconsumed_tail or self._unpacker.unused_data or self._f.read(READ_CHUNK)
+            if not packed:
+                return b""
+            if self._unpacker.eof:
+                packed = packed.lstrip(b"\x00")
+                if not packed:
+                    continue
+                self._unpacker = zlib.decompressobj(wbits=31)
+            try:
+                found = self._unpacker.decompress(packed, count)
+            except zlib.error as error:
+                raise CaptureFormatError(f"damaged gzip data: {error}") from error
+            if found:
+                return found
 
 
 class _Stream:
@@ -101,6 +136,8 @@ def _pcap_records(stream: _Stream, header: bytes):
         if len(head) < 16:
             return
         sec, frac, caplen, origlen = record.unpack(head)
+        if caplen > MAX_RECORD_BYTES:
+            raise CaptureFormatError(f"record at {offset} has an impossible length of {caplen} bytes")
         data = stream.take(caplen)
         if len(data) < caplen:
             return
@@ -147,8 +184,8 @@ def _pcapng_records(stream: _Stream):
             interfaces = []
             continue
         btype, total = struct.unpack(order + "II", head)
-        if total < 12:
-            return
+        if not 12 <= total <= MAX_RECORD_BYTES:
+            raise CaptureFormatError(f"block at {offset} has an impossible length of {total} bytes")
         body = stream.take(total - 8)
         if len(body) < total - 8:
             return
@@ -208,7 +245,7 @@ def _open(path: str):
     with fs.open_input_stream(inner, compression=None) as probe:
         magic = probe.read(2)
     if magic == GZIP_MAGIC:
-        return fs.open_input_stream(inner, compression="gzip")
+        return _Unzipped(fs.open_input_stream(inner, compression=None))
     return fs.open_input_stream(inner, compression=None)
 
 

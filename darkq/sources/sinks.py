@@ -41,18 +41,39 @@ def as_question_table(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in QUESTION_SCHEMA.fields])
 
 
+def replace_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Snappy Parquet at ``path``, in place of an earlier table only once it is complete.
+
+    The rows are written beside the path and then moved there, so a failed
+    write leaves the earlier table as it was, and ``df`` may read that table.
+    The earlier table is moved to ``.replaced-<id>-<name>`` beside the path and
+    kept there; readers skip such names.
+    """
+    parent, _, name = path.rstrip("/").rpartition("/")
+    own = uuid.uuid4().hex
+    staging, aside = f"{parent}/.staging-{own}-{name}", f"{parent}/.replaced-{own}-{name}"
+    df.write.option("compression", "snappy").parquet(staging)
+    jvm, fs, target = _hadoop_fs(df.sparkSession, path)
+    new, old = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(aside)
+    earlier = fs.exists(target)
+    if earlier and not fs.rename(target, old):
+        raise OSError(f"{path} cannot be replaced")
+    if not fs.rename(new, target):
+        if earlier:
+            fs.rename(old, target)
+        raise OSError(f"{path} cannot be written")
+
+
 def write_question_table(df: DataFrame, path: str, extra_columns: tuple[str, ...] = ()) -> None:
     """Write question rows as Snappy Parquet, replacing earlier output.
 
-    Spark's overwrite replaces the folder and commits the new files through
-    its output committer, so a failed write leaves no partial new table
-    behind; an empty input still writes a typed table with the five columns.
+    An empty input still writes a typed table with the five columns.
     """
     table = as_question_table(df) if not extra_columns else df.select(
         *[F.col(c) for c in extra_columns],
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in QUESTION_SCHEMA.fields],
     )
-    table.write.mode("overwrite").option("compression", "snappy").parquet(path)
+    replace_table(table, path)
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

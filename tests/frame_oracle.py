@@ -19,12 +19,10 @@ def decode(frame: bytes, link_type: int, orig_len: int):
         p = 12
         et = _u16(frame, p)
         off = 14
-        tags = 0
-        while et in VLAN and tags < 2:
+        while et in VLAN:
             et = _u16(frame, off + 2)
             off += 4
-            tags += 1
-        if et is None or et in VLAN:
+        if et is None:
             return ("not_dns", None, None, None)
         ver = {0x0800: 4, 0x86DD: 6}.get(et)
         l3 = off
@@ -65,12 +63,13 @@ def decode(frame: bytes, link_type: int, orig_len: int):
         proto = frame[l3 + 6]
         l4 = l3 + 40
         ip_end = min(n, l3 + 40 + _u16(frame, l3 + 4))
-        for _ in range(4):
-            if proto in (0, 43, 60):
+        while proto in (0, 43, 44, 51, 60):
+            if proto != 44:
                 if l4 + 2 > n:
                     return ("not_dns", None, None, None)
-                proto, l4 = frame[l4], l4 + (frame[l4 + 1] + 1) * 8
-            elif proto == 44:
+                unit, more = (4, 2) if proto == 51 else (8, 1)
+                proto, l4 = frame[l4], l4 + (frame[l4 + 1] + more) * unit
+            else:
                 if l4 + 4 > n:
                     return ("not_dns", None, None, None)
                 if _u16(frame, l4 + 2) >> 3:

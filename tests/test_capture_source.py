@@ -97,3 +97,23 @@ def test_one_task_per_file(spark, workdir):
     df = read_captures(spark, workdir)
     assert df.rdd.getNumPartitions() == 3
     assert df.groupBy(F.spark_partition_id()).count().count() == 3
+
+
+def test_cut_gzip_keeps_the_records_before_the_cut(spark, workdir):
+    records = [(T0 * 10**6 + i, FRAME + os.urandom(40)) for i in range(3000)]
+    packed = cb.gz(cb.pcap(records))
+    _write(workdir, "cut.pcap.gz", packed[: len(packed) // 2])
+    _write(workdir, "two.pcap.gz", cb.gz(cb.pcap(records[:10])) + cb.gz(cb.pcap(records[10:20])[24:]))
+    rows = _rows(spark, workdir)
+    cut = [r[5] for r in rows if r[0] == "cut.pcap.gz"]
+    assert 1000 < len(cut) < 2000 and cut == [frame for _, frame in records[: len(cut)]]
+    assert len(rows) - len(cut) == 20
+
+
+def test_impossible_record_length_is_an_error(spark, workdir):
+    data = bytearray(cb.pcap([(T0 * 10**6, FRAME)] * 3))
+    at = 24 + 16 + len(FRAME) + 8
+    data[at : at + 4] = b"\xff\xff\xff\x7f"
+    _write(workdir, "bad.pcap", bytes(data))
+    with pytest.raises(Exception, match="impossible length"):
+        read_captures(spark, workdir).collect()

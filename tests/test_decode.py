@@ -13,7 +13,28 @@ Q = cb.dns()
 OK = ("ok", "192.0.2.1", b"www.google.com.", 1)
 OK6 = ("ok", None, b"www.google.com.", 1)
 
+
+
+def _tagged(count):
+    tags = b"".join(kind + b"\x00\x0a" for kind in (b"\x81\x00", b"\x88\xa8", b"\x91\x00") * count)
+    plain = cb.ethernet(cb.ipv4(cb.udp(Q)))
+    return plain[:12] + tags[: 4 * count] + plain[12:]
+
+
+def _extended(count):
+    """Extension headers in turn: hop-by-hop, authentication, routing, first fragment, destination options."""
+    kinds = [(0, 8), (51, 8), (43, 16), (44, 8), (60, 8)] * count
+    headers = b""
+    for i in range(count):
+        kind, size = kinds[i]
+        following = kinds[i + 1][0] if i + 1 < count else 17
+        headers += bytes([following, size // 8 - 1 if kind not in (44, 51) else 0]) + b"\x00" * (size - 2)
+    return cb.ethernet(cb.ipv6(cb.udp(Q), 0, headers), 0x86DD)
+
+
 FRAMES = [
+    *[(f"{n} vlan tags", 1, _tagged(n), OK) for n in (3, 10)],
+    *[(f"{n} ipv6 extension headers", 1, _extended(n), OK6) for n in (1, 5, 10)],
     ("plain", 1, cb.ethernet(cb.ipv4(cb.udp(Q))), OK),
     ("response, ports swapped", 1, cb.ethernet(cb.ipv4(cb.udp(cb.dns(response=True), 53, 40000))), OK),
     ("two questions, first kept", 1,

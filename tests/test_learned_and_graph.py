@@ -1,7 +1,9 @@
 """Approximate, learned and graph jobs: bounds, fixed points, accuracy and brute force."""
 
+import datetime
 import json
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -172,7 +174,39 @@ def test_label_merges(spark):
     cur = labels.merge_current_labels(labels.current_labels(df), new)
     got = {r.src_ip: (r.label, r.labels) for r in labels.present_current(cur).collect()}
     assert got == {"1.1.1.1": ("scanner", 2), "2.2.2.2": ("backscatter", 1)}
-    hist = labels.merge_label_history(labels.label_history(df), new)
+    hist = labels.merge_label_history(labels.label_history(df), df, new)
     versions = sorted((r.src_ip, r.version, r.label, r.is_current) for r in hist.collect())
     assert versions == [("1.1.1.1", 1, "scanner", False), ("1.1.1.1", 2, "research", False),
                         ("1.1.1.1", 3, "scanner", True), ("2.2.2.2", 1, "backscatter", True)]
+
+
+def test_labels_that_arrive_in_any_order_give_one_history(spark, workdir):
+    rng = random.Random(5)
+    schema = "src_ip string, label string, labelled_by string, labelled_at timestamp"
+    start = datetime.datetime(2026, 3, 20)
+    rows = [(rng.choice("abc"), rng.choice(["scanner", "research"]), rng.choice("xy"), start + datetime.timedelta(days=rng.randrange(9))) for _ in range(60)]
+    # Every run finds all labels delivered so far; the order of delivery is random.
+    rng.shuffle(rows)
+    for run, count in enumerate((15, 40, 60)):
+        base = f"{workdir}/{run}"
+        spark.createDataFrame(rows[:count], schema).write.parquet(f"{base}/source_labels.parquet")
+        history = labels.source_label_history(spark, base, f"{workdir}/out")
+        current = labels.source_label_current(spark, base, f"{workdir}/out")
+    table = spark.createDataFrame(rows, schema)
+    assert sorted(history.collect()) == sorted(labels.label_history(table).collect())
+    assert sorted(current.collect()) == sorted(labels.present_current(labels.current_labels(table)).collect())
+
+
+def test_kmeans_with_few_distinct_points(spark):
+    values = [[0.0, 0.0], [1.0, 0.0], [5.0, 5.0]]
+    points = spark.createDataFrame([(str(i), values[i % 3]) for i in range(60)], "src_ip string, x array<double>")
+    clusters = {(int(r.src_ip) % 3, r.cluster) for r in learning.kmeans_fixed_point(points, k=8).collect()}
+    assert len(clusters) == 3 and {c for _, c in clusters} == {0, 1, 2}
+    assert learning.kmeans_fixed_point(points.limit(0), k=8).count() == 0
+
+
+def test_kmeans_that_does_not_settle_is_an_error(spark):
+    rng = random.Random(6)
+    points = spark.createDataFrame([(str(i), [rng.random(), rng.random()]) for i in range(50)], "src_ip string, x array<double>")
+    with pytest.raises(RuntimeError, match="settle"):
+        learning.kmeans_fixed_point(points, k=4, max_rounds=0)

@@ -2,10 +2,14 @@
 
 import math
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from darkq.plans.feed import lower_median_micros
+from darkq.schema import QUESTION_SCHEMA
+from darkq.sources.sinks import write_question_table
 
 
 @settings(max_examples=25, deadline=None)
@@ -24,3 +28,15 @@ def test_lower_median_matches_sorting(spark, rows):
         groups.setdefault(g, []).append(v)
     expected = {g: sorted(vs)[math.ceil(len(vs) / 2) - 1] for g, vs in groups.items()}
     assert got == expected
+
+
+def test_a_failed_replacement_keeps_the_earlier_table(spark, workdir):
+    path = f"{workdir}/table"
+    rows = spark.createDataFrame([("1.1.1.1", "a.example", 1, 0.5, "benign")], QUESTION_SCHEMA)
+    write_question_table(rows, path)
+    with pytest.raises(Exception, match="broken"):
+        write_question_table(rows.withColumn("src_ip", F.raise_error(F.lit("broken"))), path)
+    assert spark.read.parquet(path).collect() == rows.collect()
+    # The new rows may come from the table that they replace.
+    write_question_table(spark.read.parquet(path).unionAll(rows), path)
+    assert spark.read.parquet(path).count() == 2
