@@ -9,9 +9,11 @@ of n bytes takes time in proportion to n log n, however long it is.
 from __future__ import annotations
 
 import base64
+import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,9 @@ from darkq.sources.tables import read_table
 # The published split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_TOGETHER = 128
+_CACHED = 300_000
+
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
     """Token bytes to ranks, from lines of base64 text and rank."""
@@ -80,15 +85,128 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return found
 
 
-@lru_cache(maxsize=2)
-def _encoder(data: bytes) -> ChunkEncoder:
-    ranks, split = read_ranks(data), regex.compile(SPLIT_PATTERN)
+class PieceMerger:
+    """Merges many short pieces at once: a segment tree for each, as rows of common arrays.
+
+    Neighbouring tokens are looked up as pairs of ids, which come from every way
+    to cut a token into two others.
+    """
+
+    _NONE = 1 << 62
+    _LONGEST = 64
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.ranks = ranks
+        pairs = {}
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    pairs[left << 32 | right] = rank
+        keys = np.fromiter(pairs.keys(), np.int64, len(pairs))
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], self._NONE)
+        self.merged = np.append(np.fromiter(pairs.values(), np.int64, len(pairs))[order], 0)
+        self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)])
+
+    def _leaf(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
+        """Rank and position of the pairs in one number, so that the least is the leftmost of least rank."""
+        key = left << 32 | right
+        found = np.searchsorted(self.keys, key)
+        return np.where(self.keys[found] == key, self.merged[found] * size + at, self._NONE)
+
+    def _merge(self, pieces: list[bytes], size: int) -> list[bytes]:
+        """Token ids of pieces of at most ``size`` bytes, a power of two."""
+        n, columns = len(pieces), np.arange(size)
+        lengths = np.fromiter(map(len, pieces), np.int64, n)
+        raw = np.frombuffer(b"".join(piece.ljust(size, b"\0") for piece in pieces), np.uint8).reshape(n, size)
+        live = columns < lengths[:, None]
+        ids = self.byte_ids[raw]
+        after, before = np.tile(columns + 1, (n, 1)), np.tile(columns - 1, (n, 1))
+        leaves = np.full((n, size), self._NONE)
+        leaves[:, :-1] = np.where(live[:, 1:], self._leaf(ids[:, :-1], ids[:, 1:], columns[:-1], size), self._NONE)
+        tree = [leaves]
+        while tree[-1].shape[1] > 1:
+            tree.append(np.minimum(tree[-1][:, ::2], tree[-1][:, 1::2]))
+        rows = np.arange(n)
+        while True:
+            root = tree[-1][rows, 0]
+            rows, root = rows[root != self._NONE], root[root != self._NONE]
+            if not len(rows):
+                break
+            at = root % size
+            gone = after[rows, at]
+            following, previous = after[rows, gone], before[rows, at]
+            ids[rows, at] = root // size
+            live[rows, gone] = False
+            after[rows, at] = following
+            inner, first = following < lengths[rows], previous < 0
+            before[rows[inner], following[inner]] = at[inner]
+            leaves[rows, gone] = self._NONE
+            right = self._leaf(ids[rows, at], ids[rows, np.minimum(following, size - 1)], at, size)
+            leaves[rows, at] = np.where(inner, right, self._NONE)
+            previous = np.where(first, at, previous)
+            left = self._leaf(ids[rows, previous], ids[rows, at], previous, size)
+            leaves[rows, previous] = np.where(first, leaves[rows, previous], left)
+            for place in (gone, at, previous):
+                for lower, upper in zip(tree, tree[1:]):
+                    place = place >> 1
+                    upper[rows, place] = np.minimum(lower[rows, 2 * place], lower[rows, 2 * place + 1])
+        data, ends = ids[live].astype("<u4").tobytes(), np.cumsum(live.sum(axis=1)) * 4
+        return [data[start:end] for start, end in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+    def merge(self, pieces: Iterable[str]) -> dict[str, bytes]:
+        """Token ids, as little-endian unsigned 32-bit values, of each piece."""
+        found, short = {}, {}
+        for piece in pieces:
+            data = piece.encode("utf-8", "replace")
+            if data in self.ranks or len(data) > self._LONGEST:
+                found[piece] = np.array(merge_piece(data, self.ranks), "<u4").tobytes()
+            else:
+                short.setdefault(1 << (len(data) - 1).bit_length(), []).append((piece, data))
+        for size, group in short.items():
+            for at in range(0, len(group), 8192):
+                names, some = zip(*group[at : at + 8192])
+                found.update(zip(names, self._merge(some, size)))
+        return found
+
+
+class TextEncoder:
+    """Encodes texts in groups, so that the new pieces of a group are merged together."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.merger, self.split, self.pieces = PieceMerger(ranks), regex.compile(SPLIT_PATTERN), {}
+        self.chunks = ChunkEncoder(lambda text: b"".join(map(self._piece, self.split.findall(text))), math.inf)
+
+    def _piece(self, piece: str) -> bytes:
+        found = self.pieces.get(piece)
+        return self.merger.merge([piece])[piece] if found is None else found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Token ids of each text, as little-endian unsigned 32-bit values."""
+        # Never within a group: the pieces of chunks known before it are not at hand.
+        if len(self.chunks) > _CACHED:
+            self.chunks.clear()
+        pieces, new = set(), set()
+        for text in texts:
+            first, *rest = text.split(" ")
+            unknown = {chunk for chunk in rest if chunk not in self.chunks}
+            if not first or first[-1].isspace() or any(not c or c[0].isspace() or c[-1].isspace() for c in unknown):
+                pieces.update(self.split.findall(text))
+            else:
+                pieces.update(self.split.findall(first))
+                new |= unknown
+        cut = {chunk: self.split.findall(f" {chunk}") for chunk in new}
+        pieces.update(chain.from_iterable(cut.values()))
+        self.pieces = self.merger.merge(pieces)
+        for chunk, parts in cut.items():
+            self.chunks[chunk] = b"".join(map(self.pieces.__getitem__, parts))
+        return [self.chunks.encode(text) for text in texts]
 
-    def encode(text: str) -> bytes:
-        ids = [i for piece in split.findall(text) for i in merge_piece(piece.encode("utf-8", "replace"), ranks)]
-        return np.array(ids, "<u4").tobytes()
 
-    return ChunkEncoder(encode)
+@lru_cache(maxsize=2)
+def _encoder(data: bytes) -> TextEncoder:
+    return TextEncoder(read_ranks(data))
 
 
 @lru_cache(maxsize=2)
@@ -114,7 +232,9 @@ def encode_texts(texts: DataFrame, rank_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value)
         for batch in batches:
-            found = [encoder.encode(text or "") for text in values(batch.column(len(others)))]
+            texts, found = batch.column(len(others)), []
+            for at in range(0, len(texts), _TOGETHER):
+                found += encoder.encode([text or "" for text in texts.slice(at, _TOGETHER).to_pylist()])
             offsets = np.cumsum([0, *(len(ids) // 4 for ids in found)])
             ids = pa.LargeListArray.from_arrays(pa.array(offsets, pa.int64()), pa.array(np.frombuffer(b"".join(found), "<i4")))
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], ids.cast(pa.list_(pa.int32()))], [*others, "ids"])
@@ -131,7 +251,7 @@ def decode_ids(rows: DataFrame, rank_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = _tokens(ranks.value).__getitem__
         for batch in batches:
-            found = [None if ids is None else b"".join(map(token, ids)) for ids in batch.column(at).to_pylist()]
+            found = [None if ids is None else b"".join(map(token, ids)) for ids in values(batch.column(at))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names)
 
     return rows.mapInArrow(decode, rows.withColumn("decoded", F.lit(None).cast("binary")).schema)

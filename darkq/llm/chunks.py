@@ -23,17 +23,17 @@ class ChunkEncoder(dict):
     space between two other characters that are not white space.  So a text
     can be cut there, and each chunk be encoded once and kept.  Texts with
     other white space around a space are encoded whole.  The cache is emptied
-    when it is full.
+    when it holds ``limit`` chunks.
     """
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, encode: Callable[[str], bytes], limit: float = _CACHED):
         super().__init__()
-        self.encode_text = encode
+        self.encode_text, self.limit = encode, limit
 
     def __missing__(self, chunk: str) -> bytes:
         if not chunk or chunk[0].isspace() or chunk[-1].isspace():
             raise ValueError("white space beside a space")
-        if len(self) >= _CACHED:
+        if len(self) >= self.limit:
             self.clear()
         found = self.encode_text(" " + chunk)
         if len(chunk) < 64:
