@@ -74,10 +74,11 @@ def format_conversations(turns: DataFrame, loss_role: str = "assistant") -> Data
     pieces = messages.select("conv_id", F.flatten(F.transform("messages", written)).alias("pieces"))
     lengths = F.transform("pieces", lambda p: F.length(F.concat(p["before"], p["text"], p["after"])).cast("long"))
     placed = pieces.withColumn("lengths", lengths).withColumn("starts", running_starts(F.col("lengths")))
-    spans = F.transform(
+    spans = F.zip_with(
         "pieces",
-        lambda p, i: F.struct(
-            (F.get("starts", i) + F.length(p["before"])).alias("start"),
+        "starts",
+        lambda p, start: F.struct(
+            (start + F.length(p["before"])).alias("start"),
             F.length(p["text"]).cast("long").alias("length"),
             p["bears_loss"].alias("bears_loss"),
         ),
@@ -101,10 +102,13 @@ def read_conversations(formatted: DataFrame) -> DataFrame:
     # Four bytes for every character, so that each span is found at once.
     wide = F.encode("formatted", "UTF-32")
 
-    def under(span: Column) -> Column:
-        return unescape(F.decode(F.substr(wide, (span["start"] * 4 + 1).cast("int"), (span["length"] * 4).cast("int")), "UTF-32"))
+    def under(text: Column) -> Column:
+        """The texts under the mask; ``text`` is a variable, so it is made once and not for every span."""
+        return F.transform(
+            "loss", lambda s: unescape(F.decode(F.substr(text, (s["start"] * 4 + 1).cast("int"), (s["length"] * 4).cast("int")), "UTF-32"))
+        )
 
-    return formatted.withColumns({"turns": F.flatten(F.transform(messages, turns)), "loss_text": F.array_join(F.transform("loss", under), "")})
+    return formatted.withColumns({"turns": F.flatten(F.transform(messages, turns)), "loss_text": F.array_join(F.flatten(F.transform(F.array(wide), under)), "")})
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
