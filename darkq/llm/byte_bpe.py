@@ -185,8 +185,9 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit values."""
         # Never within a group: the pieces of chunks known before it are not at hand.
-        if len(self.chunks) > _CACHED:
-            self.chunks.clear()
+        for cache in (self.chunks, self.pieces):
+            if len(cache) > _CACHED:
+                cache.clear()
         pieces, new = set(), set()
         for text in texts:
             first, *rest = text.split(" ")
@@ -198,7 +199,7 @@ class TextEncoder:
                 new |= unknown
         cut = {chunk: self.split.findall(f" {chunk}") for chunk in new}
         pieces.update(chain.from_iterable(cut.values()))
-        self.pieces = self.merger.merge(pieces)
+        self.pieces.update(self.merger.merge(piece for piece in pieces if piece not in self.pieces))
         for chunk, parts in cut.items():
             self.chunks[chunk] = b"".join(map(self.pieces.__getitem__, parts))
         return [self.chunks.encode(text) for text in texts]
