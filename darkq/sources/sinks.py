@@ -64,6 +64,29 @@ def replace_table(df: DataFrame, path: str) -> None:
         raise OSError(f"{path} cannot be written")
 
 
+def write_once(df: DataFrame, path: str) -> bool:
+    """Write ``df`` as Parquet at ``path`` unless it is there already; tells whether it was written.
+
+    The folder appears only once it is complete, so a step repeated after a
+    failure either finds its whole result or writes it anew.
+    """
+    jvm, fs, target = _hadoop_fs(df.sparkSession, path)
+    if fs.exists(target):
+        return False
+    parent, _, name = path.rstrip("/").rpartition("/")
+    staging = f"{parent}/.staging-{uuid.uuid4().hex}-{name}"
+    df.write.parquet(staging)
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staging), target):
+        raise OSError(f"{path} cannot be written")
+    return True
+
+
+def remove_written(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling run wrote itself with :func:`write_once`."""
+    _jvm, fs, target = _hadoop_fs(spark, path)
+    fs.delete(target, True)
+
+
 def write_question_table(df: DataFrame, path: str, extra_columns: tuple[str, ...] = ()) -> None:
     """Write question rows as Snappy Parquet, replacing earlier output.
 

@@ -1,28 +1,29 @@
-"""Event stream source, redelivery removal and the per-batch changelog sink.
+"""Event stream source and the tables that streaming jobs keep, one folder per micro-batch.
 
 Sensors deliver events in arrival order; an event can be redelivered (an
-identical row, same ``ts``) and can arrive up to 36 hours after capture.
-Streams watermark on ``ts`` with that bound and drop copies with
-``dropDuplicates(["event_id", "ts"])``, whose state ends with the
-watermark.
-
-Aggregating jobs run in update mode.  Each micro-batch's updated rows are
-written with ``foreachBatch`` to ``changes/batch=<id>`` by overwrite, so a
-batch replayed after a restart replaces its own folder and nothing is
-counted twice; the checkpoint restores the aggregation state.  The
-current table is the latest row per key over all batches.
+identical row).  Each micro-batch writes its rows once, to
+``<table>/batch=<id>``, and looks only at the folders of earlier batches, so
+a batch repeated after a restart changes nothing.
+
+Windows that close use a watermark on capture time: an event can come up to
+36 hours late.  Once it has passed a window, the window's result is appended
+and never touched again.  Windows still open are counted from the feed itself
+when the result is read, from the first open window on.
 """
 
 from __future__ import annotations
 
 import glob as _glob
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from darkq.operators.feed import distinct_events
 from darkq.session import local_path, path_exists
+from darkq.sources.sinks import write_once
 
 LATENESS = "36 hours"
 
@@ -50,29 +51,57 @@ def distinct_stream_events(events: DataFrame, lateness: str = LATENESS) -> DataF
     return events.withWatermark("ts", lateness).dropDuplicates(["event_id", "ts"])
 
 
-def run_changelog(updates: DataFrame, out_dir: str, once: bool = True) -> StreamingQuery:
-    """Run an update-mode stream whose batches are kept as ``changes/batch=<id>``."""
-    out_dir = out_dir.rstrip("/")
-
-    def keep(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/changes/batch={batch_id}")
-
-    writer = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(keep)
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-    )
+def run_batches(
+    stream: DataFrame, out_dir: str, each: Callable[[DataFrame, int], None], once: bool = True
+) -> StreamingQuery:
+    """Call ``each`` with every micro-batch and its number, resuming from the checkpoint in ``out_dir``."""
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", f"{out_dir}/checkpoint")
     query = writer.trigger(availableNow=True).start() if once else writer.start()
     if once:
         query.awaitTermination()
     return query
 
 
-def latest(spark: SparkSession, out_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """The newest row per key over all changelog batches."""
-    folder = f"{out_dir.rstrip('/')}/changes"
-    if not path_exists(spark, folder):
+def stored(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows that micro-batches wrote under ``table``; with ``before``, only those of earlier batches."""
+    if not path_exists(spark, table):
         return spark.createDataFrame([], schema)
-    changes = spark.read.parquet(folder)
-    newest = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return changes.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r", "batch")
+    rows = spark.read.schema(f"{schema}, batch bigint").parquet(table)
+    return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+
+
+def append_closed(
+    windows: DataFrame, out_dir: str, finish: Callable[[DataFrame], DataFrame], once: bool = True
+) -> StreamingQuery:
+    """Append ``finish`` of the window rows that each micro-batch closes to the table ``closed``.
+
+    All rows of a window close in the same micro-batch, so ``finish`` sees it whole.
+    """
+    return run_batches(
+        windows, out_dir, lambda batch, number: write_once(finish(batch), f"{out_dir}/closed/batch={number}"), once
+    )
+
+
+def closed_and_open(
+    spark: SparkSession,
+    out_dir: str,
+    schema: str,
+    start: str,
+    step_micros: int,
+    events_path: str,
+    count: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Closed windows as appended, and later ones as ``count`` finds them in the feed's distinct events.
+
+    ``start`` names the column with a window's start; windows begin every
+    ``step_micros``.  The feed is read from the first window after the last
+    closed one, a filter that reaches the Parquet scan.
+    """
+    closed = stored(spark, f"{out_dir}/closed", schema)
+    last = closed.agg(F.max(F.unix_micros(start))).first()[0]
+    events = spark.read.parquet(events_path)
+    if last is None:
+        return count(distinct_events(events))
+    first_open = F.timestamp_micros(F.lit(last + step_micros))
+    running = count(distinct_events(events.where(F.col("ts") >= first_open)))
+    return closed.unionByName(running.where(F.col(start) >= first_open))

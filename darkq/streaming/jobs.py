@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkq.functions.names import QTYPE_LABEL_SQL, classify_name, normalize_qname, qtype_label
-from darkq.operators.feed import epoch_seconds
+from darkq.operators.feed import distinct_events, epoch_seconds
 from darkq.plans.sql_common import EVENTS_CTE
-from darkq.session import shared_dir
+from darkq.session import path_exists, shared_dir
+from darkq.sources.sinks import remove_written, write_once
 from darkq.sources.tables import table_path
 from darkq.streaming.common import (
+    append_closed,
+    closed_and_open,
     distinct_stream_events,
     event_stream,
-    latest,
-    run_changelog,
+    run_batches,
+    stored,
 )
 
 
@@ -28,18 +31,23 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return (out_dir or shared_dir(spark, name)).rstrip("/")
 
 
-def event_feed_ingest_from(
-    spark: SparkSession, events_path: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Maintain the question table from the feed: one row per event, normalised and labelled.
+QUESTIONS = (
+    "event_id bigint, src_ip string, query_name string, query_type int, timestamp double, classification string"
+)
+
+
+def _append_questions(batch: DataFrame, number: int, table: str) -> None:
+    """Append the question rows of the events in a micro-batch that no earlier one brought.
 
-    The Parquet file sink appends each micro-batch exactly once (its
-    metadata log and the checkpoint agree on committed batches).
+    A redelivered event repeats its capture time, so only stored rows within
+    the time range of the batch are compared; Parquet statistics skip the rest.
     """
-    out_dir = _out(spark, out_dir, "event_feed_ingest")
-    events = distinct_stream_events(event_stream(spark, events_path, max_files_per_trigger))
+    events = distinct_events(batch, "src_ip", "qname", "qtype", "ts")
+    times = batch.select(epoch_seconds(F.col("ts")).alias("t")).agg(F.min("t"), F.max("t")).first()
+    earlier = stored(batch.sparkSession, table, QUESTIONS, before=number)
+    seen = earlier.where(F.col("timestamp").between(*times)).select("event_id")
     name = normalize_qname(F.col("qname"))
-    rows = events.select(
+    rows = events.join(seen, "event_id", "left_anti").select(
         "event_id",
         "src_ip",
         name.alias("query_name"),
@@ -47,15 +55,24 @@ def event_feed_ingest_from(
         epoch_seconds(F.col("ts")).alias("timestamp"),
         classify_name(name).alias("classification"),
     )
-    query = (
-        rows.writeStream.format("parquet")
-        .option("path", f"{out_dir}/table")
-        .option("checkpointLocation", f"{out_dir}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    write_once(rows, f"{table}/batch={number}")
+
+
+def event_feed_ingest_from(
+    spark: SparkSession, events_path: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Maintain the question table from the feed: one row per event, normalised and labelled.
+
+    An event counts once, however late it or a copy of it arrives.
+    """
+    out_dir = _out(spark, out_dir, "event_feed_ingest")
+    table = f"{out_dir}/table"
+    run_batches(
+        event_stream(spark, events_path, max_files_per_trigger),
+        out_dir,
+        lambda batch, number: _append_questions(batch, number, table),
     )
-    query.awaitTermination()
-    return spark.read.parquet(f"{out_dir}/table")
+    return stored(spark, table, QUESTIONS)
 
 
 def stream_minute_counts_from(
@@ -63,25 +80,31 @@ def stream_minute_counts_from(
 ) -> DataFrame:
     """Per sensor and UTC minute of capture: events, queries and distinct sources.
 
-    State is kept per (sensor, minute, source) so distinct sources stay
-    exact; a minute leaves the state once the watermark passes it.
+    State is kept per (sensor, minute, source), so distinct sources stay
+    exact; a minute is appended to the result once the watermark passes it.
     """
     out_dir = _out(spark, out_dir, "stream_minute_counts")
+
+    def per_source(events: DataFrame) -> DataFrame:
+        return events.groupBy("sensor_id", F.window("ts", "1 minute").alias("w"), "src_ip").agg(
+            F.count(F.lit(1)).alias("events"), F.count(F.when(~F.col("is_response"), 1)).alias("queries")
+        ).select("sensor_id", F.col("w.start").alias("minute"), "src_ip", "events", "queries")
+
+    def per_minute(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("sensor_id", "minute").agg(
+            F.sum("events").alias("events"), F.sum("queries").alias("queries"), F.count("src_ip").alias("sources")
+        )
+
     events = distinct_stream_events(event_stream(spark, events_path, max_files_per_trigger))
-    per_source = events.groupBy("sensor_id", F.window("ts", "1 minute").alias("w"), "src_ip").agg(
-        F.count(F.lit(1)).alias("events"), F.count(F.when(~F.col("is_response"), 1)).alias("queries")
-    ).select("sensor_id", F.col("w.start").alias("minute"), "src_ip", "events", "queries")
-    run_changelog(per_source, out_dir)
-    current = latest(
+    append_closed(per_source(events), out_dir, per_minute)
+    return closed_and_open(
         spark,
         out_dir,
-        ["sensor_id", "minute", "src_ip"],
-        "sensor_id bigint, minute timestamp, src_ip string, events bigint, queries bigint",
-    )
-    return current.groupBy("sensor_id", "minute").agg(
-        F.sum("events").cast("bigint").alias("events"),
-        F.sum("queries").cast("bigint").alias("queries"),
-        F.count("src_ip").alias("sources"),
+        "sensor_id bigint, minute timestamp, events bigint, queries bigint, sources bigint",
+        "minute",
+        60_000_000,
+        events_path,
+        lambda running: per_minute(per_source(running)),
     )
 
 
@@ -94,49 +117,68 @@ def stream_sliding_top_sources_from(
 ) -> DataFrame:
     """The busiest sources of each one-hour window sliding by ten minutes."""
     out_dir = _out(spark, out_dir, "stream_sliding_top_sources")
-    events = distinct_stream_events(event_stream(spark, events_path, max_files_per_trigger)).where(
-        F.col("src_ip").isNotNull()
-    )
-    counts = events.groupBy(F.window("ts", "1 hour", "10 minutes").alias("w"), "src_ip").agg(
-        F.count(F.lit(1)).alias("events")
-    ).select(F.col("w.start").alias("window_start"), "src_ip", "events")
-    run_changelog(counts, out_dir)
-    current = latest(
-        spark, out_dir, ["window_start", "src_ip"], "window_start timestamp, src_ip string, events bigint"
+
+    def per_source(events: DataFrame) -> DataFrame:
+        sent = events.where(F.col("src_ip").isNotNull())
+        return sent.groupBy(F.window("ts", "1 hour", "10 minutes").alias("w"), "src_ip").agg(
+            F.count(F.lit(1)).alias("events")
+        ).select(F.col("w.start").alias("window_start"), "src_ip", "events")
+
+    def busiest(counts: DataFrame) -> DataFrame:
+        order = Window.partitionBy("window_start").orderBy(F.desc("events"), F.asc("src_ip"))
+        ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+        return ranked.select("window_start", "rank", "src_ip", "events")
+
+    events = distinct_stream_events(event_stream(spark, events_path, max_files_per_trigger))
+    append_closed(per_source(events), out_dir, busiest)
+    return closed_and_open(
+        spark,
+        out_dir,
+        "window_start timestamp, rank int, src_ip string, events bigint",
+        "window_start",
+        600_000_000,
+        events_path,
+        lambda running: busiest(per_source(running)),
     )
-    order = Window.partitionBy("window_start").orderBy(F.desc("events"), F.asc("src_ip"))
-    ranked = current.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-    return ranked.select("window_start", F.col("rank").cast("int"), "src_ip", "events")
+
+
+FIRST_EVENTS = "src_ip string, first struct<ts: timestamp, event_id: bigint, sensor_id: bigint>"
 
 
 def stream_new_source_alerts_from(
     spark: SparkSession, events_path: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """One alert per source: its earliest event by capture time (ties by event id).
+    """The earliest event of each source by capture time (ties by event id); new sources are alerted once.
 
-    The per-source minimum is kept in state; a later-arriving earlier event
-    replaces the candidate, and the alert is settled once the watermark
-    passes its capture time.
+    The table ``alerts`` gets one row per source when the stream first shows
+    it, and no other.  Where an earlier event of the source comes later,
+    however late, it goes to ``corrections``; both together give the result.
     """
     out_dir = _out(spark, out_dir, "stream_new_source_alerts")
-    events = distinct_stream_events(event_stream(spark, events_path, max_files_per_trigger)).where(
-        F.col("src_ip").isNotNull()
-    )
-    first = events.groupBy("src_ip").agg(
-        F.min(F.struct("ts", "event_id", "sensor_id")).alias("first")
-    ).select(
+    alerts, corrections = f"{out_dir}/alerts", f"{out_dir}/corrections"
+
+    def earliest(session: SparkSession, before: int | None = None) -> DataFrame:
+        known = stored(session, alerts, FIRST_EVENTS, before).unionByName(
+            stored(session, corrections, FIRST_EVENTS, before)
+        )
+        return known.groupBy("src_ip").agg(F.min("first").alias("first"))
+
+    def compare(batch: DataFrame, number: int) -> None:
+        shown = batch.where(F.col("src_ip").isNotNull()).groupBy("src_ip").agg(
+            F.min(F.struct("ts", "event_id", "sensor_id")).alias("first")
+        )
+        known = earliest(batch.sparkSession, number).withColumnRenamed("first", "known")
+        earlier = shown.join(known, "src_ip").where(F.col("first") < F.col("known")).drop("known")
+        write_once(earlier, f"{corrections}/batch={number}")
+        write_once(shown.join(known, "src_ip", "left_anti"), f"{alerts}/batch={number}")
+
+    run_batches(event_stream(spark, events_path, max_files_per_trigger), out_dir, compare)
+    return earliest(spark).select(
         "src_ip",
         F.col("first.event_id").alias("first_event_id"),
         F.col("first.ts").alias("first_ts"),
         F.col("first.sensor_id").alias("first_sensor"),
     )
-    run_changelog(first, out_dir)
-    return latest(
-        spark,
-        out_dir,
-        ["src_ip"],
-        "src_ip string, first_event_id bigint, first_ts timestamp, first_sensor bigint",
-    )
 
 
 def stream_scanner_alerts_from(
@@ -149,51 +191,84 @@ def stream_scanner_alerts_from(
     """Sources that queried at least ``min_targets`` telescope addresses in one UTC hour.
 
     Streaming aggregations have no exact distinct count, so state is kept
-    per (source, hour, target, sensor) and the distinct counts are taken
-    over the current state table.
+    per (source, hour, target, sensor).  A source is alerted once for an hour,
+    with its final counts, when the watermark passes the hour; events that come
+    later than the watermark allows cannot change an alert.
     """
     out_dir = _out(spark, out_dir, "stream_scanner_alerts")
-    events = distinct_stream_events(event_stream(spark, events_path, max_files_per_trigger)).where(
-        ~F.col("is_response") & F.col("src_ip").isNotNull()
-    )
-    cells = events.groupBy("src_ip", F.window("ts", "1 hour").alias("w"), "dst_ip", "sensor_id").agg(
-        F.count(F.lit(1)).alias("events")
-    ).select("src_ip", F.col("w.start").alias("hour"), "dst_ip", "sensor_id", "events")
-    run_changelog(cells, out_dir)
-    current = latest(
+
+    def per_target(events: DataFrame) -> DataFrame:
+        queries = events.where(~F.col("is_response") & F.col("src_ip").isNotNull())
+        return queries.groupBy("src_ip", F.window("ts", "1 hour").alias("w"), "dst_ip", "sensor_id").agg(
+            F.count(F.lit(1)).alias("events")
+        ).select("src_ip", F.col("w.start").alias("hour"), "dst_ip", "sensor_id", "events")
+
+    def scanners(cells: DataFrame) -> DataFrame:
+        hourly = cells.groupBy("src_ip", "hour").agg(
+            F.count_distinct("dst_ip").alias("targets"),
+            F.sum("events").alias("events"),
+            F.count_distinct("sensor_id").alias("sensors"),
+        )
+        return hourly.where(F.col("targets") >= min_targets)
+
+    events = distinct_stream_events(event_stream(spark, events_path, max_files_per_trigger))
+    append_closed(per_target(events), out_dir, scanners)
+    return closed_and_open(
         spark,
         out_dir,
-        ["src_ip", "hour", "dst_ip", "sensor_id"],
-        "src_ip string, hour timestamp, dst_ip string, sensor_id bigint, events bigint",
+        "src_ip string, hour timestamp, targets bigint, events bigint, sensors bigint",
+        "hour",
+        3_600_000_000,
+        events_path,
+        lambda running: scanners(per_target(running)),
     )
-    hourly = current.groupBy("src_ip", "hour").agg(
-        F.count_distinct("dst_ip").alias("targets"),
-        F.sum("events").cast("bigint").alias("events"),
-        F.count_distinct("sensor_id").alias("sensors"),
+
+
+TOTALS = "report string, key string, freq bigint"
+
+
+def _report_counts(questions: DataFrame) -> DataFrame:
+    """Count question rows by name, source, type and class, each key as text."""
+    entries = F.array(
+        F.struct(F.lit("top_domains").alias("report"), F.expr("nullif(query_name, '')").alias("key")),
+        F.struct(F.lit("top_ips").alias("report"), F.expr("nullif(src_ip, '')").alias("key")),
+        F.struct(F.lit("query_types").alias("report"), qtype_label(F.col("query_type")).alias("key")),
+        F.struct(F.lit("classification_stats").alias("report"), F.col("classification").alias("key")),
     )
-    return hourly.where(F.col("targets") >= min_targets)
+    listed = questions.select(F.inline(entries)).where(F.col("key").isNotNull())
+    return listed.groupBy("report", "key").agg(F.count(F.lit(1)).alias("freq"))
 
 
 def stream_question_counts_from(
     spark: SparkSession, events_path: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Running name, source, type and class reports of the feed, updated per micro-batch."""
+    """Running name, source, type and class reports of the feed, updated per micro-batch.
+
+    Each batch appends its new events to a question table and adds their
+    counts to the totals so far.  Only the newest totals are read; those before
+    the last two are removed as the run goes on.
+    """
     out_dir = _out(spark, out_dir, "stream_question_counts")
-    events = distinct_stream_events(event_stream(spark, events_path, max_files_per_trigger))
-    name = normalize_qname(F.col("qname"))
-    entries = F.array(
-        F.struct(F.lit("top_domains").alias("report"), F.when(name != "", name).alias("key")),
-        F.struct(
-            F.lit("top_ips").alias("report"),
-            F.when(F.col("src_ip").isNotNull() & (F.col("src_ip") != ""), F.col("src_ip")).alias("key"),
-        ),
-        F.struct(F.lit("query_types").alias("report"), qtype_label(F.col("qtype")).alias("key")),
-        F.struct(F.lit("classification_stats").alias("report"), classify_name(name).alias("key")),
-    )
-    exploded = events.select(F.inline(entries)).where(F.col("key").isNotNull())
-    counts = exploded.groupBy("report", "key").agg(F.count(F.lit(1)).alias("freq"))
-    run_changelog(counts, out_dir)
-    return latest(spark, out_dir, ["report", "key"], "report string, key string, freq bigint")
+    table, totals, written = f"{out_dir}/table", f"{out_dir}/totals", []
+
+    def add(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        _append_questions(batch, number, table)
+        counts = _report_counts(session.read.schema(QUESTIONS).parquet(f"{table}/batch={number}"))
+        if number:
+            counts = counts.unionByName(session.read.schema(TOTALS).parquet(f"{totals}/batch={number - 1}"))
+        merged = counts.groupBy("report", "key").agg(F.sum("freq").alias("freq"))
+        if write_once(merged, f"{totals}/batch={number}"):
+            written.append(f"{totals}/batch={number}")
+        if len(written) > 2:
+            remove_written(session, written.pop(0))
+
+    run_batches(event_stream(spark, events_path, max_files_per_trigger), out_dir, add)
+    if not path_exists(spark, totals):
+        return spark.createDataFrame([], TOTALS)
+    versions = spark.read.schema(f"{TOTALS}, batch bigint").parquet(totals)
+    newest = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == newest).drop("batch")
 
 
 def feed_path(base_dir: str) -> str:

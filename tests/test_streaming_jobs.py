@@ -2,6 +2,7 @@
 also when the feed arrives as several files and the job is stopped and resumed."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,25 +34,58 @@ def split_feed(spark, sf001, tmp_path_factory):
     return folder
 
 
+def deliver(split_feed, staged, positions):
+    """Add parts of the feed to the folder being watched, each newer than the one before."""
+    os.makedirs(staged, exist_ok=True)
+    parts = sorted(p for p in os.listdir(split_feed) if p.endswith(".parquet"))
+    for position in positions:
+        target = os.path.join(staged, parts[position])
+        shutil.copy(os.path.join(split_feed, parts[position]), target)
+        os.utime(target, (1_700_000_000 + 60 * position,) * 2)
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_resume_in_batches(spark, sf001, split_feed, workdir, name, sql):
+    staged, out = os.path.join(workdir, "arrivals"), os.path.join(workdir, "out")
+    for positions in ((0, 1), (2, 3)):
+        deliver(split_feed, staged, positions)
+        result = getattr(jobs, f"{name}_from")(spark, staged, out, max_files_per_trigger=1)
+    assert_same(result, sf001, sql)
+
+
 @pytest.mark.parametrize(
-    "runner,sql",
+    "name,keys,table,options",
     [
-        (jobs.stream_minute_counts_from, jobs.STREAM_MINUTE_COUNTS_SQL),
-        (jobs.stream_question_counts_from, jobs.STREAM_QUESTION_COUNTS_SQL),
-        (jobs.event_feed_ingest_from, jobs.EVENT_FEED_INGEST_SQL),
+        ("stream_minute_counts", ["sensor_id", "minute"], "closed", {}),
+        ("stream_sliding_top_sources", ["window_start", "rank"], "closed", {}),
+        ("stream_scanner_alerts", ["src_ip", "hour"], "closed", {"min_targets": 3}),
+        ("stream_new_source_alerts", ["src_ip"], "alerts", {}),
     ],
-    ids=["minute_counts", "question_counts", "feed_ingest"],
 )
-def test_resume_in_batches(spark, sf001, split_feed, workdir, runner, sql):
-    staged = os.path.join(workdir, "arrivals")
-    os.makedirs(staged)
-    parts = sorted(p for p in os.listdir(split_feed) if p.endswith(".parquet"))
-    out = os.path.join(workdir, "out")
-    # Deliver two files, run, then deliver the rest and run again from the checkpoint.
-    for step in (parts[:2], parts[2:]):
-        for p in step:
-            os.link(os.path.join(split_feed, p), os.path.join(staged, p))
-        result = runner(spark, staged, out, max_files_per_trigger=1)
+def test_written_rows_stay_and_do_not_repeat(spark, split_feed, workdir, name, keys, table, options):
+    staged, out = os.path.join(workdir, "arrivals"), os.path.join(workdir, "out")
+    before = set()
+    for positions in ((0, 1), (2, 3)):
+        deliver(split_feed, staged, positions)
+        result = getattr(jobs, f"{name}_from")(spark, staged, out, max_files_per_trigger=1, **options)
+        rows = spark.read.parquet(f"{out}/{table}").drop("batch").collect()
+        assert before < set(rows)
+        assert len({tuple(r[k] for k in keys) for r in rows}) == len(rows)
+        before = set(rows)
+    if table == "closed":
+        assert before < set(result.collect())
+
+
+@pytest.mark.parametrize(
+    "name,sql",
+    [c for c in CASES if c[0] in ("event_feed_ingest", "stream_new_source_alerts", "stream_question_counts")],
+)
+def test_events_count_however_late(spark, sf001, split_feed, workdir, name, sql):
+    """The first days of the feed arrive last, many days behind the others."""
+    staged, out = os.path.join(workdir, "arrivals"), os.path.join(workdir, "out")
+    for positions in ((1, 2, 3), (0,)):
+        deliver(split_feed, staged, positions)
+        result = getattr(jobs, f"{name}_from")(spark, staged, out, max_files_per_trigger=1)
     assert_same(result, sf001, sql)
 
 
