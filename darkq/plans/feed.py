@@ -9,6 +9,8 @@ holding a large share of the rows costs one partial row per task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from darkq.operators import reports
 from darkq.operators.dims import broadcast_if_small
 from darkq.operators.feed import distinct_events, utc_day, utc_hour, with_name
 from darkq.plans.sql_common import EVENTS_CTE
+from darkq.session import shared_dir
 from darkq.sources.tables import read_table
 
 
@@ -187,9 +190,11 @@ def response_code_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def lower_median_micros(values: DataFrame, keys: list[str], value: str) -> DataFrame:
+def lower_median_micros(values: DataFrame, keys: list[str], value: str, weight: str = "1") -> DataFrame:
     """Exact lower median (the value at rank ceil(n / 2)) of an integer microsecond column per group.
 
+    Each row counts as often as the SQL expression ``weight`` says.
+
     No group is sorted whole in one task.  Values are first counted per
     whole second; a running count over a group's seconds (at most one row
     per second of the value range) finds the second holding the median
@@ -198,7 +203,7 @@ def lower_median_micros(values: DataFrame, keys: list[str], value: str) -> DataF
     running count picks the value.
     """
     sec = F.floor(F.col(value) / 1_000_000)
-    coarse = values.groupBy(*keys, sec.alias("_sec")).agg(F.count(F.lit(1)).alias("_n"))
+    coarse = values.groupBy(*keys, sec.alias("_sec")).agg(F.sum(F.expr(weight)).alias("_n"))
     order = Window.partitionBy(*keys).orderBy("_sec")
     running = coarse.withColumn("_upto", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
         "_total", F.sum("_n").over(Window.partitionBy(*keys))
@@ -209,7 +214,7 @@ def lower_median_micros(values: DataFrame, keys: list[str], value: str) -> DataF
     )
     # One row per group; adaptive execution broadcasts it when its measured size is small.
     inside = values.withColumn("_sec", sec).join(chosen, [*keys, "_sec"])
-    fine = inside.groupBy(*keys, value, "_rank").agg(F.count(F.lit(1)).alias("_n"))
+    fine = inside.groupBy(*keys, value, "_rank").agg(F.sum(F.expr(weight)).alias("_n"))
     order2 = Window.partitionBy(*keys).orderBy(value)
     running2 = fine.withColumn("_upto", F.sum("_n").over(order2.rowsBetween(Window.unboundedPreceding, 0)))
     return (
@@ -220,21 +225,31 @@ def lower_median_micros(values: DataFrame, keys: list[str], value: str) -> DataF
 
 
 def late_arrival_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per sensor and UTC day of capture: how late events arrive (received_at minus ts)."""
+    """Per sensor and UTC day of capture: how late events arrive (received_at minus ts).
+
+    Both the counts and the median come from one stored table of lateness
+    counts, so the feed is read and freed of copies once.
+    """
     events = distinct_events(_events(spark, base_dir), "sensor_id", "ts", "received_at")
-    keyed = events.select(
-        "sensor_id",
-        utc_day(F.col("ts")).alias("day"),
-        (F.unix_micros("received_at") - F.unix_micros("ts")).alias("lateness_us"),
+    counts = (
+        events.groupBy(
+            "sensor_id",
+            utc_day(F.col("ts")).alias("day"),
+            (F.unix_micros("received_at") - F.unix_micros("ts")).alias("lateness_us"),
+        )
+        .agg(F.count(F.lit(1)).alias("n"))
     )
+    stored = shared_dir(spark, "late_arrival_report")
+    counts.write.parquet(stored)
+    counts = spark.read.parquet(stored)
     lateness = F.col("lateness_us") / F.lit(1_000_000.0)
-    summary = keyed.groupBy("sensor_id", "day").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(lateness > 300, 1)).alias("late"),
-        F.count(F.when(lateness > 3600, 1)).alias("very_late"),
+    summary = counts.groupBy("sensor_id", "day").agg(
+        F.sum("n").alias("events"),
+        F.sum(F.when(lateness > 300, F.col("n")).otherwise(0)).alias("late"),
+        F.sum(F.when(lateness > 3600, F.col("n")).otherwise(0)).alias("very_late"),
         F.max(lateness).alias("max_lateness"),
     )
-    median = lower_median_micros(keyed, ["sensor_id", "day"], "lateness_us")
+    median = lower_median_micros(counts, ["sensor_id", "day"], "lateness_us", "n")
     return summary.join(median, ["sensor_id", "day"]).select(
         "sensor_id",
         "day",
@@ -277,16 +292,20 @@ def approx_distinct_sources_daily(spark: SparkSession, base_dir: str, rsd: float
 
 
 def approx_heavy_hitter_names(spark: SparkSession, base_dir: str, support: float = 0.001) -> DataFrame:
-    """Names holding at least ``support`` of all events, with their counts.
+    """Names holding at least ``support`` of all events, with their estimated counts.
 
-    Counts come from a partial (map-side) aggregate, so they are exact and
-    the threshold is applied to the true count.  The total is one scalar
-    action; nothing else reaches the driver.
+    One aggregate gives both the event count and a frequent-items sketch.  The
+    sketch tracks enough names to overestimate a count by at most a quarter of
+    the threshold, and at most ``1 / support`` names can reach the threshold,
+    so none is missed and none below three quarters of it is reported.
     """
-    named = _named(spark, base_dir)
-    total = named.count()
-    counted = named.groupBy("name").agg(F.count(F.lit(1)).alias("freq_est"))
-    return counted.where(F.col("freq_est") >= F.lit(support * total))
+    tracked = 2 ** math.ceil(math.log2(16 / support))
+    listed = math.ceil(2 / support)
+    found = _named(spark, base_dir).agg(
+        F.expr(f"approx_top_k(name, {listed}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    names = found.select("total", F.inline("top").alias("name", "freq_est"))
+    return names.where(F.col("freq_est") >= support * F.col("total")).select("name", "freq_est")
 
 
 def approx_name_length_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:

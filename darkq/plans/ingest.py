@@ -22,7 +22,7 @@ from darkq.plans.questions import frequency_reports, write_report_csvs
 from darkq.schema import QUESTION_SCHEMA
 from darkq.session import path_exists, shared_dir
 from darkq.sources.capture import read_captures
-from darkq.sources.sinks import write_question_table
+from darkq.sources.sinks import write_once, write_question_table
 from darkq.sources.tables import read_question_table
 
 
@@ -36,48 +36,9 @@ def _count_packets(decoded: DataFrame, name: str) -> tuple[DataFrame, Observatio
     return observed, observation
 
 
-def ingest_captures(
-    spark: SparkSession,
-    capture_path: str | None,
-    out_path: str,
-    files: list[tuple[str, str]] | None = None,
-    keep_file: bool = False,
-) -> tuple[DataFrame, dict]:
-    """Write the question table of the captures; returns (table, packet counts).
-
-    ``capture_path`` is a capture file or a folder of them; ``files`` is an
-    explicit list of (path, name) instead.  With ``keep_file`` the table
-    gets a leading ``file`` column naming each row's capture, and the
-    counts also hold ``per_file``: {file: (packets, dns_rows)}.  The slim
-    decoded frames (no frame bytes) are then kept for the write and the
-    per-file count, so the captures are still read once; lost blocks are
-    recomputed from the files.
-    """
-    packets = read_captures(spark, capture_path, files)
-    decoded = decode_frames(spread(packets))
-    if keep_file:
-        slim = decoded.select("file", "status", "src_ip", "raw_name", "query_type", "timestamp").persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        rows = questions_from_decoded(slim, keep=("file",))
-        write_question_table(rows, out_path, extra_columns=("file",))
-        per_file = {
-            r["file"]: (int(r["packets"]), int(r["dns_rows"]))
-            for r in slim.groupBy("file")
-            .agg(
-                F.count(F.lit(1)).alias("packets"),
-                F.count(F.when(F.col("status") == "ok", 1)).alias("dns_rows"),
-            )
-            .collect()
-        }
-        slim.unpersist()
-        stats = {
-            "packets": sum(p for p, _ in per_file.values()),
-            "dns_rows": sum(d for _, d in per_file.values()),
-            "per_file": per_file,
-        }
-        return spark.read.parquet(out_path), stats
-    observed, observation = _count_packets(decoded, "capture_ingest")
+def ingest_captures(spark: SparkSession, capture_path: str, out_path: str) -> tuple[DataFrame, dict]:
+    """Write the question table of a capture file or a folder of them; returns (table, packet counts)."""
+    observed, observation = _count_packets(decode_frames(spread(read_captures(spark, capture_path))), "capture_ingest")
     write_question_table(questions_from_decoded(observed), out_path)
     counts = observation.get
     stats = {"packets": int(counts.get("packets", 0)), "dns_rows": int(counts.get("dns_rows", 0))}
@@ -134,7 +95,7 @@ def incremental_capture_ingest(
     manifest_path: str,
     capture_root: str,
     out_dir: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1,
     once: bool = True,
 ):
     """Ingest capture files as their manifest rows arrive; safe to stop and restart.
@@ -144,34 +105,36 @@ def incremental_capture_ingest(
     takes the first delivery of every newly listed file that no earlier
     batch ingested (the ledger), decodes those files and writes their rows
     to ``table/batch=<id>`` and the files, with their packet and question
-    counts, to ``ledger/batch=<id>``, both by overwrite.  A batch replayed after a stop rewrites the same folders, so
-    rows are never lost or doubled.  Returns the streaming query (finished
-    when ``once``).
+    counts, to ``ledger/batch=<id>``.  Each folder appears once it is complete
+    and is then left alone, so a batch replayed after a stop neither loses nor
+    doubles rows.  The paths of a batch's captures go to the capture reader, as
+    many as ``max_files_per_trigger`` manifest files list; counts stay in Spark.
+    Returns the streaming query (finished when ``once``).
     """
     out_dir = out_dir.rstrip("/")
     table_dir, ledger_dir = f"{out_dir}/table", f"{out_dir}/ledger"
     manifest_schema = spark.read.parquet(manifest_path).schema
-    stream = spark.readStream.schema(manifest_schema)
-    if max_files_per_trigger:
-        stream = stream.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = spark.readStream.schema(manifest_schema).option("maxFilesPerTrigger", max_files_per_trigger)
     manifest = stream.parquet(manifest_path)
 
     def ingest_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         listed = batch.select("file", "received_at").groupBy("file").agg(F.min("received_at").alias("received_at"))
         done = _ledger(session, ledger_dir, exclude_batch=batch_id)
-        fresh = listed.join(done, "file", "left_anti").orderBy("received_at", "file")
-        names = [r["file"] for r in fresh.select("file").collect()]
+        fresh = listed.join(done, "file", "left_anti").select("file")
         root = capture_root.rstrip("/")
-        files = [(f"{root}/{name}", name) for name in names]
-        target = f"{table_dir}/batch={batch_id}"
-        _table, stats = ingest_captures(session, None, target, files=files, keep_file=True)
-        per_file = stats["per_file"]
-        ledger = session.createDataFrame(
-            [(name, batch_id, *per_file.get(name, (0, 0))) for name in names],
-            "file string, batch long, packets long, dns_rows long",
+        files = [(f"{root}/{row.file}", row.file) for row in fresh.toLocalIterator()]
+        # Frames are dropped once decoded; the rest is kept for the table and the counts, so captures are read once.
+        decoded = decode_frames(spread(read_captures(session, files=files))).select(
+            "file", "status", "src_ip", "raw_name", "query_type", "timestamp"
+        ).persist(StorageLevel.MEMORY_AND_DISK)
+        write_once(questions_from_decoded(decoded, keep=("file",)), f"{table_dir}/batch={batch_id}")
+        counts = decoded.groupBy("file").agg(
+            F.count(F.lit(1)).alias("packets"), F.count(F.when(F.col("status") == "ok", 1)).alias("dns_rows")
         )
-        ledger.write.mode("overwrite").parquet(f"{ledger_dir}/batch={batch_id}")
+        ledger = fresh.join(counts, "file", "left").fillna(0, ["packets", "dns_rows"])
+        write_once(ledger, f"{ledger_dir}/batch={batch_id}")
+        decoded.unpersist()
 
     writer = manifest.writeStream.foreachBatch(ingest_batch).option(
         "checkpointLocation", f"{out_dir}/checkpoint"

@@ -2,6 +2,10 @@
 
 import os
 from collections import Counter
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from darkq.plans import captures, feed, questions
 from tests.frame_oracle import decode as oracle_decode
@@ -33,14 +37,38 @@ def test_inventory_adds_up(spark, sf001):
         assert row.ok == per[(row.file, "ok")] and row.malformed == per[(row.file, "malformed")]
 
 
-def test_manifest_problems(spark, tables=None):
-    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    got = {(r.file, r.problem) for r in captures.capture_manifest_validation(spark, base).collect()}
-    manifest = spark.read.parquet(os.path.join(base, "capture_files.parquet")).collect()
-    listed = Counter(r.file for r in manifest)
-    for file, n in listed.items():
-        if n > 1:
-            assert any(f == file and p in ("redelivered", "conflicting_delivery") for f, p in got)
+def test_manifest_problems(spark, sf0001, workdir):
+    """A manifest made up for the test, in which each file but one has its own problem."""
+    frames = spark.read.parquet(os.path.join(sf0001, "capture_frames.parquet")).limit(1)
+    manifest = spark.read.parquet(os.path.join(sf0001, "capture_files.parquet")).limit(1)
+
+    def records(file):
+        return frames.withColumns({"file": F.lit(file), "link_type": F.lit(1)})
+
+    def listing(file, link_type=1, size=100):
+        changes = {"file": F.lit(file), "link_type": F.lit(link_type), "size_bytes": F.lit(size).cast("long")}
+        return manifest.withColumns(changes)
+
+    held = ["fine", "unlisted", "other_link", "twice", "changed"]
+    listings = [
+        listing("fine"),
+        listing("absent"),
+        listing("other_link", link_type=101),
+        listing("twice"),
+        listing("twice"),
+        listing("changed"),
+        listing("changed", size=200),
+    ]
+    reduce(DataFrame.union, map(records, held)).write.parquet(f"{workdir}/capture_frames.parquet")
+    reduce(DataFrame.union, listings).write.parquet(f"{workdir}/capture_files.parquet")
+    got = {(r.file, r.problem, r.deliveries, r.records) for r in captures.capture_manifest_validation(spark, workdir).collect()}
+    assert got == {
+        ("absent", "no_records", 1, 0),
+        ("unlisted", "unlisted", 0, 1),
+        ("other_link", "link_type_mismatch", 1, 1),
+        ("twice", "redelivered", 2, 1),
+        ("changed", "conflicting_delivery", 2, 1),
+    }
 
 
 def _plan(df):
