@@ -199,6 +199,17 @@ def scanner_frame(events: DataFrame, min_targets: int = 100) -> DataFrame:
     return hourly.where(F.col("targets") >= min_targets)
 
 
+def nxdomain_ratio_per_source(spark: SparkSession, base_dir: str, min_responses: int = 10) -> DataFrame:
+    """Share of NXDOMAIN answers (rcode 3) in the backscatter of each source with enough of it."""
+    answers = distinct_events(_events(spark, base_dir), "src_ip", "is_response", "rcode").where(
+        F.col("is_response") & F.col("src_ip").isNotNull()
+    )
+    counted = answers.groupBy("src_ip").agg(
+        F.count(F.lit(1)).alias("responses"), F.count(F.when(F.col("rcode") == 3, 1)).alias("nxdomain")
+    )
+    return counted.where(F.col("responses") >= min_responses).withColumn("ratio", F.col("nxdomain") / F.col("responses"))
+
+
 def scanner_sources(spark: SparkSession, base_dir: str, min_targets: int = 100) -> DataFrame:
     """Sources probing many telescope addresses within one UTC hour."""
     events = distinct_events(_events(spark, base_dir), "src_ip", "ts", "dst_ip", "sensor_id", "is_response")
@@ -490,6 +501,13 @@ SELECT src_ip, count(*) FILTER (WHERE is_response) AS responses,
 FROM e WHERE src_ip IS NOT NULL GROUP BY src_ip HAVING count(*) FILTER (WHERE is_response) > 0
 """
 
+NXDOMAIN_RATIO_PER_SOURCE_SQL = f"""
+WITH {EVENTS_CTE}
+SELECT src_ip, count(*) AS responses, count(*) FILTER (WHERE rcode = 3) AS nxdomain,
+       CAST(count(*) FILTER (WHERE rcode = 3) AS DOUBLE) / count(*) AS ratio
+FROM e WHERE is_response AND src_ip IS NOT NULL GROUP BY src_ip HAVING count(*) >= 10
+"""
+
 SCANNER_SOURCES_SQL = f"""
 WITH {EVENTS_CTE}
 SELECT src_ip, hour, count(DISTINCT dst_ip) AS targets, count(*) AS events, count(DISTINCT sensor_id) AS sensors

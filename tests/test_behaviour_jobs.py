@@ -11,6 +11,7 @@ CASES = [
     ("source_sessions", behaviour.SOURCE_SESSIONS_SQL),
     ("source_profile", behaviour.SOURCE_PROFILE_SQL),
     ("backscatter_sources", behaviour.BACKSCATTER_SOURCES_SQL),
+    ("nxdomain_ratio_per_source", behaviour.NXDOMAIN_RATIO_PER_SOURCE_SQL),
     ("scanner_sources", behaviour.SCANNER_SOURCES_SQL),
     ("mdns_leakage", behaviour.MDNS_LEAKAGE_SQL),
     ("chaos_probes", behaviour.CHAOS_PROBES_SQL),
