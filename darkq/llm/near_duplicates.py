@@ -5,17 +5,19 @@
 2. Improved consistent weighted sampling (Ioffe, 2010) draws samples from each
    document's weighted shingles.  Two documents draw the same sample with a
    probability equal to their weighted Jaccard similarity.
-3. Bands of samples put similar documents into common buckets.  A bucket tests
-   its members against a few pivots, never against each other, so a bucket
-   of any size gives rows in proportion to its members.
+3. Bands of samples put similar documents into common buckets.  A bucket first
+   tests its members against a few pivots, among them the member nearest to the
+   bucket's commonest samples, which joins most of a large group at once.
 4. Candidate pairs are verified by their exact weighted Jaccard similarity, and
    connected documents form a class.
+5. Buckets that still hold several classes compare all their members, block by
+   block, until no candidate pair between two classes is left untested.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -35,6 +37,8 @@ COMMON_SHARE = 0.02
 BANDS, BAND_SAMPLES = 16, 4
 SAMPLES = BANDS * BAND_SAMPLES
 PIVOTS = 3
+CENTRE_SAMPLE = 32
+BLOCK_MEMBERS, BLOCK_CHARS = 1024, 1 << 25
 _DRAWS = 1 << 15
 
 
@@ -138,6 +142,41 @@ def _sketch(texts: DataFrame, size: int, idf) -> DataFrame:
     return texts.mapInArrow(sketch, "doc_id long, digest binary, bands array<long>, signature binary")
 
 
+def _signatures(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SAMPLES)
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """(band, centre): the member of each bucket that agrees most with the bucket's commonest samples.
+
+    The commonest samples are those of up to ``CENTRE_SAMPLE`` random members.
+    """
+
+    def commonest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for drawn in batch.column(1).to_pylist():
+                drawn = np.frombuffer(b"".join(drawn), np.uint8).reshape(-1, SAMPLES)
+                votes = (drawn[:, None] == drawn[None]).sum(axis=1)
+                found.append(drawn[votes.argmax(axis=0), np.arange(SAMPLES)].tobytes())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["band", "common"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                agreed = (_signatures(batch.column(2)) == _signatures(batch.column(3))).sum(axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(agreed, pa.int64())], ["band", "representative", "signature", "agreed"])
+
+    order = F.xxhash64("representative", "band")
+    drawn = members.groupBy("band", F.pmod(order, F.lit(CENTRE_SAMPLE)).alias("slot")).agg(F.min_by("signature", order).alias("signature"))
+    common = drawn.groupBy("band").agg(F.collect_list("signature").alias("drawn")).mapInArrow(commonest, "band long, common binary")
+    scored = members.join(common, "band").select("band", "representative", "signature", "common")
+    scored = scored.mapInArrow(score, "band long, representative long, signature binary, agreed long")
+    return scored.groupBy("band").agg(
+        F.max_by(F.struct("representative", "signature"), F.struct("agreed", -F.col("representative"))).alias("centre")
+    )
+
+
 def _candidates(members: DataFrame, pivots: DataFrame, least: float) -> DataFrame:
     """Pairs of a member and a pivot of one of its buckets whose samples agree often enough."""
 
@@ -145,8 +184,7 @@ def _candidates(members: DataFrame, pivots: DataFrame, least: float) -> DataFram
         for batch in batches:
             if not batch.num_rows:
                 continue
-            a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, SAMPLES) for c in ("signature", "other"))
-            share = (a == b).mean(axis=1)
+            share = (_signatures(batch.column("signature")) == _signatures(batch.column("other"))).mean(axis=1)
             keep = pa.array(share >= least)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a").filter(keep), batch.column("b").filter(keep), pa.array(share).filter(keep)], ["a", "b", "estimate"]
@@ -187,6 +225,96 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, idf, threshold: flo
     return pairs.join(first, "a").join(second, "b").select("a", "b", "text", "other").mapInArrow(verify, "a long, b long")
 
 
+def _paired_blocks(members: DataFrame, chars) -> DataFrame:
+    """Members of buckets with several classes, dealt so that any two members of a bucket meet in one cell.
+
+    A large bucket is cut into blocks, and each pair of blocks is a cell (band,
+    low, high).  ``side`` is the member's block.
+    """
+    parts = F.greatest(F.ceil(F.count("*") / BLOCK_MEMBERS), F.ceil(F.sum(chars) / BLOCK_CHARS)).cast("int")
+    mixed = members.groupBy("band").agg(parts.alias("parts"), F.count("*").alias("size"), F.min("label").alias("least"), F.max("label").alias("most"))
+    mixed = mixed.where("size > 1 and least != most").select("band", "parts")
+    dealt = members.join(mixed, "band").withColumn("side", F.pmod(F.xxhash64("representative"), F.col("parts")).cast("int"))
+    return dealt.withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumns(
+        {"low": F.least("side", "facing"), "high": F.greatest("side", "facing")}
+    )
+
+
+def _open_pairs(cell: pa.Table, band: int, low: int, high: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the pairs of a cell that are in two classes and agree often enough, most alike first.
+
+    A pair counts only in the first bucket that both are in, and in a cell of
+    two blocks only across them.
+    """
+    label, side = cell["label"].to_numpy(), cell["side"].to_numpy()
+    rows, columns = np.flatnonzero(side == low), np.flatnonzero(side == high)
+    if not len(rows) or not len(columns) or (label == label[0]).all():
+        return rows[:0], rows[:0]
+    signatures = _signatures(cell["signature"])
+    agreed = np.zeros((len(rows), len(columns)), np.uint8)
+    for own, other in zip(signatures[rows].T, signatures[columns].T):
+        agreed += own[:, None] == other
+    open_ = (agreed >= least * SAMPLES) & (label[rows][:, None] != label[columns])
+    if low == high:
+        open_ = np.triu(open_, 1)
+    a, b = np.nonzero(open_)
+    agreed, a, b = agreed[a, b], rows[a], columns[b]
+    bands = cell["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    first = np.full(len(a), BANDS)
+    for i in reversed(range(BANDS)):
+        first[bands[a, i] == bands[b, i]] = i
+    own = bands[a, np.minimum(first, BANDS - 1)] == band
+    order = np.argsort(-agreed[own].astype(np.int16), kind="stable")
+    return a[own][order], b[own][order]
+
+
+def _remaining_links(members: DataFrame, texts_of: Callable[[DataFrame], DataFrame], size: int, idf, threshold: float, least: float, work: str) -> DataFrame:
+    """Links between classes that the pivots left apart; every candidate pair between two classes is tested.
+
+    ``members`` has band, representative, signature, bands and label, the class so
+    far.  Members with such a pair are found by their samples alone, and only their
+    texts are compared.  Inside a cell, a pair that earlier links have joined
+    needs no test, so a cell gives fewer links than it has members.
+    """
+
+    def unsettled(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        band, low, high = (k.as_py() for k in key)
+        cell = pa.Table.from_batches(batches)
+        found = np.unique(np.concatenate(_open_pairs(cell, band, low, high, least)))
+        yield pa.RecordBatch.from_pydict({"band": pa.array([band] * len(found), pa.int64()), "representative": cell["representative"].to_numpy()[found]})
+
+    def link(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cell = pa.Table.from_batches(batches)
+        label, known, joined, links = cell["label"].to_pylist(), {}, {}, []
+
+        def root(node: int) -> int:
+            while node in joined:
+                node = joined[node]
+            return node
+
+        def shingles(i: int) -> tuple[np.ndarray, np.ndarray]:
+            if i not in known:
+                known[i] = weighted_shingles(cell["text"][i].as_py(), size, idf.value)
+            return known[i]
+
+        for a, b in zip(*(side.tolist() for side in _open_pairs(cell, *(k.as_py() for k in key), least))):
+            one, other = root(label[a]), root(label[b])
+            if one != other and weighted_jaccard(shingles(a), shingles(b)) >= threshold:
+                joined[max(one, other)] = min(one, other)
+                links.append((a, b))
+        ends = np.array(links, np.int64).reshape(-1, 2)
+        nodes = cell["representative"].to_numpy()
+        yield pa.RecordBatch.from_pydict({"a": nodes[ends[:, 0]], "b": nodes[ends[:, 1]]})
+
+    columns = ["band", "low", "high", "side", "representative", "label", "signature", "bands"]
+    cells = _paired_blocks(members, F.lit(0)).select(*columns).groupBy("band", "low", "high")
+    cells.applyInArrow(unsettled, "band long, representative long").distinct().write.parquet(f"{work}/unsettled")
+    found = members.sparkSession.read.parquet(f"{work}/unsettled")
+    texts_of(found.select("representative")).write.parquet(f"{work}/last_texts")
+    left = members.join(found, ["band", "representative"]).join(members.sparkSession.read.parquet(f"{work}/last_texts"), "representative")
+    return _paired_blocks(left, F.length("text")).select(*columns, "text").groupBy("band", "low", "high").applyInArrow(link, "a long, b long")
+
+
 def components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, component): the least node that links lead to, for every linked node.
 
@@ -220,8 +348,9 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, shingle
     whose doc_id is null are returned with a null class.
 
     Documents with equal shingles are one node, so copies cost one row each.
-    Pairs are verified in two turns: first each document's most promising
-    pair, then those that could still join two classes.
+    Pairs are verified in three turns: first each document's most promising
+    pair with a pivot, then the pairs with pivots that could still join two
+    classes, then all other pairs of a bucket that could.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -235,19 +364,28 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, shingle
     ).write.parquet(f"{work}/nodes")
     nodes = spark.read.parquet(f"{work}/nodes")
 
-    members = nodes.where("bands is not null").select("representative", "signature", F.explode("bands").alias("band"))
+    members = nodes.where("bands is not null").select("representative", "signature", "bands", F.explode("bands").alias("band"))
     member = F.struct("representative", "signature")
     pivots = [F.min_by(member, F.xxhash64("representative", "band", F.lit(i))).alias(f"p{i}") for i in range(PIVOTS)]
     members.groupBy("band").agg(F.count("*").alias("size"), *pivots).where("size > 1").select(
-        "band", F.array(*[f"p{i}" for i in range(PIVOTS)]).alias("pivots")
+        "band", "size", F.array(*[f"p{i}" for i in range(PIVOTS)]).alias("pivots")
     ).write.parquet(f"{work}/pivots")
-    _candidates(members, spark.read.parquet(f"{work}/pivots"), threshold - 0.2).write.parquet(f"{work}/pairs")
+    pivots = spark.read.parquet(f"{work}/pivots")
+    # A bucket of two has no pair beside that with its pivot.
+    larger = members.join(broadcast_if_small(pivots.where("size > 2").select("band")), "band", "left_semi")
+    crowded = members.join(broadcast_if_small(pivots.where(F.col("size") > 2 * PIVOTS).select("band")), "band", "left_semi")
+    _centres(crowded).write.parquet(f"{work}/centres")
+    centres = spark.read.parquet(f"{work}/centres").select("band", F.array("centre").alias("pivots"))
+    least = threshold - 0.2
+    _candidates(members, pivots.select("band", "pivots").unionByName(centres), least).write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
 
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("representative")).distinct()
-    texts.join(broadcast_if_small(involved.withColumnRenamed("representative", "doc_id")), "doc_id", "left_semi").dropDuplicates(
-        ["doc_id"]
-    ).select(F.col("doc_id").alias("representative"), F.coalesce("text", F.lit("")).alias("text")).write.parquet(f"{work}/texts")
+    def texts_of(representatives: DataFrame) -> DataFrame:
+        wanted = broadcast_if_small(representatives.distinct().withColumnRenamed("representative", "doc_id"))
+        found = texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        return found.select(F.col("doc_id").alias("representative"), F.coalesce("text", F.lit("")).alias("text"))
+
+    texts_of(pairs.select(F.explode(F.array("a", "b")).alias("representative"))).write.parquet(f"{work}/texts")
     candidate_texts = spark.read.parquet(f"{work}/texts")
 
     best = pairs.groupBy("b").agg(F.max_by("a", F.struct("estimate", -F.col("a"))).alias("a")).select("a", "b")
@@ -261,7 +399,15 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, shingle
     _verified(open_pairs, candidate_texts, shingle_words, idf, threshold).write.parquet(f"{work}/more_links")
     more = spark.read.parquet(f"{work}/more_links")
     if not more.isEmpty():
-        labels = components(links.union(more))
+        links = links.union(more)
+        labels = components(links)
+
+    labelled = larger.join(labels.withColumnRenamed("node", "representative"), "representative", "left")
+    labelled = labelled.withColumn("label", F.coalesce("component", "representative")).drop("component")
+    _remaining_links(labelled, texts_of, shingle_words, idf, threshold, least, work).write.parquet(f"{work}/last_links")
+    last = spark.read.parquet(f"{work}/last_links")
+    if not last.isEmpty():
+        labels = components(links.union(last))
 
     classes = nodes.select("digest", "representative").join(labels.withColumnRenamed("node", "representative"), "representative", "left")
     classes.select("digest", F.coalesce("component", "representative").alias("class_id")).write.parquet(f"{work}/classes")

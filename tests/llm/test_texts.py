@@ -120,6 +120,42 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {classes[i] for i in range(len(texts) - 51, len(texts) - 1)} == {classes[0]}
 
 
+def plain_classes(texts):
+    """The least position linked to each text by a plain Jaccard similarity of 0.8 or more of their shingles."""
+    ids, rows = {}, []
+    for text in texts:
+        words = text.split()
+        rows.append({ids.setdefault(tuple(words[i : i + 5]), len(ids)) for i in range(max(1, len(words) - 4))})
+    holds = np.zeros((len(texts), len(ids)), np.float32)
+    for i, row in enumerate(rows):
+        holds[i, list(row)] = 1
+    shared, sizes = holds @ holds.T, holds.sum(axis=1)
+    linked = shared >= 0.8 * (sizes[:, None] + sizes - shared)
+    label = np.arange(len(texts))
+    while (lower := np.where(linked, label, len(texts)).min(axis=1)).tolist() != label.tolist():
+        label = lower
+    return label.tolist()
+
+
+def edited_copies(rng, original, copies, edits):
+    """Copies of a text with a few words replaced, each at places of its own."""
+    for _ in range(copies):
+        words = original.split()
+        for at in rng.sample(range(len(words)), edits):
+            words[at] = f"new{rng.randrange(10**9)}"
+        yield " ".join(words)
+
+
+def test_all_edited_copies_of_one_text_are_found(spark):
+    rng = random.Random(6)
+    original = sentence(rng, 200)
+    texts = [*edited_copies(rng, original, 500, 3), original, *edited_copies(rng, original, 500, 3)]
+    others = [(len(texts) + i, f"{sentence(rng, 8)} {i}") for i in range(9000)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame([*enumerate(texts), *others], "doc_id long, text string"))
+    classes = {row.doc_id: row.class_id for row in found.where(f"doc_id < {len(texts)}").collect()}
+    assert [classes[i] for i in range(len(texts))] == plain_classes(texts)
+
+
 # Made up for this test: addresses and numbers that belong to nobody.
 PERSONAL = [
     "a.b@c.de x@y..z q@w.e_r@t.uu @ a@b -@-.- 1.2.3.4.5 999.1.1.1 0010.0.0.255",
