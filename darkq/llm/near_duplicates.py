@@ -4,12 +4,14 @@
    table of hashed cells whose size does not depend on the corpus.
 2. Improved consistent weighted sampling (Ioffe, 2010) draws samples from each
    document's weighted shingles.  Two documents draw the same sample with a
-   probability equal to their weighted Jaccard similarity.
+   probability equal to their weighted Jaccard similarity.  The same draws with
+   all weights at 1 do so for the plain one, so that a large group, whose
+   shingles are common and weigh little, is found like a small one.
 3. Bands of samples put similar documents into common buckets.  A bucket first
    tests its members against a few pivots, among them the member nearest to the
    bucket's commonest samples, which joins most of a large group at once.
-4. Candidate pairs are verified by their exact weighted Jaccard similarity, and
-   connected documents form a class.
+4. Candidate pairs are verified by the greater of their exact weighted and plain
+   Jaccard similarities, and connected documents form a class.
 5. Buckets that still hold several classes compare all their members, block by
    block, until no candidate pair between two classes is left untested.
 """
@@ -59,30 +61,33 @@ def weighted_shingles(text: str, size: int, idf: np.ndarray) -> tuple[np.ndarray
     return hashes, counts * idf[(hashes % np.uint64(CELLS)).astype(np.int64)]
 
 
-def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Sum of the lesser weights over the sum of the greater ones."""
+def likeness(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """The weighted Jaccard similarity, or the plain one of the distinct shingles if that is greater."""
     _, at_a, at_b = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
     shared = np.minimum(a[1][at_a], b[1][at_b]).sum()
     total = a[1].sum() + b[1].sum() - shared
-    return float(shared / total) if total else 0.0
+    plain = len(at_a) / max(len(a[0]) + len(b[0]) - len(at_a), 1)
+    return max(float(shared / total) if total else 0.0, plain)
 
 
-def weighted_samples(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One consistent weighted sample per draw, as 64-bit values."""
+def consistent_samples(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Two rows of 64-bit values, one per draw: samples by weight, and those with all weights at 1."""
     r, beta, log_c, unit = _draws()
-    best, sample = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.uint64)
+    best, sample = np.full((2, SAMPLES), np.inf, np.float32), np.zeros((2, SAMPLES), np.uint64)
     each = np.arange(SAMPLES)
     for at in range(0, len(hashes), 1 << 14):
         own, weight = hashes[at : at + (1 << 14)], weights[at : at + (1 << 14)]
         row = (own >> np.uint64(20)).astype(np.int64) % _DRAWS
         log_a = unit[row]
+        plain = log_a.argmin(axis=0)
+        least_plain = log_a[plain, each]
         steps = np.zeros(0)
         other = np.flatnonzero(weight != 1)
         if len(other):
             own_r, own_beta = r[row[other]], beta[row[other]]
             steps = np.floor(np.log(weight[other]).astype(np.float32)[:, None] / own_r + own_beta)
             log_a[other] = log_c[row[other]] - own_r * (steps - own_beta) - own_r
-        pick = log_a.argmin(axis=0)
+        pick = log_a.argmin(axis=0) if len(other) else plain
         least = log_a[pick, each]
         step = np.zeros(SAMPLES)
         if len(other):
@@ -90,8 +95,9 @@ def weighted_samples(hashes: np.ndarray, weights: np.ndarray) -> np.ndarray:
             found = (where < len(other)) & (other[np.minimum(where, len(other) - 1)] == pick)
             step[found] = steps[where[found], each[found]]
         value = mix(own[pick] + step.astype(np.int64).astype(np.uint64) * np.uint64(0xA0761D6478BD642F))
-        better = least < best
-        best[better], sample[better] = least[better], value[better]
+        found, values_found = np.stack([least, least_plain]), np.stack([value, mix(own[plain])])
+        better = found < best
+        best[better], sample[better] = found[better], values_found[better]
     return sample
 
 
@@ -119,11 +125,11 @@ def _sketch(texts: DataFrame, size: int, idf) -> DataFrame:
                 text = text or ""
                 hashes, weights = weighted_shingles(text, size, idf.value)
                 if len(hashes):
-                    samples = weighted_samples(hashes, weights)
-                    band = np.zeros(BANDS, np.uint64)
-                    for column in samples.reshape(BANDS, BAND_SAMPLES).T:
+                    samples = consistent_samples(hashes, weights)
+                    band = np.zeros((2, BANDS), np.uint64)
+                    for column in np.moveaxis(samples.reshape(2, BANDS, BAND_SAMPLES), 2, 0):
                         band = mix(band * np.uint64(31) + column)
-                    bands.append((band + np.arange(BANDS, dtype=np.uint64)).view(np.int64))
+                    bands.append((band + np.arange(BANDS, dtype=np.uint64)).view(np.int64).ravel())
                     signatures.append(samples.astype(np.uint8).tobytes())
                     digests.append(hashlib.blake2b(hashes.tobytes() + weights.tobytes(), digest_size=16).digest())
                 else:
@@ -143,7 +149,8 @@ def _sketch(texts: DataFrame, size: int, idf) -> DataFrame:
 
 
 def _signatures(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, SAMPLES)
+    """Samples by weight and plain ones of each row, a byte of each."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, 2, SAMPLES)
 
 
 def _centres(members: DataFrame) -> DataFrame:
@@ -156,15 +163,15 @@ def _centres(members: DataFrame) -> DataFrame:
         for batch in batches:
             found = []
             for drawn in batch.column(1).to_pylist():
-                drawn = np.frombuffer(b"".join(drawn), np.uint8).reshape(-1, SAMPLES)
+                drawn = np.frombuffer(b"".join(drawn), np.uint8).reshape(-1, 2 * SAMPLES)
                 votes = (drawn[:, None] == drawn[None]).sum(axis=1)
-                found.append(drawn[votes.argmax(axis=0), np.arange(SAMPLES)].tobytes())
+                found.append(drawn[votes.argmax(axis=0), np.arange(2 * SAMPLES)].tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], ["band", "common"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                agreed = (_signatures(batch.column(2)) == _signatures(batch.column(3))).sum(axis=1)
+                agreed = (_signatures(batch.column(2)) == _signatures(batch.column(3))).sum(axis=(1, 2))
                 yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(agreed, pa.int64())], ["band", "representative", "signature", "agreed"])
 
     order = F.xxhash64("representative", "band")
@@ -184,7 +191,7 @@ def _candidates(members: DataFrame, pivots: DataFrame, least: float) -> DataFram
         for batch in batches:
             if not batch.num_rows:
                 continue
-            share = (_signatures(batch.column("signature")) == _signatures(batch.column("other"))).mean(axis=1)
+            share = (_signatures(batch.column("signature")) == _signatures(batch.column("other"))).mean(axis=2).max(axis=1)
             keep = pa.array(share >= least)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("a").filter(keep), batch.column("b").filter(keep), pa.array(share).filter(keep)], ["a", "b", "estimate"]
@@ -205,7 +212,7 @@ def _candidates(members: DataFrame, pivots: DataFrame, least: float) -> DataFram
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, idf, threshold: float) -> DataFrame:
-    """The pairs whose exact weighted Jaccard similarity reaches the threshold."""
+    """The pairs whose exact likeness reaches the threshold."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, tuple] = {}
@@ -216,7 +223,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, idf, threshold: flo
                     if len(known) > 64:
                         known.clear()
                     known[b] = weighted_shingles(other, size, idf.value)
-                found.append(weighted_jaccard(weighted_shingles(text, size, idf.value), known[b]) >= threshold)
+                found.append(likeness(weighted_shingles(text, size, idf.value), known[b]) >= threshold)
             keep = pa.array(found, pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column(0).filter(keep), batch.column(1).filter(keep)], ["a", "b"])
 
@@ -243,27 +250,32 @@ def _paired_blocks(members: DataFrame, chars) -> DataFrame:
 def _open_pairs(cell: pa.Table, band: int, low: int, high: int, least: float) -> tuple[np.ndarray, np.ndarray]:
     """Positions of the pairs of a cell that are in two classes and agree often enough, most alike first.
 
-    A pair counts only in the first bucket that both are in, and in a cell of
-    two blocks only across them.
+    A pair counts only in the least of the buckets that both are in, and in a
+    cell of two blocks only across them.
     """
     label, side = cell["label"].to_numpy(), cell["side"].to_numpy()
     rows, columns = np.flatnonzero(side == low), np.flatnonzero(side == high)
     if not len(rows) or not len(columns) or (label == label[0]).all():
         return rows[:0], rows[:0]
     signatures = _signatures(cell["signature"])
-    agreed = np.zeros((len(rows), len(columns)), np.uint8)
-    for own, other in zip(signatures[rows].T, signatures[columns].T):
-        agreed += own[:, None] == other
+    agreed = np.zeros((2, len(rows), len(columns)), np.uint8)
+    for kind in range(2):
+        for own, other in zip(signatures[rows, kind].T, signatures[columns, kind].T):
+            agreed[kind] += own[:, None] == other
+    agreed = agreed.max(axis=0)
     open_ = (agreed >= least * SAMPLES) & (label[rows][:, None] != label[columns])
     if low == high:
         open_ = np.triu(open_, 1)
     a, b = np.nonzero(open_)
     agreed, a, b = agreed[a, b], rows[a], columns[b]
-    bands = cell["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
-    first = np.full(len(a), BANDS)
-    for i in reversed(range(BANDS)):
-        first[bands[a, i] == bands[b, i]] = i
-    own = bands[a, np.minimum(first, BANDS - 1)] == band
+    bands = cell["bands"].combine_chunks().flatten().to_numpy().reshape(-1, 2, BANDS)
+    none = np.iinfo(np.int64).max
+    first = np.full(len(a), none)
+    for i in range(BANDS):
+        for one, other in ((0, 0), (0, 1), (1, 0), (1, 1)):
+            value = bands[a, one, i]
+            first = np.minimum(first, np.where(value == bands[b, other, i], value, none))
+    own = first == band
     order = np.argsort(-agreed[own].astype(np.int16), kind="stable")
     return a[own][order], b[own][order]
 
@@ -299,7 +311,7 @@ def _remaining_links(members: DataFrame, texts_of: Callable[[DataFrame], DataFra
 
         for a, b in zip(*(side.tolist() for side in _open_pairs(cell, *(k.as_py() for k in key), least))):
             one, other = root(label[a]), root(label[b])
-            if one != other and weighted_jaccard(shingles(a), shingles(b)) >= threshold:
+            if one != other and likeness(shingles(a), shingles(b)) >= threshold:
                 joined[max(one, other)] = min(one, other)
                 links.append((a, b))
         ends = np.array(links, np.int64).reshape(-1, 2)
@@ -337,7 +349,7 @@ def components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """(doc_id, class_id): documents linked by a weighted Jaccard similarity of ``threshold`` or more.
+    """(doc_id, class_id): documents linked by a weighted or plain Jaccard similarity of ``threshold`` or more.
 
     ``documents`` needs the columns doc_id and text; others are ignored.  A
     class is named by its least doc_id, and a document without near
@@ -364,7 +376,7 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, shingle
     ).write.parquet(f"{work}/nodes")
     nodes = spark.read.parquet(f"{work}/nodes")
 
-    members = nodes.where("bands is not null").select("representative", "signature", "bands", F.explode("bands").alias("band"))
+    members = nodes.where("bands is not null").select("representative", "signature", "bands", F.explode(F.array_distinct("bands")).alias("band"))
     member = F.struct("representative", "signature")
     pivots = [F.min_by(member, F.xxhash64("representative", "band", F.lit(i))).alias(f"p{i}") for i in range(PIVOTS)]
     members.groupBy("band").agg(F.count("*").alias("size"), *pivots).where("size > 1").select(

@@ -120,6 +120,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert {classes[i] for i in range(len(texts) - 51, len(texts) - 1)} == {classes[0]}
 
 
+def test_a_near_copy_is_found_however_common_its_text(spark):
+    rng = random.Random(7)
+    original = sentence(rng, 200)
+    near = [*edited_copies(rng, original, 20, 4), *(f"{original} {sentence(rng, 40)}" for _ in range(20))]
+    texts = [original] * 300 + near + [sentence(rng, 50) for _ in range(600)]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {row.doc_id for row in found.where("class_id = 0").collect()} == set(range(300 + len(near)))
+
+
 def plain_classes(texts):
     """The least position linked to each text by a plain Jaccard similarity of 0.8 or more of their shingles."""
     ids, rows = {}, []
