@@ -327,25 +327,27 @@ def _remaining_links(members: DataFrame, texts_of: Callable[[DataFrame], DataFra
     return _paired_blocks(left, F.length("text")).select(*columns, "text").groupBy("band", "low", "high").applyInArrow(link, "a long, b long")
 
 
-def components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def components(links: DataFrame) -> DataFrame:
     """(node, component): the least node that links lead to, for every linked node.
 
-    Each round a node takes the least label among its neighbours and then its
-    label's own label, so long chains shorten by jumps.  Labels are
-    checkpointed every round.
+    Each round finds the least label's label among a node's neighbours.  It
+    lowers the node's label and that of the node it is labelled with, so whole
+    trees join at once and rounds grow with the logarithm of a chain's length.
+    Labels are checkpointed every round and only ever fall, so the rounds end.
     """
     edges = links.select(F.col("a").alias("node"), F.col("b").alias("near"))
     edges = edges.union(edges.select("near", "node")).distinct().checkpoint()
     labels = edges.groupBy("node").agg(F.least("node", F.min("near")).alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        near = edges.join(labels.withColumnRenamed("node", "near"), "near").groupBy("node").agg(F.min("component").alias("found"))
-        lower = labels.join(near, "node").select("node", "component", F.least("component", "found").alias("next"))
-        jump = labels.select(F.col("node").alias("next"), F.col("component").alias("beyond"))
-        stepped = lower.join(jump, "next").select("node", F.least("next", "beyond").alias("component"), F.col("component").alias("before")).checkpoint()
-        labels = stepped.select("node", "component")
-        if stepped.where("component != before").isEmpty():
+    while True:
+        beyond = labels.select(F.col("node").alias("component"), F.col("component").alias("beyond"))
+        jumped = labels.join(beyond, "component").select("node", "component", "beyond")
+        near = edges.join(jumped.select(F.col("node").alias("near"), "beyond"), "near").groupBy("node").agg(F.min("beyond").alias("found"))
+        lower = jumped.join(near, "node").select("node", "component", F.least("beyond", "found").alias("next"))
+        hooks = lower.groupBy("component").agg(F.min("next").alias("hook")).withColumnRenamed("component", "node")
+        stepped = lower.join(hooks, "node", "left").select("node", F.least("component", "next", "hook").alias("next"), "component").checkpoint()
+        labels = stepped.select("node", F.col("next").alias("component"))
+        if stepped.where("component != next").isEmpty():
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:

@@ -129,6 +129,13 @@ def test_a_near_copy_is_found_however_common_its_text(spark):
     assert {row.doc_id for row in found.where("class_id = 0").collect()} == set(range(300 + len(near)))
 
 
+def test_a_long_chain_of_versions_is_one_class(spark):
+    order = list(range(1000))
+    random.Random(8).shuffle(order)
+    links = spark.createDataFrame(list(zip(order, order[1:])), "a long, b long")
+    assert {(row.node, row.component) for row in near_duplicates.components(links).collect()} == {(i, 0) for i in order}
+
+
 def plain_classes(texts):
     """The least position linked to each text by a plain Jaccard similarity of 0.8 or more of their shingles."""
     ids, rows = {}, []
