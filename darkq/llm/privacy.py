@@ -1,11 +1,11 @@
 """Finding and removing personal data, and terms that give it away.
 
 Patterns find e-mail and IP addresses, card and phone numbers.  Each value found
-is a protected entity.  Over the whole corpus it is counted how often a term
-stands near an entity and how often it stands anywhere.  The disclosure of an
-entity by a term is their pointwise mutual information over the entity's own
-information content: 0 if the term says nothing, 1 if it only ever comes with the
-entity.  Terms above a threshold are generalised to their first letter in every
+is a protected entity, however seldom it occurs.  Over the whole corpus it is
+counted in how many texts a term stands near an entity and in how many it stands
+anywhere.  The disclosure of an entity by a term is their pointwise mutual
+information over the entity's own information content: 0 if the term says nothing,
+near 1 if it only ever comes with the entity.  Terms above a threshold are generalised to their first letter in every
 text that holds the entity.
 """
 
@@ -23,6 +23,8 @@ from darkq.sources.tables import read_table
 
 _WORD = r"[\p{L}\p{N}]"
 _NEAR_CHARS = 120
+# So many texts, with the entity as often as anywhere, are added to those that hold a term.
+_PRIOR_TEXTS = 0.5
 _OPEN, _CLOSE, _OTHER = "\x01", "\x02", "\x03"
 
 
@@ -86,42 +88,46 @@ def _found(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _replaced(text: Column, kind: Kind, value) -> Column:
+    """``text`` with ``value(match)`` in place of each match of a kind."""
+    return F.array_join(F.transform(_segments(text, F.lit(kind.pattern)), lambda s, i: F.when((i % 2 == 1) & kind.valid(s), value(s)).otherwise(s)), "")
+
+
 def _mentions(texts: DataFrame) -> DataFrame:
-    """(text_key, row, entity, context, terms) of each entity in each text."""
+    """(text_key, entity, terms) of each entity in each text."""
     term = rf"(?<!{_WORD})\p{{L}}{_WORD}+"
     spans = F.concat(*[F.transform(kind.name, lambda s: F.struct(F.concat(F.lit(f"{kind.name}:"), F.lower(s["value"])).alias("entity"), s["before"], s["after"])) for kind in KINDS])
-    rows = _found(texts).select("text_key", F.monotonically_increasing_id().alias("row"), F.explode(spans).alias("s"))
-    # The far ends of a window may cut a word, so the words there are left out.
+    rows = _found(texts).select("text_key", F.explode(spans).alias("s"))
+    # The far ends of a window may cut a word, so the words there are left out, and so are the parts of other addresses.
     near = F.lower(F.concat(F.regexp_replace("s.before", rf"^{_WORD}+", ""), F.lit(" . "), F.regexp_replace("s.after", rf"{_WORD}+$", "")))
-    rows = rows.select("text_key", "row", "s.entity", near.alias("near"))
-    return rows.select("text_key", "row", "entity", F.xxhash64("near").alias("context"), F.array_distinct(F.regexp_extract_all("near", F.lit(term), F.lit(0))).alias("terms"))
+    near = F.regexp_replace(near, F.lit(KINDS[0].pattern), F.lit(" "))
+    return rows.select("text_key", "s.entity", F.array_distinct(F.regexp_extract_all(near, F.lit(term), F.lit(0))).alias("terms"))
 
 
-def disclosing_terms(texts: DataFrame, threshold: float = 0.9, contexts: int = 3) -> DataFrame:
+def disclosing_terms(texts: DataFrame, threshold: float = 0.9) -> DataFrame:
     """(text_key, terms): for texts that hold personal data, the terms that disclose it.
 
-    ``texts`` has text_key and text, not null.  A term counts only if it stands
-    near the entity in ``contexts`` texts with different contexts, so neither
-    one text nor copies of a passage are evidence.
+    ``texts`` has text_key and text, not null.  Copies of a text count once.
+    The share of a term's texts that hold the entity is smoothed towards the
+    entity's share of all texts, so that few texts are weaker evidence than many.
     """
     spark, work = texts.sparkSession, shared_dir(texts.sparkSession, "privacy")
     _mentions(texts).write.parquet(f"{work}/mentions")
     mentions = spark.read.parquet(f"{work}/mentions")
-    near = mentions.select("entity", "row", "context", F.explode("terms").alias("term"))
-    # One context for each text, the same one in all its copies.
-    each = near.groupBy("entity", "term", "row").agg(F.min("context").alias("context"))
-    together = each.groupBy("entity", "term", "context").agg(F.count("*").alias("rows")).groupBy("entity", "term")
-    together = together.agg(F.count("*").alias("contexts"), F.sum("rows").alias("together"))
-    together.where(F.col("contexts") >= contexts).write.parquet(f"{work}/pairs")
+    near = mentions.select("entity", "text_key", F.explode("terms").alias("term")).distinct()
+    near.groupBy("entity", "term").agg(F.count("*").alias("together")).write.parquet(f"{work}/pairs")
     pairs = spark.read.parquet(f"{work}/pairs")
-    words = texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), rf"[^\p{{L}}\p{{N}}]+"))).alias("term"))
-    anywhere = words.join(broadcast_if_small(pairs.select("term").distinct()), "term", "left_semi").groupBy("term").agg(F.count("*").alias("texts"))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("row").alias("held"))
-    total = F.lit(texts.count())
-    information = F.log(total / F.col("held"))
-    mutual = F.log(total * F.col("together") / (F.col("held") * F.greatest("texts", "together")))
-    disclosed = pairs.join(anywhere, "term").join(entities, "entity").where((information > 0) & (mutual >= threshold * information))
-    return mentions.select("text_key", "entity").distinct().join(disclosed, "entity").groupBy("text_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    texts.groupBy("text_key").agg(F.count("*").alias("copies")).write.parquet(f"{work}/copies")
+    copies = spark.read.parquet(f"{work}/copies")
+    weighed = texts.join(broadcast_if_small(copies.where("copies > 1")), "text_key", "left")
+    words = weighed.select(F.explode(F.array_distinct(F.split(F.lower("text"), rf"[^\p{{L}}\p{{N}}]+"))).alias("term"), (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+    anywhere = words.join(broadcast_if_small(pairs.select("term").distinct()), "term", "left_semi").groupBy("term").agg(F.round(F.sum("weight")).alias("texts"))
+    held = mentions.select("entity", "text_key").distinct()
+    chance = F.col("held") / F.lit(max(copies.count(), 1))
+    share = (F.col("together") + _PRIOR_TEXTS * chance) / (F.greatest("texts", "together") + _PRIOR_TEXTS)
+    disclosed = pairs.join(anywhere, "term").join(held.groupBy("entity").agg(F.count("*").alias("held")), "entity")
+    disclosed = disclosed.where((chance < 1) & (F.log(share / chance) >= -threshold * F.log(chance))).select("entity", "term")
+    return held.join(disclosed, "entity").groupBy("text_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
@@ -139,13 +145,18 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     rows = kept.select(*columns, text.alias("text"), F.xxhash64(text).alias("text_key"))
     terms = disclosing_terms(rows.select("text_key", "text")).checkpoint()
     rows = _found(rows.join(broadcast_if_small(terms), "text_key", "left"))
-    pattern = F.concat(F.lit(rf"(?iu)(?<!{_WORD})(?:"), F.array_join("terms", "|"), F.lit(rf")(?!{_WORD})"))
-    rows = _with_spans(rows, "term", F.when(F.col("terms").isNotNull(), _segments(F.col("text"), pattern)), lambda _: F.lit(True))
+    # A mark put in place of a find is no term.
+    marks = rf"(?!(?<=\[)(?:{'|'.join(names)})\])"
+    pattern = F.concat(F.lit(rf"(?iu)(?<!{_WORD}){marks}(?:"), F.array_join("terms", "|"), F.lit(rf")(?!{_WORD})"))
+    rows = rows.withColumn("hidden", F.when(F.col("terms").isNotNull(), F.col("text")))
+    for kind in KINDS:
+        blank = _replaced(F.col("hidden"), kind, lambda s: F.repeat(F.lit(_OTHER), F.length(s)))
+        rows = rows.withColumn("hidden", F.when(F.size(kind.name) > 0, blank).otherwise(F.col("hidden")))
+    rows = _with_spans(rows, "term", _segments(F.col("hidden"), pattern), lambda _: F.lit(True))
 
     for kind in KINDS:
-        mark = F.lit(f"[{kind.name}]")
-        parts = F.transform(_segments(F.col("text"), F.lit(kind.pattern)), lambda s, i: F.when((i % 2 == 1) & kind.valid(s), mark).otherwise(s))
-        rows = rows.withColumn("text", F.when(F.size(kind.name) > 0, F.array_join(parts, "")).otherwise(F.col("text")))
+        marked = _replaced(F.col("text"), kind, lambda _, mark=f"[{kind.name}]": F.lit(mark))
+        rows = rows.withColumn("text", F.when(F.size(kind.name) > 0, marked).otherwise(F.col("text")))
     parts = F.transform(_segments(F.col("text"), pattern), lambda s, i: F.when(i % 2 == 1, F.concat(F.left(s, F.lit(1)), F.lit("."))).otherwise(s))
     rows = rows.withColumn("text", F.when(F.size("term") > 0, F.array_join(parts, "")).otherwise(F.col("text")))
     spans = [F.transform(name, lambda s: F.struct(s["start"], s["end"])).alias(name) for name in [*names, "term"]]

@@ -216,6 +216,16 @@ def test_a_term_that_only_comes_with_an_address_is_generalised(spark):
         assert "Quorvald" not in row.sanitised and (row.doc_id < 6 or row.sanitised == row.text)
 
 
+def test_a_name_beside_an_address_mentioned_once_is_generalised(spark):
+    rng = random.Random(9)
+    texts = [sentence(rng, 60) for _ in range(300)]
+    # Made up: a name beside two addresses of nobody, in one text.
+    texts[0] += " Quorvald q@mail.example 10.0.0.1"
+    row = privacy.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).where("doc_id = 0").first()
+    assert [row.text[s.start : s.end] for s in row.term] == ["Quorvald"]
+    assert row.sanitised.endswith(" Q. [email] [ip]")
+
+
 def test_fingerprints_recover_every_difference(spark):
     rng = random.Random(5)
     rows = []
