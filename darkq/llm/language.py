@@ -81,12 +81,19 @@ def fitted_temperature(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
+def training_texts(known: DataFrame, sample: int) -> DataFrame:
+    """About ``sample`` rows of (lang, text), each at most once however many copies there are."""
+    keyed = known.select("lang", "text", F.xxhash64("text").alias("key"))
+    chosen = labelled_sample(keyed.select("lang", "key").distinct(), "lang", F.col("key"), sample)
+    return keyed.join(F.broadcast(chosen), ["lang", "key"], "left_semi").select("lang", "text").distinct()
+
+
 def train_language(documents: DataFrame, sample: int = 4000, epochs: int = 3) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Learn the column lang from the column text: (languages, idf by cell, weights by cell and language).
 
     Rows without text, letters or lang teach nothing.  Document frequencies
     are counted over all other rows; the regression is fitted on about
-    ``sample`` of them, as many of each language where there are enough.  A
+    ``sample`` distinct ones of them, as many of each language where there are enough.  A
     fifth of those is set aside for the temperature.
     """
     spark = documents.sparkSession
@@ -94,7 +101,7 @@ def train_language(documents: DataFrame, sample: int = 4000, epochs: int = 3) ->
     known = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     counts, total = cell_counts(spark, known.select("text"), lambda text: np.flatnonzero(ngram_counts(text)), 1 << BITS)
     idf = np.log((1 + total) / (1 + counts)) + 1
-    chosen = labelled_sample(known, "lang", F.col("text"), sample)
+    chosen = training_texts(known, sample)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -250,6 +250,12 @@ def test_held_out_accuracy(spark, sf001):
     assert np.mean([row.predicted == labels[row.doc_id] for row in scored]) > 0.93
 
 
+def test_copies_teach_a_language_once(spark):
+    rows = [("xx", WORDS[i % 5]) for i in range(500)] + [("yy", WORDS[5])] * 500
+    chosen = language.training_texts(spark.createDataFrame(rows, "lang string, text string"), 100)
+    assert sorted(map(tuple, chosen.collect())) == sorted(set(rows))
+
+
 def test_digests_of_tokens(spark, sf001):
     row = byte_bpe.document_tokens(spark, sf001).orderBy("doc_id").first()
     text = spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").first().text
