@@ -41,6 +41,14 @@ def _piece_words(data: bytes) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of an array of codes; equal spans get equal hashes wherever they lie."""
+    up, down = _powers(1 << max(12, len(codes).bit_length()))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(up[: len(codes)] * (codes.astype(np.uint64) + np.uint64(1)), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word of the text, in order; equal words get equal hashes.
 
