@@ -1,6 +1,6 @@
 """Mining phrases whose words occur together more often than chance would have it.
 
-1. Each task builds, for every few million words of its texts (a shard), an index
+1. Each task builds, for every two million words of its texts (a shard), an index
    over word ids: the suffixes of the shard in the order of their next words, and
    the word before each suffix (the Burrows-Wheeler transform).  All occurrences
    of a phrase lie next to each other in that order, in an interval.
@@ -30,7 +30,7 @@ from darkq.llm.hashing import mix, span_hashes
 from darkq.session import ship_package, shared_dir
 from darkq.sources.tables import read_table
 
-SHARD_WORDS = 1 << 22
+SHARD_WORDS = 1 << 21
 FILTER_BITS = 26
 _FILTER_BLOCKS = 64
 _PIECE = 1 << 20
@@ -92,7 +92,7 @@ class Shard:
         self.data, self.found, self.blocks = b"".join(self.blocks), [], []
         names = sorted(set(self.languages))
         salts = np.array([int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest()) for name in names], np.uint64)
-        codes = np.array([names.index(name) for name in self.languages])
+        codes = np.array([names.index(name) for name in self.languages], np.int16)
         self.language = codes[np.searchsorted(self.text_starts, self.starts, "right") - 1]
         self.names = names
         self.hashes = mix(self.hashes ^ salts[self.language])

@@ -93,7 +93,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample: int = 3000) -
     known = labels.where("quality in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("id"), "quality").distinct()
     counts = {row.quality: row["count"] for row in known.groupBy("quality").count().collect()}
     chosen = F.broadcast(labelled_sample(known, "quality", F.col("id"), sample))
-    texts = documents.join(chosen, documents["doc_id"] == chosen["id"]).select("id", "quality", documents["text"])
+    texts = documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("id")).select("id", "quality", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -144,7 +144,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, sample: int = 4000)
     known = labels.where("toxic in (0, 1) and doc_id is not null").select(F.col("doc_id").alias("id"), "toxic").distinct()
     counts = {row.toxic: row["count"] for row in known.groupBy("toxic").count().collect()}
     chosen = F.broadcast(labelled_sample(known, "toxic", F.col("id"), sample))
-    texts = documents.join(chosen, documents["doc_id"] == chosen["id"]).select("id", "toxic", documents["text"])
+    texts = documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("id")).select("id", "toxic", "text")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
