@@ -35,8 +35,12 @@ _INDEX = "key string, page_id long, file string, offset long, length long"
 
 
 def url_key(url: str | None) -> str:
-    """Sort key of a URL: the host's labels from the last to the first, then path and query, all lower case."""
-    url = (url or "").strip()
+    """Sort key of a URL: the host's labels from the last to the first, then path and query, all lower case.
+
+    A URL that cannot be parsed is its own key.  Line breaks are escaped, since an
+    index line holds a key.
+    """
+    url = (url or "").strip().replace("\r", "%0D").replace("\n", "%0A")
     try:
         parts = urlsplit(url if "//" in url else f"//{url}")
         host, port = parts.hostname or "", parts.port

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkq.llm.chunks import ChunkEncoder, values
+from darkq.llm.chunks import ChunkEncoder
 from darkq.session import ship_package
 from darkq.sources.tables import read_table
 
@@ -210,9 +210,33 @@ def _encoder(data: bytes) -> TextEncoder:
     return TextEncoder(read_ranks(data))
 
 
+class TokenBytes:
+    """The bytes of all tokens in one array, so that many ids are decoded at once."""
+
+    _TOGETHER = 1 << 18
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.data = np.frombuffer(b"".join(ranks), np.uint8)
+        sizes = np.fromiter(map(len, ranks), np.int64, len(ranks))
+        ids = np.fromiter(ranks.values(), np.int64, len(ranks))
+        # An id without a token has a size that cannot be: decoding it is an error.
+        self.starts, self.sizes = np.zeros(ids.max() + 1, np.int64), np.full(ids.max() + 1, -1)
+        self.starts[ids], self.sizes[ids] = np.cumsum(sizes) - sizes, sizes
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that ids stand for, one after the other."""
+        found = []
+        for at in range(0, len(ids), self._TOGETHER):
+            some = ids[at : at + self._TOGETHER]
+            sizes = self.sizes[some]
+            places = np.repeat(self.starts[some] - np.cumsum(sizes) + sizes, sizes)
+            found.append(self.data[places + np.arange(len(places))].tobytes())
+        return b"".join(found)
+
+
 @lru_cache(maxsize=2)
-def _tokens(data: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in read_ranks(data).items()}
+def _tokens(data: bytes) -> TokenBytes:
+    return TokenBytes(read_ranks(data))
 
 
 def _load(spark: SparkSession, rank_file: str):
@@ -225,10 +249,11 @@ def encode_texts(texts: DataFrame, rank_file: str) -> DataFrame:
     """Replace the column text by ids, its token ids; null counts as empty and gives no ids.
 
     ``rank_file`` is read on the driver and sent to the tasks; a vocabulary
-    has a fixed size.  Other columns are kept.
+    has a fixed size.  Other columns are kept, but for one named ids, which is
+    replaced.
     """
     ranks = _load(texts.sparkSession, rank_file)
-    others = [c for c in texts.columns if c != "text"]
+    others = [c for c in texts.columns if c not in ("text", "ids")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value)
@@ -245,14 +270,17 @@ def encode_texts(texts: DataFrame, rank_file: str) -> DataFrame:
 
 
 def decode_ids(rows: DataFrame, rank_file: str) -> DataFrame:
-    """Add the column decoded, the bytes that the ids stand for; null ids give null."""
-    ranks = _load(rows.sparkSession, rank_file)
+    """Add the column decoded, the bytes that the ids stand for; null ids give null.
+
+    A column of that name is replaced.
+    """
+    ranks, rows = _load(rows.sparkSession, rank_file), rows.drop("decoded")
     names, at = [*rows.columns, "decoded"], rows.columns.index("ids")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = _tokens(ranks.value).__getitem__
+        tokens = _tokens(ranks.value)
         for batch in batches:
-            found = [None if ids is None else b"".join(map(token, ids)) for ids in values(batch.column(at))]
+            found = [tokens.decode(ids.values.to_numpy()) if ids.is_valid else None for ids in batch.column(at)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], names)
 
     return rows.mapInArrow(decode, rows.withColumn("decoded", F.lit(None).cast("binary")).schema)

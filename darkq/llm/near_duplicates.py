@@ -218,7 +218,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, idf, threshold: flo
         known: dict[int, tuple] = {}
         for batch in batches:
             found = []
-            for a, b, text, other in zip(*(column.to_pylist() for column in batch.columns)):
+            for a, b, text, other in zip(*map(values, batch.columns)):
                 if b not in known:
                     if len(known) > 64:
                         known.clear()
@@ -385,9 +385,9 @@ def near_duplicate_classes(documents: DataFrame, threshold: float = 0.8, shingle
         "band", "size", F.array(*[f"p{i}" for i in range(PIVOTS)]).alias("pivots")
     ).write.parquet(f"{work}/pivots")
     pivots = spark.read.parquet(f"{work}/pivots")
+    sized = members.join(broadcast_if_small(pivots.select("band", "size")), "band", "left")
     # A bucket of two has no pair beside that with its pivot.
-    larger = members.join(broadcast_if_small(pivots.where("size > 2").select("band")), "band", "left_semi")
-    crowded = members.join(broadcast_if_small(pivots.where(F.col("size") > 2 * PIVOTS).select("band")), "band", "left_semi")
+    larger, crowded = (sized.where(F.col("size") > least).drop("size") for least in (2, 2 * PIVOTS))
     _centres(crowded).write.parquet(f"{work}/centres")
     centres = spark.read.parquet(f"{work}/centres").select("band", F.array("centre").alias("pivots"))
     least = threshold - 0.2

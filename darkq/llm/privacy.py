@@ -57,10 +57,14 @@ KINDS = (
 )
 
 
-def _segments(text: Column, pattern: Column | str) -> Column:
+def _segments(text: Column, pattern: Column) -> Column:
     """The text cut around each match: every second entry is one."""
-    marked = F.regexp_replace(F.translate(text, _OPEN + _CLOSE, _OTHER * 2), pattern, f"{_OPEN}$0{_CLOSE}")
-    return F.split(marked, f"[{_OPEN}{_CLOSE}]")
+    either = f"[{_OPEN}{_CLOSE}]"
+    marked = F.split(F.regexp_replace(text, pattern, F.lit(f"{_OPEN}$0{_CLOSE}")), either)
+    # A text that holds the marks itself is cut without them, by a second search.
+    found, between = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern)
+    cut = F.transform(between, lambda part, i: F.when(i < F.size(found), F.array(part, F.get(found, i))).otherwise(F.array(part)))
+    return F.when(text.rlike(either), F.flatten(cut)).otherwise(marked)
 
 
 def _with_spans(rows: DataFrame, name: str, segments: Column, valid) -> DataFrame:

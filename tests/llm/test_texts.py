@@ -37,7 +37,7 @@ def operators(documents):
     labels = documents.sparkSession.createDataFrame([(1, 1), (2, 0), (4, 1), (None, 1), (5, None)], "doc_id long, quality int")
     return {
         "packing": packing.pack_documents(documents, f"{VOCABULARY}.json"),
-        "encoding": byte_bpe.decode_ids(byte_bpe.encode_texts(documents.drop("ids"), f"{VOCABULARY}.tiktoken"), f"{VOCABULARY}.tiktoken"),
+        "encoding": byte_bpe.decode_ids(byte_bpe.encode_texts(documents.withColumn("decoded", documents["ids"]), f"{VOCABULARY}.tiktoken"), f"{VOCABULARY}.tiktoken"),
         "near": near_duplicates.near_duplicate_classes(documents),
         "privacy": privacy.find_personal_data(documents),
         "versions": versions.compare_versions(documents.withColumn("other", documents["source"]), "text", ["other"]),
@@ -260,3 +260,12 @@ def test_digests_of_tokens(spark, sf001):
     row = byte_bpe.document_tokens(spark, sf001).orderBy("doc_id").first()
     text = spark.read.parquet(f"{sf001}/documents.parquet").orderBy("doc_id").first().text
     assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
+
+
+def test_sanitised_texts_keep_control_characters(spark):
+    # Made-up text that holds the characters used inside as marks.
+    texts = ["\x01a\x02 b\x03", "\x02mail a.b@example.com\x01 now\x01", "\x01" * 3, "c@example.org\x02"]
+    rows = privacy.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    found = {row.doc_id: row for row in rows}
+    assert [found[i].sanitised for i in range(4)] == [texts[0], "\x02mail [email]\x01 now\x01", texts[2], "[email]\x02"]
+    assert [(s.start, s.end) for s in found[1].email] == [(6, 21)]
