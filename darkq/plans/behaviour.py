@@ -412,7 +412,8 @@ def sensor_coverage_gaps(spark: SparkSession, base_dir: str, min_gap_minutes: fl
         "span_start",
         F.coalesce(F.col("retired"), F.lit(latest_value).cast("bigint")).alias("span_end"),
     )
-    spans = broadcast_if_small(spans)
+    # A sensor that retired before it started, or starts after the latest event, has no active span.
+    spans = broadcast_if_small(spans.where("span_start <= span_end"))
     inside = events.join(spans, "sensor_id").where(
         (F.col("t") >= F.col("span_start")) & (F.col("t") <= F.col("span_end"))
     )
@@ -605,7 +606,9 @@ WHERE st.sd > 0 AND (h.events - st.mean) / st.sd >= 4
 
 SENSOR_COVERAGE_GAPS_SQL = f"""
 WITH {EVENTS_CTE},
-sp AS (SELECT sensor_id, started_at AS s, coalesce(retired_at, (SELECT max(ts) FROM e)) AS t FROM sensors),
+sp AS (
+  SELECT * FROM (SELECT sensor_id, started_at AS s, coalesce(retired_at, (SELECT max(ts) FROM e)) AS t FROM sensors)
+  WHERE s <= t),
 pts AS (
   SELECT sp.sensor_id, e.ts FROM e JOIN sp ON e.sensor_id = sp.sensor_id AND e.ts >= sp.s AND e.ts <= sp.t
   UNION ALL SELECT sensor_id, s FROM sp

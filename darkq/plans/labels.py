@@ -9,7 +9,7 @@ from darkq.operators.feed import distinct_events
 from darkq.plans.sql_common import EVENTS_CTE
 from darkq.session import path_exists, shared_dir
 from darkq.sources.sinks import replace_table
-from darkq.sources.tables import read_table
+from darkq.sources.tables import read_table, stored_table
 
 LABEL_COLUMNS = ("src_ip", "label", "labelled_by", "labelled_at")
 
@@ -78,7 +78,7 @@ def source_label_current(spark: SparkSession, base_dir: str, out_dir: str | None
     path = f"{(out_dir or shared_dir(spark, 'source_label_current')).rstrip('/')}/current"
     rows = _labels(spark, base_dir)
     replace_table(merge_current_labels(_stored(spark, path, current_labels(rows)), rows), path)
-    return present_current(spark.read.parquet(path))
+    return present_current(stored_table(spark, path))
 
 
 def label_history(rows: DataFrame) -> DataFrame:
@@ -129,12 +129,12 @@ def source_label_history(spark: SparkSession, base_dir: str, out_dir: str | None
     new = rows.subtract(known)
     replace_table(merge_label_history(_stored(spark, f"{out_dir}/history", label_history(rows)), known, new), f"{out_dir}/history")
     new.write.mode("append").parquet(f"{out_dir}/rows")
-    return spark.read.parquet(f"{out_dir}/history")
+    return stored_table(spark, f"{out_dir}/history")
 
 
 def _stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """The table at ``path``, or an empty one with the columns of ``like``."""
-    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], like.schema)
+    return stored_table(spark, path) if path_exists(spark, path) else spark.createDataFrame([], like.schema)
 
 
 def label_coverage(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from darkq.operators.feed import question_rows
 from darkq.plans.sql_common import EVENTS_CTE
 from darkq.session import shared_dir
 from darkq.sources.sinks import read_csv_report, write_csv_report, write_question_table
-from darkq.sources.tables import read_question_table, read_table, table_path
+from darkq.sources.tables import read_question_table, read_table, stored_table, table_path
 
 REPORT_NAMES = ("top_domains", "top_ips", "query_types", "classification_stats")
 
@@ -183,7 +183,7 @@ def question_table_merge(spark: SparkSession, base_dir: str, out_path: str | Non
     )
     merged = log.unionByName(feed)
     write_question_table(merged, out_path, extra_columns=("origin",))
-    return spark.read.parquet(out_path)
+    return stored_table(spark, out_path)
 
 
 # ---------------------------------------------------------------------------

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkq.schema import QUESTION_SCHEMA
+from darkq.sources.tables import COPIES, CURRENT, table_folder
 
 # CSV dialect of the reports: header row, RFC 4180 quoting (a quote inside a
 # value is doubled), values kept byte for byte (no white-space trimming), and
@@ -42,26 +43,28 @@ def as_question_table(df: DataFrame) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Snappy Parquet at ``path``, in place of an earlier table only once it is complete.
-
-    The rows are written beside the path and then moved there, so a failed
-    write leaves the earlier table as it was, and ``df`` may read that table.
-    The earlier table is moved to ``.replaced-<id>-<name>`` beside the path and
-    kept there; readers skip such names.
+    """Write ``df`` as Snappy Parquet at ``path``, in place of an earlier table, in one step.
+
+    The folder holds two copies by turns, and a small file that names the current
+    one.  The rows go to the other copy, and only once they are complete is
+    that file replaced, by a rename that the file system does at once.  So at
+    every moment, and after a stop at any point, :func:`~darkq.sources.tables.stored_table` finds the
+    whole earlier or the whole new table, and repeated runs keep no more than two.
+    ``df`` may read the table that it replaces.  A table has one writer at a time.
     """
-    parent, _, name = path.rstrip("/").rpartition("/")
-    own = uuid.uuid4().hex
-    staging, aside = f"{parent}/.staging-{own}-{name}", f"{parent}/.replaced-{own}-{name}"
-    df.write.option("compression", "snappy").parquet(staging)
-    jvm, fs, target = _hadoop_fs(df.sparkSession, path)
-    new, old = jvm.org.apache.hadoop.fs.Path(staging), jvm.org.apache.hadoop.fs.Path(aside)
-    earlier = fs.exists(target)
-    if earlier and not fs.rename(target, old):
-        raise OSError(f"{path} cannot be replaced")
-    if not fs.rename(new, target):
-        if earlier:
-            fs.rename(old, target)
-        raise OSError(f"{path} cannot be written")
+    spark, path = df.sparkSession, path.rstrip("/")
+    other = COPIES[table_folder(spark, path) == f"{path}/{COPIES[0]}"]
+    df.write.mode("overwrite").option("compression", "snappy").parquet(f"{path}/{other}")
+    jvm, fs, target = _hadoop_fs(spark, f"{path}/{CURRENT}")
+    named = jvm.org.apache.hadoop.fs.Path(f"{path}/_next-{uuid.uuid4().hex}")
+    out = fs.create(named, True)
+    out.write(bytearray(other.encode("utf-8")))
+    out.close()
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    files.rename(fs.makeQualified(named), fs.makeQualified(target), overwrite)
 
 
 def write_once(df: DataFrame, path: str) -> bool:

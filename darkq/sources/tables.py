@@ -19,6 +19,34 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+# A table that is replaced in one step: two copies, and the file that names the current one.
+COPIES, CURRENT = ("copy=0", "copy=1"), "_current"
+
+
+def table_folder(spark: SparkSession, path: str) -> str:
+    """The folder that holds the Parquet files of the table at ``path`` now.
+
+    That is the current copy if the table is of the kind that is replaced in one
+    step, else ``path`` itself.  Other tools can read the files there.
+    """
+    jvm = spark.sparkContext._jvm
+    named = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{CURRENT}")
+    fs = named.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(named):
+        return path
+    stream = fs.open(named)
+    try:
+        name = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return f"{path.rstrip('/')}/{name}"
+
+
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the Parquet table at ``path``, whether or not it is replaced in one step."""
+    return spark.read.parquet(table_folder(spark, path))
+
+
 def read_question_table(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read existing question tables exactly as stored.
 
@@ -29,7 +57,7 @@ def read_question_table(spark: SparkSession, path: str | list[str]) -> DataFrame
     column whose type cannot be read as the fixed type fails the read.
     Nothing is trimmed, relabelled or repaired.
     """
-    paths = [path] if isinstance(path, str) else list(path)
+    paths = [table_folder(spark, p) for p in ([path] if isinstance(path, str) else path)]
     raw = spark.read.option("mergeSchema", "true").parquet(*paths)
     present = {f.name: f.dataType for f in raw.schema.fields}
     columns = []

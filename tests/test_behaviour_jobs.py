@@ -76,3 +76,15 @@ def test_sessions_break_exactly_at_the_gap(spark, odd, workdir):
     got = behaviour.source_sessions(spark, workdir)
     assert got.count() == 8
     assert_same(got, workdir, behaviour.SOURCE_SESSIONS_SQL)
+
+
+def test_sensors_without_an_active_span_have_no_gaps(spark, workdir):
+    events = "2026-03-02 10:00:00", "2026-03-02 12:00:00"
+    rows = ", ".join(f"({i}, 1, timestamp'{ts}', 'a')" for i, ts in enumerate(events))
+    spark.sql(f"select * from values {rows} as t(event_id, sensor_id, ts, src_ip)").write.parquet(f"{workdir}/dns_events.parquet")
+    spark.sql("""select * from values
+        (1, timestamp'2026-03-02 10:00:00', null),
+        (2, timestamp'2026-03-05 00:00:00', null),
+        (3, timestamp'2026-03-02 11:00:00', timestamp'2026-03-01 11:00:00')
+        as t(sensor_id, started_at, retired_at)""").write.parquet(f"{workdir}/sensors.parquet")
+    assert [(r.sensor_id, r.seconds) for r in behaviour.sensor_coverage_gaps(spark, workdir).collect()] == [(1, 7200)]

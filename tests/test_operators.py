@@ -1,6 +1,7 @@
 """Building blocks tested against brute force on rows the tests build."""
 
 import math
+import os
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from darkq.plans.feed import lower_median_micros
 from darkq.schema import QUESTION_SCHEMA
-from darkq.sources.sinks import write_question_table
+from darkq.sources.sinks import replace_table, write_question_table
+from darkq.sources.tables import stored_table, table_folder
 
 
 @settings(max_examples=25, deadline=None)
@@ -36,7 +38,24 @@ def test_a_failed_replacement_keeps_the_earlier_table(spark, workdir):
     write_question_table(rows, path)
     with pytest.raises(Exception, match="broken"):
         write_question_table(rows.withColumn("src_ip", F.raise_error(F.lit("broken"))), path)
-    assert spark.read.parquet(path).collect() == rows.collect()
+    assert stored_table(spark, path).collect() == rows.collect()
     # The new rows may come from the table that they replace.
-    write_question_table(spark.read.parquet(path).unionAll(rows), path)
-    assert spark.read.parquet(path).count() == 2
+    write_question_table(stored_table(spark, path).unionAll(rows), path)
+    assert stored_table(spark, path).count() == 2
+
+
+def test_a_table_is_replaced_in_one_step_and_keeps_two_copies(spark, workdir):
+    path = f"{workdir}/table"
+    for n in range(1, 6):
+        before = stored_table(spark, path) if n > 1 else None
+        replace_table(spark.range(n), path)
+        assert stored_table(spark, path).count() == n
+        if before is not None:
+            # Who began to read before still finds every row.
+            assert before.count() == n - 1
+    assert sorted(name for name in os.listdir(path) if not name.endswith(".crc")) == ["_current", "copy=0", "copy=1"]
+    # A stop between writing the rows and naming them leaves the table as it was.
+    spark.range(99).write.mode("overwrite").parquet(f"{path}/copy={'1' if table_folder(spark, path).endswith('0') else '0'}")
+    assert stored_table(spark, path).count() == 5
+    replace_table(spark.range(6), path)
+    assert stored_table(spark, path).count() == 6

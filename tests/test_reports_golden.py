@@ -160,7 +160,7 @@ def test_write_replaces_and_keeps_empty_schema(spark, workdir):
     write_question_table(spark.createDataFrame(GOLDEN[:2], QUESTION_SCHEMA), path)
     assert read_question_table(spark, path).count() == 2
     write_question_table(spark.createDataFrame([], QUESTION_SCHEMA), path)
-    back = spark.read.parquet(path)
+    back = read_question_table(spark, path)
     assert back.count() == 0 and back.schema == QUESTION_SCHEMA
 
 
