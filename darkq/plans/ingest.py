@@ -36,9 +36,14 @@ def _count_packets(decoded: DataFrame, name: str) -> tuple[DataFrame, Observatio
     return observed, observation
 
 
-def ingest_captures(spark: SparkSession, capture_path: str, out_path: str) -> tuple[DataFrame, dict]:
-    """Write the question table of a capture file or a folder of them; returns (table, packet counts)."""
-    observed, observation = _count_packets(decode_frames(spread(read_captures(spark, capture_path))), "capture_ingest")
+def ingest_captures(
+    spark: SparkSession, capture_path: str | None, out_path: str, files: list[tuple[str, str]] | None = None
+) -> tuple[DataFrame, dict]:
+    """Write the question table of a capture file or a folder of them; returns (table, packet counts).
+
+    ``files`` names (path, name) of captures instead.
+    """
+    observed, observation = _count_packets(decode_frames(spread(read_captures(spark, capture_path, files))), "capture_ingest")
     write_question_table(questions_from_decoded(observed), out_path)
     counts = observation.get
     stats = {"packets": int(counts.get("packets", 0)), "dns_rows": int(counts.get("dns_rows", 0))}
@@ -49,7 +54,7 @@ def capture_ingest(spark: SparkSession, capture_path: str, out_path: str | None
     """The five-column question table of every capture under ``capture_path``."""
     out_path = out_path or shared_dir(spark, "capture_ingest")
     table, stats = ingest_captures(spark, capture_path, out_path)
-    _write_stats(spark, out_path + "_stats", stats)
+    write_stats(spark, out_path + "_stats", stats)
     return table
 
 
@@ -72,11 +77,11 @@ def capture_reports(
     write_report_csvs(reports, out_dir)
     if blocks is not None:
         write_location_report(table, blocks, out_dir)
-    _write_stats(spark, f"{out_dir}/packet_count.json", stats)
+    write_stats(spark, f"{out_dir}/packet_count.json", stats)
     return reports
 
 
-def _write_stats(spark: SparkSession, path: str, stats: dict) -> None:
+def write_stats(spark: SparkSession, path: str, stats: dict) -> None:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

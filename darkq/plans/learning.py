@@ -175,11 +175,11 @@ def source_role_classifier(
     accuracy = result.where(F.col("held_out")).agg(
         F.avg((F.col("label") == F.col("given")).cast("double")).alias("acc"), F.count(F.lit(1)).alias("n")
     ).first()
-    _save_json(spark, f"{model_dir}/held_out_accuracy.json", {"accuracy": accuracy["acc"], "sources": accuracy["n"]})
+    save_json(spark, f"{model_dir}/held_out_accuracy.json", {"accuracy": accuracy["acc"], "sources": accuracy["n"]})
     return result.select("src_ip", "label", "confidence", "held_out")
 
 
-def _save_json(spark: SparkSession, path: str, payload: dict) -> None:
+def save_json(spark: SparkSession, path: str, payload: dict) -> None:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

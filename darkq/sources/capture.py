@@ -226,7 +226,7 @@ def capture_records(handle, name: str):
         raise CaptureFormatError(f"{name}: unknown capture magic bytes {header[:4].hex()}")
 
 
-def _filesystem(path: str):
+def file_system(path: str):
     """(pyarrow file system, path inside it, prefix to rebuild a full path)."""
     import pyarrow.fs as pafs
 
@@ -241,7 +241,7 @@ def _filesystem(path: str):
 
 def _open(path: str):
     """Open a capture through pyarrow's file systems, undoing gzip if present."""
-    fs, inner, _ = _filesystem(path)
+    fs, inner, _ = file_system(path)
     with fs.open_input_stream(inner, compression=None) as probe:
         magic = probe.read(2)
     if magic == GZIP_MAGIC:
@@ -257,7 +257,7 @@ def list_capture_files(path: str) -> list[tuple[str, str]]:
     """
     import pyarrow.fs as pafs
 
-    fs, inner, prefix = _filesystem(path)
+    fs, inner, prefix = file_system(path)
     info = fs.get_file_info(inner)
     if info.type == pafs.FileType.File:
         return [(path, inner.rsplit("/", 1)[-1])]

@@ -55,10 +55,15 @@ def replace_table(df: DataFrame, path: str) -> None:
     spark, path = df.sparkSession, path.rstrip("/")
     other = COPIES[table_folder(spark, path) == f"{path}/{COPIES[0]}"]
     df.write.mode("overwrite").option("compression", "snappy").parquet(f"{path}/{other}")
+    name_current(spark, path, other)
+
+
+def name_current(spark: SparkSession, path: str, folder: str) -> None:
+    """Make ``folder`` the one that counts inside ``path``, in one step."""
     jvm, fs, target = _hadoop_fs(spark, f"{path}/{CURRENT}")
     named = jvm.org.apache.hadoop.fs.Path(f"{path}/_next-{uuid.uuid4().hex}")
     out = fs.create(named, True)
-    out.write(bytearray(other.encode("utf-8")))
+    out.write(bytearray(folder.encode("utf-8")))
     out.close()
     rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
     overwrite = spark.sparkContext._gateway.new_array(rename, 1)

@@ -57,7 +57,7 @@ def read_question_table(spark: SparkSession, path: str | list[str]) -> DataFrame
     column whose type cannot be read as the fixed type fails the read.
     Nothing is trimmed, relabelled or repaired.
     """
-    paths = [table_folder(spark, p) for p in ([path] if isinstance(path, str) else path)]
+    paths = [table_folder(spark, path)] if isinstance(path, str) else list(path)
     raw = spark.read.option("mergeSchema", "true").parquet(*paths)
     present = {f.name: f.dataType for f in raw.schema.fields}
     columns = []
