@@ -13,6 +13,8 @@ from darkq.llm import language, near_duplicates, packing, privacy, quality
 from darkq.session import shared_dir
 from darkq.sources.tables import read_table
 
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that are likelier good than bad, by what the table labels marks."""
@@ -53,9 +55,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Apply all stages to the table documents of ``base_dir``."""
+    """Apply all stages to the table documents of ``base_dir``.
+
+    Texts go to Python in small batches meanwhile: workers serve one stage after
+    the other, and keep the memory that their largest batch took.
+    """
     work, docs = shared_dir(spark, "pipeline"), read_table(spark, base_dir, "documents")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, base_dir).write.parquet(f"{work}/{number}")
-        docs = spark.read.parquet(f"{work}/{number}")
+    earlier = spark.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, "1000")
+    try:
+        for number, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, base_dir).write.parquet(f"{work}/{number}")
+            docs = spark.read.parquet(f"{work}/{number}")
+    finally:
+        spark.conf.set(BATCH_ROWS, earlier)
     return docs
