@@ -40,7 +40,7 @@ BANDS, BAND_SAMPLES = 16, 4
 SAMPLES = BANDS * BAND_SAMPLES
 PIVOTS = 3
 CENTRE_SAMPLE = 32
-BLOCK_MEMBERS, BLOCK_CHARS = 1024, 1 << 25
+BLOCK_MEMBERS, BLOCK_CHARS = 1024, 1 << 23
 _DRAWS = 1 << 15
 
 
