@@ -73,6 +73,8 @@ def test_archives_read_back_through_the_index(spark):
     # Made up for this test: pages of hosts that do not exist.
     rows = [(i, f"http://www.h{i % 40}.example/{i % 90}?q=é {i}", f"<p>{i % 150}</p>" * (i % 7), "clash") for i in range(3000)]
     rows += [(3000, None, None, None), (3001, "http://h1.example:99999/", "x" * 3_000_000, None), (3002, "", "\x00é🙂", None), (None, "http://no.id/", "once", None)]
+    # Line breaks inside a URL, which can be parsed or not.
+    rows += [(3003, "http://[a\nb/x", "broken", None), (3004, "http://c.example/\r\nd", "bent", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, digest string").repartition(5)
     folder = shared_dir(spark, "archive_test")
     archives.write_archives(pages, folder)
