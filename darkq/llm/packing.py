@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkq.llm.byte_bpe import SPLIT_PATTERN
@@ -29,6 +29,8 @@ from darkq.operators.dims import broadcast_if_small
 from darkq.session import shared_dir, ship_package
 from darkq.sources.tables import read_table
 
+RUN_PARTS = 1000
+
 
 @lru_cache(maxsize=2)
 def _encoder(tokenizer_json: str) -> ChunkEncoder:
@@ -86,6 +88,21 @@ def mixture_shares(queues: dict[str, int], mixture: dict[str, float] | None) ->
     return {queue: stated.get(queue) or left * Fraction(count, others) for queue, count in queues.items()}
 
 
+def tokens_before(parts: DataFrame) -> DataFrame:
+    """(queue, part, before): a queue's tokens in all earlier parts, for rows of queue, part and tokens.
+
+    Parts are summed in runs of ``RUN_PARTS`` first, and a queue's runs one after
+    the other, so a task orders few rows however many parts there are.
+    """
+    runs = parts.withColumn("run", F.floor(F.col("part") / RUN_PARTS))
+    inside = Window.partitionBy("queue", "run").orderBy("part")
+    across = Window.partitionBy("queue").orderBy("run")
+    earlier_runs = runs.groupBy("queue", "run").agg(F.sum("tokens").alias("of_run"))
+    earlier_runs = earlier_runs.select("queue", "run", (F.sum("of_run").over(across) - F.col("of_run")).alias("of_runs"))
+    within = runs.withColumn("within", F.sum("tokens").over(inside) - F.col("tokens"))
+    return within.join(earlier_runs, ["queue", "run"]).select("queue", "part", (F.col("within") + F.col("of_runs")).alias("before"))
+
+
 def pack_documents(
     documents: DataFrame,
     tokenizer_file: str,
@@ -149,8 +166,7 @@ def pack_documents(
     stated = {f"={source}": share for source, share in mixture.items()} if mixture else None
     windows = Windows(queues, mixture_shares(queues, stated), window_sequences * sequence_tokens)
     layout = spark.sparkContext.broadcast((queues, windows.shares, windows.window))
-    earlier = parts.alias("p").join(parts.alias("q"), F.expr("p.queue = q.queue AND q.part < p.part"), "left")
-    earlier = earlier.groupBy("p.queue", "p.part").agg(F.coalesce(F.sum("q.tokens"), F.lit(0)).alias("before"))
+    earlier = tokens_before(parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         placed = Windows(*layout.value)

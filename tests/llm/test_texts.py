@@ -269,3 +269,14 @@ def test_sanitised_texts_keep_control_characters(spark):
     found = {row.doc_id: row for row in rows}
     assert [found[i].sanitised for i in range(4)] == [texts[0], "\x02mail [email]\x01 now\x01", texts[2], "[email]\x02"]
     assert [(s.start, s.end) for s in found[1].email] == [(6, 21)]
+
+
+def test_tokens_before_each_part(spark):
+    """Over several runs of parts, with parts that a queue skips."""
+    rows = [(queue, part, part % 7 + 1) for queue, step in (("=a", 1), ("=b", 613), ("", 2999)) for part in range(0, 3000, step)]
+    found = packing.tokens_before(spark.createDataFrame(rows, "queue string, part int, tokens long")).collect()
+    totals, expected = {}, set()
+    for queue, part, tokens in rows:
+        expected.add((queue, part, totals.get(queue, 0)))
+        totals[queue] = totals.get(queue, 0) + tokens
+    assert len(found) == len(rows) and {tuple(row) for row in found} == expected
