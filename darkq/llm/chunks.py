@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import json
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 
@@ -16,6 +18,27 @@ def values(column: pa.Array) -> Iterator:
         yield from column.slice(at, 256).to_pylist()
 
 
+def frees_memory(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Let a function over record batches give its memory back to the system when a task ends.
+
+    Python workers live on and serve later stages.  The C library keeps what
+    many small arrays took, hundreds of megabytes a worker, unless it is told
+    to trim; where it has no such function, nothing happens.
+    """
+
+    @wraps(work)
+    def freeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from work(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return freeing
+
+
 class ChunkEncoder(dict):
     """Token ids of whole texts as little-endian unsigned 32-bit values.
 

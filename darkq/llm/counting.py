@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkq.llm.chunks import values
+from darkq.llm.chunks import frees_memory, values
 from darkq.session import ship_package
 
 _BLOCKS = 32
@@ -25,6 +25,7 @@ def cell_counts(spark: SparkSession, texts: DataFrame, cells_of: Callable[[str],
     """
     ship_package(spark)
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, documents = np.zeros(cells, np.int32), 0
         for batch in batches:

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkq.llm.chunks import values
+from darkq.llm.chunks import frees_memory, values
 from darkq.llm.counting import cell_counts, labelled_sample
 from darkq.llm.ngrams import ngram_cells, pieces
 from darkq.session import ship_package
@@ -103,6 +103,7 @@ def train_language(documents: DataFrame, sample: int = 4000, epochs: int = 3) ->
     idf = np.log((1 + total) / (1 + counts)) + 1
     chosen = training_texts(known, sample)
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [ngram_counts(text) for text in values(batch.column(1))]
@@ -148,6 +149,7 @@ def identify_language(documents: DataFrame, model: tuple[list[str], np.ndarray,
     kept = documents.drop("lang_pred", "lang_score")
     names, at = [*kept.columns, "lang_pred", "lang_score"], kept.columns.index("text")
 
+    @frees_memory
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         languages, idf, weights = sent.value
         for batch in batches:

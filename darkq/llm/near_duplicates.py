@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkq.llm.chunks import values
+from darkq.llm.chunks import frees_memory, values
 from darkq.llm.counting import cell_counts
 from darkq.llm.hashing import mix, shingle_hashes, word_hashes
 from darkq.operators.dims import broadcast_if_small
@@ -118,6 +118,7 @@ def document_idf(spark: SparkSession, texts: DataFrame, size: int = 5) -> np.nda
 
 
 def _sketch(texts: DataFrame, size: int, idf) -> DataFrame:
+    @frees_memory
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, bands, signatures = [], [], []
@@ -214,6 +215,7 @@ def _candidates(members: DataFrame, pivots: DataFrame, least: float) -> DataFram
 def _verified(pairs: DataFrame, texts: DataFrame, size: int, idf, threshold: float) -> DataFrame:
     """The pairs whose exact likeness reaches the threshold."""
 
+    @frees_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[int, tuple] = {}
         for batch in batches:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from darkq.llm.chunks import values
+from darkq.llm.chunks import frees_memory, values
 from darkq.llm.counting import labelled_sample
 from darkq.llm.hashing import word_hashes
 from darkq.llm.ngrams import ngram_cells, pieces
@@ -95,6 +95,7 @@ def train_quality(documents: DataFrame, labels: DataFrame, sample: int = 3000) -
     chosen = F.broadcast(labelled_sample(known, "quality", F.col("id"), sample))
     texts = documents.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("id")).select("id", "quality", "text")
 
+    @frees_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [feature_counts(text or "") for text in values(batch.column(2))]
@@ -131,6 +132,7 @@ def score_quality(documents: DataFrame, model: tuple[np.ndarray, float], column:
     kept = documents.drop(column)
     names, at = [*kept.columns, column], kept.columns.index("text")
 
+    @frees_memory
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, bias = sent.value
         for batch in batches:
