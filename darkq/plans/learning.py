@@ -51,8 +51,11 @@ def standardised_features(profile: DataFrame) -> DataFrame:
     return raw.select("src_ip", F.array(*cols).alias("x"))
 
 
-def _assign(points: DataFrame, centres: list[list[float]], keep: tuple[str, ...] = ()) -> DataFrame:
-    """Nearest centre of each point (ties to the lowest index) and its squared distance."""
+def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Nearest centre of each point (ties to the lowest index) and its squared distance.
+
+    Where the points have a cluster already, ``excess`` tells how much farther its centre is.
+    """
     dists = [
         F.aggregate(
             F.zip_with(F.col("x"), F.array(*[F.lit(v) for v in centre]), lambda a, b: (a - b) * (a - b)),
@@ -61,61 +64,64 @@ def _assign(points: DataFrame, centres: list[list[float]], keep: tuple[str, ...]
         )
         for centre in centres
     ]
-    best = F.array_min(F.array(*[F.struct(d.alias("d"), F.lit(i).alias("i")) for i, d in enumerate(dists)]))
-    return points.withColumn("_best", best).select(
-        "src_ip", "x", F.col("_best.i").alias("cluster"), F.col("_best.d").alias("dist"), *keep
-    )
+    found = points.withColumn("_dists", F.array(*dists)).withColumn("_dist", F.array_min("_dists"))
+    nearest = (F.array_position("_dists", F.col("_dist")) - 1).cast("int")
+    columns = ["src_ip", "x", nearest.alias("cluster"), F.col("_dist").alias("dist")]
+    if "cluster" in points.columns:
+        columns.append((F.get("_dists", F.col("cluster")) - F.col("_dist")).alias("excess"))
+    return found.select(*columns)
 
 
-def kmeans_fixed_point(points: DataFrame, k: int = 8, seed: int = 7, max_rounds: int = 100) -> DataFrame:
-    """k-means clusters that are a fixed point of Lloyd's algorithm, all k clusters used.
+def settled_clusters(points: DataFrame, centres: list[list[float]], tolerance: float = 1e-6) -> DataFrame:
+    """Lloyd rounds from the given centres until no other cluster's mean is nearer to a point than its own.
 
-    Spark ML's k-means gives the start; Lloyd rounds then continue until no
-    point changes cluster, so every point is nearest to its own cluster's
-    mean.  With fewer distinct points than ``k``, each is a cluster.  Emptied
-    clusters are re-seeded with the distinct points farthest from their
-    centres, one each.  Rounds that do not settle raise an error.
+    Squared distances are compared, with ``tolerance``.  Every round lowers the
+    sum of squared distances, so the rounds end, and there is no limit to
+    them.  Emptied clusters are re-seeded with the distinct points farthest
+    from their centres, one each; there must be as many distinct points as centres.
 
-    The points are checkpointed once, so rounds never recompute them from the
-    events, and each round checkpoints the assignment.  A round reassigns the
-    previous assignment while keeping its cluster, so the points that moved
-    are counted without a join.
+    Each round checkpoints the assignment and the excess of every point's
+    distance over the least, so a settled round needs no join to be recognised.
     """
-    checkpoint_root(points.sparkSession)
-    points = points.checkpoint()
-    k = min(k, points.select("x").distinct().count())
-    if k == 0:
-        return points.select("src_ip", F.lit(0).alias("cluster"))
-    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(
-        points.withColumn("features", array_to_vector("x"))
-    )
-    centres = [list(map(float, c)) for c in model.clusterCenters()]
-    # Fewer centres may come back than were asked for; a repeated one stays empty and is re-seeded.
-    centres += [centres[0]] * (k - len(centres))
     assigned = _assign(points, centres).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         means = (
             assigned.select("cluster", F.posexplode("x").alias("j", "v"))
             .groupBy("cluster", "j")
             .agg(F.avg("v").alias("m"))
             .collect()
         )
-        new_centres = [list(c) for c in centres]
-        used = set()
+        centres = [list(c) for c in centres]
         for row in means:
-            new_centres[row["cluster"]][row["j"]] = float(row["m"])
-            used.add(row["cluster"])
-        if empty := sorted(set(range(k)) - used):
+            centres[row["cluster"]][row["j"]] = float(row["m"])
+        if empty := sorted(set(range(len(centres))) - {row["cluster"] for row in means}):
             far = assigned.groupBy("x").agg(F.max("dist").alias("dist")).orderBy(F.desc("dist"), "x").limit(len(empty)).collect()
             for cluster, row in zip(empty, far):
-                new_centres[cluster] = list(map(float, row["x"]))
-        previous = assigned.select("src_ip", "x", F.col("cluster").alias("_previous"))
-        reassigned = _assign(previous, new_centres, keep=("_previous",)).checkpoint()
-        moved = not reassigned.where(F.col("cluster") != F.col("_previous")).isEmpty()
-        assigned, centres = reassigned.drop("_previous"), new_centres
-        if not moved and not empty:
-            return assigned.select("src_ip", F.col("cluster").cast("int"))
-    raise RuntimeError(f"k-means did not settle in {max_rounds} rounds")
+                centres[cluster] = list(map(float, row["x"]))
+        reassigned = _assign(assigned, centres).checkpoint()
+        if not empty and reassigned.where(F.col("excess") > tolerance).isEmpty():
+            return assigned.select("src_ip", "cluster")
+        assigned = reassigned.drop("excess")
+
+
+def kmeans_fixed_point(points: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+    """k-means clusters that are a fixed point of Lloyd's algorithm, all k clusters used.
+
+    Spark ML's k-means gives the start, and :func:`settled_clusters` goes on from
+    there.  With fewer distinct points than ``k``, each is a cluster.  The points
+    are checkpointed once, so rounds never recompute them from the events.
+    """
+    checkpoint_root(points.sparkSession)
+    points = points.checkpoint()
+    k = min(k, points.select("x").distinct().count())
+    if k == 0:
+        return points.select("src_ip", F.lit(0).alias("cluster"))
+    model = KMeans(k=k, seed=seed, featuresCol="features", maxIter=50).fit(
+        points.withColumn("features", array_to_vector("x"))
+    )
+    centres = [list(map(float, c)) for c in model.clusterCenters()]
+    # Fewer centres may come back than were asked for; a repeated one stays empty and is re-seeded.
+    return settled_clusters(points, centres + [centres[0]] * (k - len(centres)))
 
 
 def source_clustering(spark: SparkSession, base_dir: str, k: int = 8) -> DataFrame:

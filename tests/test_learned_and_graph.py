@@ -5,6 +5,7 @@ import json
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -205,8 +206,20 @@ def test_kmeans_with_few_distinct_points(spark):
     assert learning.kmeans_fixed_point(points.limit(0), k=8).count() == 0
 
 
-def test_kmeans_that_does_not_settle_is_an_error(spark):
-    rng = random.Random(6)
-    points = spark.createDataFrame([(str(i), [rng.random(), rng.random()]) for i in range(50)], "src_ip string, x array<double>")
-    with pytest.raises(RuntimeError, match="settle"):
-        learning.kmeans_fixed_point(points, k=4, max_rounds=0)
+def test_kmeans_ends_however_many_rounds_it_needs(spark):
+    """Clusters along a line, all begun at one end, take over 100 rounds to spread."""
+    points = spark.createDataFrame([(str(i), [float(i)]) for i in range(400)], "src_ip string, x array<double>").coalesce(1)
+    start = [[float(i)] for i in range(10)]
+    line, centres, rounds = np.arange(400, dtype=float), np.arange(10, dtype=float), 0
+    while True:
+        nearest = np.abs(line[:, None] - centres).argmin(axis=1)
+        means = np.array([line[nearest == c].mean() for c in range(10)])
+        if (means == centres).all():
+            break
+        centres, rounds = means, rounds + 1
+    assert rounds > 100
+    found = {int(row.src_ip): row.cluster for row in learning.settled_clusters(points, start).collect()}
+    own = np.array([found[i] for i in range(400)])
+    means = np.array([line[own == c].mean() for c in range(10)])
+    squares = (line[:, None] - means) ** 2
+    assert (squares[np.arange(400), own] <= squares.min(axis=1) + 1e-6).all()
