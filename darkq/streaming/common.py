@@ -70,6 +70,15 @@ def stored(spark: SparkSession, table: str, schema: str, before: int | None = No
     return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
 
+def newest_version(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Rows of the latest micro-batch under ``table``, where each batch writes the whole table anew."""
+    if not path_exists(spark, table):
+        return spark.createDataFrame([], schema)
+    versions = spark.read.schema(f"{schema}, batch bigint").parquet(table)
+    newest = versions.select(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == newest).drop("batch")
+
+
 def append_closed(
     windows: DataFrame, out_dir: str, finish: Callable[[DataFrame], DataFrame], once: bool = True
 ) -> StreamingQuery:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from darkq.functions.names import QTYPE_LABEL_SQL, classify_name, normalize_qname, qtype_label
 from darkq.operators.feed import distinct_events, epoch_seconds
 from darkq.plans.sql_common import EVENTS_CTE
-from darkq.session import path_exists, shared_dir
+from darkq.session import shared_dir
 from darkq.sources.sinks import remove_written, write_once
 from darkq.sources.tables import table_path
 from darkq.streaming.common import (
@@ -22,6 +22,7 @@ from darkq.streaming.common import (
     closed_and_open,
     distinct_stream_events,
     event_stream,
+    newest_version,
     run_batches,
     stored,
 )
@@ -150,30 +151,32 @@ def stream_new_source_alerts_from(
 ) -> DataFrame:
     """The earliest event of each source by capture time (ties by event id); new sources are alerted once.
 
-    The table ``alerts`` gets one row per source when the stream first shows
-    it, and no other.  Where an earlier event of the source comes later,
-    however late, it goes to ``corrections``; both together give the result.
+    Two tables are kept.  ``alerts`` gets one row per source when the stream
+    first shows it, and no other.  ``first_events`` has one row per alerted
+    source, corrected when an earlier event comes later, however late.  A
+    micro-batch reads only the newest version of the latter, whose size is the
+    number of sources, and no earlier events.
     """
     out_dir = _out(spark, out_dir, "stream_new_source_alerts")
-    alerts, corrections = f"{out_dir}/alerts", f"{out_dir}/corrections"
-
-    def earliest(session: SparkSession, before: int | None = None) -> DataFrame:
-        known = stored(session, alerts, FIRST_EVENTS, before).unionByName(
-            stored(session, corrections, FIRST_EVENTS, before)
-        )
-        return known.groupBy("src_ip").agg(F.min("first").alias("first"))
+    alerts, versions, written = f"{out_dir}/alerts", f"{out_dir}/first_events", []
 
     def compare(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
         shown = batch.where(F.col("src_ip").isNotNull()).groupBy("src_ip").agg(
             F.min(F.struct("ts", "event_id", "sensor_id")).alias("first")
         )
-        known = earliest(batch.sparkSession, number).withColumnRenamed("first", "known")
-        earlier = shown.join(known, "src_ip").where(F.col("first") < F.col("known")).drop("known")
-        write_once(earlier, f"{corrections}/batch={number}")
+        known = session.createDataFrame([], FIRST_EVENTS)
+        if number:
+            known = session.read.schema(FIRST_EVENTS).parquet(f"{versions}/batch={number - 1}")
         write_once(shown.join(known, "src_ip", "left_anti"), f"{alerts}/batch={number}")
+        merged = known.unionByName(shown).groupBy("src_ip").agg(F.min("first").alias("first"))
+        if write_once(merged, f"{versions}/batch={number}"):
+            written.append(f"{versions}/batch={number}")
+        if len(written) > 2:
+            remove_written(session, written.pop(0))
 
     run_batches(event_stream(spark, events_path, max_files_per_trigger), out_dir, compare)
-    return earliest(spark).select(
+    return newest_version(spark, versions, FIRST_EVENTS).select(
         "src_ip",
         F.col("first.event_id").alias("first_event_id"),
         F.col("first.ts").alias("first_ts"),
@@ -264,11 +267,7 @@ def stream_question_counts_from(
             remove_written(session, written.pop(0))
 
     run_batches(event_stream(spark, events_path, max_files_per_trigger), out_dir, add)
-    if not path_exists(spark, totals):
-        return spark.createDataFrame([], TOTALS)
-    versions = spark.read.schema(f"{TOTALS}, batch bigint").parquet(totals)
-    newest = versions.agg(F.max("batch")).first()[0]
-    return versions.where(F.col("batch") == newest).drop("batch")
+    return newest_version(spark, totals, TOTALS)
 
 
 def feed_path(base_dir: str) -> str:
