@@ -5,10 +5,14 @@ identical row).  Each micro-batch writes its rows once, to
 ``<table>/batch=<id>``, and looks only at the folders of earlier batches, so
 a batch repeated after a restart changes nothing.
 
-Windows that close use a watermark on capture time: an event can come up to
-36 hours late.  Once it has passed a window, the window's result is appended
-and never touched again.  Windows still open are counted from the feed itself
-when the result is read, from the first open window on.
+Windows close once the newest event is 36 hours past their end, since an event
+can come that late.  The result of a closed window is appended and never
+touched again.  Windows still open are counted from the feed itself when the
+result is read, from the first open window on.
+
+The events seen so far lie in such a table too, and not in a state store: a
+store holds all its keys in memory, one for every event and every source
+in every window, while a table is sorted, joined and spilled like any other.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ from darkq.operators.feed import distinct_events
 from darkq.session import local_path, path_exists
 from darkq.sources.sinks import write_once
 
-LATENESS = "36 hours"
+LATENESS_MICROS = 36 * 3_600_000_000
 
 
 def stream_source_path(path: str) -> str:
@@ -46,11 +50,6 @@ def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return reader.parquet(stream_source_path(path))
 
 
-def distinct_stream_events(events: DataFrame, lateness: str = LATENESS) -> DataFrame:
-    """Watermark on capture time and drop redelivered copies of an event."""
-    return events.withWatermark("ts", lateness).dropDuplicates(["event_id", "ts"])
-
-
 def run_batches(
     stream: DataFrame, out_dir: str, each: Callable[[DataFrame, int], None], once: bool = True
 ) -> StreamingQuery:
@@ -80,15 +79,52 @@ def newest_version(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 
 def append_closed(
-    windows: DataFrame, out_dir: str, finish: Callable[[DataFrame], DataFrame], once: bool = True
+    events: DataFrame,
+    out_dir: str,
+    start: str,
+    length_micros: int,
+    count: Callable[[DataFrame], DataFrame],
+    once: bool = True,
 ) -> StreamingQuery:
-    """Append ``finish`` of the window rows that each micro-batch closes to the table ``closed``.
+    """Append the windows that each micro-batch closes, as ``count`` finds them, to the table ``closed``.
 
-    All rows of a window close in the same micro-batch, so ``finish`` sees it whole.
+    ``count`` turns distinct events into finished rows, whose column ``start``
+    holds the beginning of their window, ``length_micros`` long.  A micro-batch adds its
+    new events to the table ``events`` and the newest capture time to
+    ``newest``; of the earlier events it reads only those as old as its own,
+    to drop redelivered copies, and those in the windows that it closes.
     """
-    return run_batches(
-        windows, out_dir, lambda batch, number: write_once(finish(batch), f"{out_dir}/closed/batch={number}"), once
-    )
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in events.schema.fields)
+
+    def close(batch: DataFrame, number: int) -> None:
+        session = batch.sparkSession
+        fresh = batch.dropDuplicates(["event_id", "ts"])
+        before = None
+        if number:
+            before = session.read.schema("micros bigint").parquet(f"{out_dir}/newest/batch={number - 1}").first()[0]
+            times = batch.agg(F.min("ts"), F.max("ts")).first()
+            seen = stored(session, f"{out_dir}/events", columns, before=number).where(F.col("ts").between(*times))
+            seen = seen.select(F.col("event_id").alias("seen_id"), F.col("ts").alias("seen_ts"))
+            fresh = fresh.join(seen, F.col("event_id").eqNullSafe(F.col("seen_id")) & (F.col("ts") == F.col("seen_ts")), "left_anti")
+        write_once(fresh, f"{out_dir}/events/batch={number}")
+        added = session.read.schema(columns).parquet(f"{out_dir}/events/batch={number}")
+        newest = max((t for t in (before, added.agg(F.max(F.unix_micros("ts"))).first()[0]) if t is not None), default=None)
+
+        # Windows that begin from ``first`` to ``last`` end with this batch.
+        last = None if newest is None else newest - LATENESS_MICROS - length_micros
+        first = None if before is None else before - LATENESS_MICROS - length_micros
+        if last is not None and last != first:
+            known = stored(session, f"{out_dir}/events", columns, before=number + 1)
+            known = known.where(F.col("ts") < F.timestamp_micros(F.lit(last + length_micros)))
+            begins = F.unix_micros(start)
+            ended = begins <= last
+            if first is not None:
+                known = known.where(F.col("ts") > F.timestamp_micros(F.lit(first)))
+                ended = ended & (begins > first)
+            write_once(count(known).where(ended), f"{out_dir}/closed/batch={number}")
+        write_once(session.createDataFrame([(newest,)], "micros bigint"), f"{out_dir}/newest/batch={number}")
+
+    return run_batches(events, out_dir, close, once)
 
 
 def closed_and_open(

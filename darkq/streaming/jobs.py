@@ -20,7 +20,6 @@ from darkq.sources.tables import table_path
 from darkq.streaming.common import (
     append_closed,
     closed_and_open,
-    distinct_stream_events,
     event_stream,
     newest_version,
     run_batches,
@@ -81,8 +80,8 @@ def stream_minute_counts_from(
 ) -> DataFrame:
     """Per sensor and UTC minute of capture: events, queries and distinct sources.
 
-    State is kept per (sensor, minute, source), so distinct sources stay
-    exact; a minute is appended to the result once the watermark passes it.
+    Events are counted per sensor, minute and source first, so distinct sources
+    stay exact; a minute is appended to the result once no event can come for it.
     """
     out_dir = _out(spark, out_dir, "stream_minute_counts")
 
@@ -96,8 +95,14 @@ def stream_minute_counts_from(
             F.sum("events").alias("events"), F.sum("queries").alias("queries"), F.count("src_ip").alias("sources")
         )
 
-    events = distinct_stream_events(event_stream(spark, events_path, max_files_per_trigger))
-    append_closed(per_source(events), out_dir, per_minute)
+    events = event_stream(spark, events_path, max_files_per_trigger)
+    append_closed(
+        events.select("event_id", "ts", "sensor_id", "src_ip", "is_response"),
+        out_dir,
+        "minute",
+        60_000_000,
+        lambda known: per_minute(per_source(known)),
+    )
     return closed_and_open(
         spark,
         out_dir,
@@ -130,8 +135,8 @@ def stream_sliding_top_sources_from(
         ranked = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
         return ranked.select("window_start", "rank", "src_ip", "events")
 
-    events = distinct_stream_events(event_stream(spark, events_path, max_files_per_trigger))
-    append_closed(per_source(events), out_dir, busiest)
+    events = event_stream(spark, events_path, max_files_per_trigger).select("event_id", "ts", "src_ip")
+    append_closed(events, out_dir, "window_start", 3_600_000_000, lambda known: busiest(per_source(known)))
     return closed_and_open(
         spark,
         out_dir,
@@ -193,10 +198,9 @@ def stream_scanner_alerts_from(
 ) -> DataFrame:
     """Sources that queried at least ``min_targets`` telescope addresses in one UTC hour.
 
-    Streaming aggregations have no exact distinct count, so state is kept
-    per (source, hour, target, sensor).  A source is alerted once for an hour,
-    with its final counts, when the watermark passes the hour; events that come
-    later than the watermark allows cannot change an alert.
+    A source is alerted once for an hour, with its final counts, when the newest
+    event is 36 hours past the hour; events that come later than that cannot
+    change an alert.
     """
     out_dir = _out(spark, out_dir, "stream_scanner_alerts")
 
@@ -214,8 +218,14 @@ def stream_scanner_alerts_from(
         )
         return hourly.where(F.col("targets") >= min_targets)
 
-    events = distinct_stream_events(event_stream(spark, events_path, max_files_per_trigger))
-    append_closed(per_target(events), out_dir, scanners)
+    events = event_stream(spark, events_path, max_files_per_trigger)
+    append_closed(
+        events.select("event_id", "ts", "src_ip", "dst_ip", "sensor_id", "is_response"),
+        out_dir,
+        "hour",
+        3_600_000_000,
+        lambda known: scanners(per_target(known)),
+    )
     return closed_and_open(
         spark,
         out_dir,

@@ -95,3 +95,24 @@ def test_rerun_adds_nothing(spark, odd, workdir):
     second = jobs.event_feed_ingest(spark, odd, out)
     assert second.count() == first == second.select("event_id").distinct().count()
     assert second.where(F.col("query_name").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("name", ["stream_minute_counts", "stream_sliding_top_sources", "stream_scanner_alerts"])
+def test_windows_hold_no_state_in_memory(spark, odd, workdir, name):
+    """Events wait in a table that tasks can spill, not in a state store that grows with them."""
+    getattr(jobs, name)(spark, odd, workdir)
+    assert os.path.isdir(os.path.join(workdir, "checkpoint", "offsets"))
+    assert not os.path.exists(os.path.join(workdir, "checkpoint", "state"))
+
+
+def test_copy_in_a_later_batch_counts_once(spark, workdir):
+    """Made-up events: one is redelivered in the next file, and a day later its window closes."""
+    staged, out = os.path.join(workdir, "arrivals"), os.path.join(workdir, "out")
+    row = "{id}L AS event_id, TIMESTAMP '{ts}' AS ts, '192.0.2.{ip}' AS src_ip"
+    files = [[(1, "2026-03-01 10:05:00", 1)], [(1, "2026-03-01 10:05:00", 1), (2, "2026-03-01 10:06:00", 1)], [(3, "2026-03-04 00:00:00", 2)]]
+    for rows in files:
+        events = spark.sql(" UNION ALL ".join("SELECT " + row.format(id=i, ts=t, ip=a) for i, t, a in rows))
+        events.coalesce(1).write.mode("append").parquet(staged)
+        jobs.stream_sliding_top_sources_from(spark, staged, out)
+    closed = spark.read.parquet(f"{out}/closed").collect()
+    assert len(closed) == 6 and {(r.src_ip, r.events) for r in closed} == {("192.0.2.1", 2)}
