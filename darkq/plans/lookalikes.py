@@ -12,23 +12,43 @@ from darkq.plans.sql_common import EVENTS_CTE
 from darkq.session import checkpoint_root
 from darkq.sources.tables import read_table
 
-# Errors that a look-alike has at most; the index of deletions is built for it.
+# Errors that a look-alike has at most; the keys below are built for it.
 MAX_ERRORS = 2
 
 
-def _without_one(text: Column) -> Column:
-    """The text without each of its characters in turn."""
-    places = F.when(F.length(text) > 0, F.sequence(F.lit(1), F.length(text))).otherwise(F.array().cast("array<int>"))
-    return F.transform(places, lambda i: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1)))
+def _starts(text: Column, lengths: Column) -> Column:
+    """The text's first characters, for each of the lengths, whole and without each of their characters in turn."""
+    def without_one(length: Column) -> Column:
+        places = F.when(length > 0, F.sequence(F.lit(1), length)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, lambda i: F.concat(F.substr(text, F.lit(1), i - 1), F.substr(text, i + 1, length - i)))
 
+    whole = F.transform(lengths, lambda length: F.substr(text, F.lit(1), length))
+    return F.concat(whole, F.flatten(F.transform(lengths, without_one)))
 
-def deletions(text: Column) -> Column:
-    """The text itself, and all texts that are left after one or two of its characters go.
 
-    Two texts at a distance of two or less have one of these in common.
+def _half(text: Column) -> Column:
+    return F.floor(F.length(text) / 2).cast("int")
+
+
+def target_keys(text: Column) -> Column:
+    """Keys of a text that others may be near to: its first half with up to one character gone, and its second half.
+
+    Two errors leave at most one in the first half, or none in the second.  So
+    a text at a distance of two or less has one of these among its :func:`name_keys`.
+    """
+    return F.array_distinct(F.concat(_starts(text, F.array(_half(text))), F.array(F.substr(text, _half(text) + 1))))
+
+
+def name_keys(text: Column) -> Column:
+    """Keys under which a text meets all texts near to it.
+
+    Their halves are up to one character longer or shorter than its own, and an
+    error in the first half moves its end by one more.
     """
-    once = F.array_distinct(_without_one(text))
-    return F.array_distinct(F.concat(F.array(text), once, F.flatten(F.transform(once, _without_one))))
+    size, half = F.length(text), _half(text)
+    lengths = F.filter(F.sequence(half - 1, half + 2), lambda n: (n >= 0) & (n <= size))
+    ends = F.transform(F.sequence(half - 1, half + 2), lambda n: F.right(text, n))
+    return F.array_distinct(F.concat(_starts(text, lengths), ends))
 
 
 def nearest_popular(names: DataFrame, popular: DataFrame) -> DataFrame:
@@ -43,8 +63,9 @@ def nearest_popular(names: DataFrame, popular: DataFrame) -> DataFrame:
         return names.limit(0).select("name", F.lit("").alias("target"), F.lit(0).cast("long").alias("target_rank"), F.lit(0).alias("distance"))
     # No other length can be near, so very long names are never taken apart.
     near = names.where(F.length("name").between(lengths.least - MAX_ERRORS, lengths.most + MAX_ERRORS))
-    index = broadcast_if_small(targets.select("target", "target_rank", F.explode(deletions(F.col("target"))).alias("left_over")))
-    pairs = near.select("name", F.explode(deletions(F.col("name"))).alias("left_over")).join(index, "left_over").select("name", "target", "target_rank").distinct()
+    index = broadcast_if_small(targets.select("target", "target_rank", F.explode(target_keys(F.col("target"))).alias("key")))
+    pairs = near.select("name", F.explode(name_keys(F.col("name"))).alias("key")).join(index, "key")
+    pairs = pairs.where(F.abs(F.length("name") - F.length("target")) <= MAX_ERRORS)
     measured = pairs.withColumn("distance", F.levenshtein("name", "target", MAX_ERRORS)).where(F.col("distance") > 0)
     best = measured.groupBy("name").agg(F.min(F.struct("distance", "target_rank", "target")).alias("best"))
     return best.select("name", "best.target", "best.target_rank", "best.distance")
@@ -54,7 +75,7 @@ def lookalike_names(spark: SparkSession, base_dir: str) -> DataFrame:
     """Queried names one or two errors away from a popular name, with their events and sources.
 
     Popular names and names below them are left out.  Each name is compared
-    with those popular names only that share a deletion with it.
+    with those popular names only that share a half with it, but for one error.
     """
     checkpoint_root(spark)
     events = distinct_events(read_table(spark, base_dir, "dns_events"), "src_ip", "qname").select("src_ip", normalize_qname(F.col("qname")).alias("name"))

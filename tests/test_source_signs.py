@@ -44,6 +44,35 @@ def test_lookalikes_within_two_errors(spark):
     assert lookalikes.nearest_popular(rows, popular.limit(0)).count() == 0
 
 
+def errors_between(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lookalikes_equal_a_comparison_of_every_pair(spark):
+    texts = ["".join(t) for n in range(7) for t in itertools.product("ab", repeat=n)]
+    targets = texts[::9] + ["abcdefgh", "abcdefghi"]
+    names = texts + ["bcdefg", "abefgh", "xabcdefghiy", "abcdefxxi", "xxabcdefgh", "abcxefgxi", "bacdefghi"]
+    expected = {}
+    for name in names:
+        near = [(errors_between(name, target), rank, target) for rank, target in enumerate(targets)]
+        if near := [n for n in near if 1 <= n[0] <= 2]:
+            expected[name] = min(near)
+    rows = spark.createDataFrame([(name,) for name in names], "name string")
+    popular = spark.createDataFrame(list(zip(targets, range(len(targets)))), "name string, rank long")
+    got = lookalikes.nearest_popular(rows, popular).collect()
+    assert {r.name: (r.distance, r.target_rank, r.target) for r in got} == expected
+
+
+def test_keys_of_a_name_grow_with_its_length(spark):
+    name = F.lit("".join(chr(200 + i) for i in range(200)))
+    assert spark.range(1).select(F.size(lookalikes.name_keys(name))).first()[0] < 3 * 200
+
+
 def test_segments_equal_all_ways_to_cut():
     rng = np.random.default_rng(4)
     series = [rng.integers(0, high, size) for high in (2, 5, 100) for size in (1, 2, 3, 7, 9) for _ in range(6)]
