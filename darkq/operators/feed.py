@@ -29,6 +29,21 @@ def distinct_events(events: DataFrame, *columns: str | Column) -> DataFrame:
     return events.distinct()
 
 
+# Rows that one task takes where each row becomes several entries of a hash table.
+ROWS_PER_TASK = 100_000
+
+
+def spread(rows: DataFrame, total: int, *keys: str) -> DataFrame:
+    """Deal ``rows``, at most ``total`` of them, out by ``keys`` to tasks of a bounded number of rows.
+
+    Several distinct counts, or subtotals, turn each row into as many entries
+    of a task's hash table.  Spark sizes tasks by the compressed rows that they
+    read, which says little about such a table; so their number is set here.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-total // ROWS_PER_TASK))
+    return rows.repartition(tasks, *keys)
+
+
 def with_name(events: DataFrame, column: str = "name") -> DataFrame:
     """Add the normalised question name of each event."""
     return events.withColumn(column, normalize_qname(F.col("qname")))

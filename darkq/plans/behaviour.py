@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkq.operators.dims import broadcast_if_small
-from darkq.operators.feed import chunk_start, distinct_events, utc_day, utc_hour, with_name
+from darkq.operators.feed import chunk_start, distinct_events, spread, utc_day, utc_hour, with_name
 from darkq.plans.sql_common import EVENTS_CTE
 from darkq.sources.tables import read_table
 
@@ -157,8 +157,9 @@ PROFILE_COLUMNS = (
 
 def source_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volume, spread over names, types, targets and sensors, shares and activity per source."""
-    events = with_name(distinct_events(_events(spark, base_dir), *PROFILE_COLUMNS)).drop("qname")
-    return source_profile_frame(events)
+    feed = _events(spark, base_dir)
+    events = distinct_events(spread(feed, feed.count(), "event_id", "ts"), *PROFILE_COLUMNS)
+    return source_profile_frame(with_name(events).drop("qname"))
 
 
 def backscatter_sources(spark: SparkSession, base_dir: str) -> DataFrame:
