@@ -18,7 +18,7 @@ from darkq.functions.names import QTYPE_LABEL_SQL, RCODE_NAME_SQL, classify_name
 from darkq.functions.names import qtype_label as qtype_label_column
 from darkq.operators import reports
 from darkq.operators.dims import broadcast_if_small
-from darkq.operators.feed import distinct_events, utc_day, utc_hour, with_name
+from darkq.operators.feed import distinct_events, spread, utc_day, utc_hour, with_name
 from darkq.plans.sql_common import EVENTS_CTE
 from darkq.session import shared_dir
 from darkq.sources.tables import read_table
@@ -146,7 +146,9 @@ def traffic_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
         "src_ip",
     )
     # Counted by source first: the cube then expands these counts and not every event.
-    keyed = keyed.groupBy("sensor_id", "day", "classification", "src_ip").agg(F.count(F.lit(1)).alias("n"))
+    keys = ("sensor_id", "day", "classification", "src_ip")
+    keyed = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    keyed = spread(keyed, _events(spark, base_dir).count(), *keys)
     level = F.grouping("sensor_id") + F.grouping("day") + F.grouping("classification")
     return keyed.cube("sensor_id", "day", "classification").agg(
         level.cast("int").alias("level"),
