@@ -73,6 +73,17 @@ def test_reputation_solves_both_rules(spark, request, workdir, which):
     assert np.allclose([stored[source] for source in sources], source_scores, rtol=1e-6, atol=0)
 
 
+def test_reputation_needs_few_rounds(spark, monkeypatch):
+    """A long chain of sources, each sharing a name with the next, and one scanner at its end."""
+    links = spark.range(60).selectExpr("id AS source", "explode(array(id, id + 1)) AS name")
+    priors = spark.range(60).selectExpr("id AS source", "if(id = 0, 0.875D, 0.5D) AS prior")
+    means, mean = [], F.avg
+    monkeypatch.setattr(F, "avg", lambda column: means.append(column) or mean(column))
+    names, _sources = reputation.spread_scores(links, priors)
+    assert len(means) <= 2 * 16 + 1
+    assert names.count() == 61
+
+
 def test_comparison_counts_every_key_of_both_tables(spark, odd):
     rows = spark.read.parquet(os.path.join(odd, "query_log.parquet")).withColumn("label", qtype_label(F.col("query_type")))
     before, after = rows.where("coalesce(src_ip, '') < '5'"), rows.where("coalesce(query_name, '') > 'd'")
