@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from darkq.operators.dims import broadcast_if_small
 from darkq.operators.feed import distinct_events, with_name
-from darkq.plans.behaviour import PROFILE_COLUMNS, source_profile_frame
+from darkq.plans.behaviour import source_profile
 from darkq.plans.labels import current_labels
 from darkq.session import checkpoint_root, shared_dir
 from darkq.sources.tables import read_table
@@ -32,8 +32,7 @@ FEATURES = COUNT_FEATURES + SHARE_FEATURES
 
 
 def profiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    events = with_name(distinct_events(read_table(spark, base_dir, "dns_events"), *PROFILE_COLUMNS)).drop("qname")
-    return source_profile_frame(events)
+    return source_profile(spark, base_dir)
 
 
 def standardised_features(profile: DataFrame) -> DataFrame:

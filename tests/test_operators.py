@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from darkq.operators import feed
-from darkq.plans import behaviour
+from darkq.plans import behaviour, learning
 from darkq.plans.feed import lower_median_micros, traffic_rollup
 from darkq.schema import QUESTION_SCHEMA
 from darkq.sources.sinks import replace_table, write_question_table
@@ -63,7 +63,7 @@ def test_a_table_is_replaced_in_one_step_and_keeps_two_copies(spark, workdir):
     assert stored_table(spark, path).count() == 6
 
 
-@pytest.mark.parametrize("job", [behaviour.source_profile, traffic_rollup])
+@pytest.mark.parametrize("job", [behaviour.source_profile, learning.profiles, traffic_rollup])
 def test_rows_a_task_are_bounded_where_rows_multiply(spark, odd, monkeypatch, capsys, job):
     monkeypatch.setattr(feed, "ROWS_PER_TASK", 10)
     events = spark.read.parquet(f"{odd}/dns_events.parquet").count()
