@@ -9,7 +9,7 @@ those, and row filters are pushed below it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from darkq.functions.names import classify_name, normalize_qname
@@ -33,6 +33,11 @@ def distinct_events(events: DataFrame, *columns: str | Column) -> DataFrame:
 ROWS_PER_TASK = 100_000
 
 
+def task_count(spark: SparkSession, total: int) -> int:
+    """The number of tasks that :func:`spread` deals ``total`` rows out to."""
+    return max(spark.sparkContext.defaultParallelism, -(-total // ROWS_PER_TASK))
+
+
 def spread(rows: DataFrame, total: int, *keys: str) -> DataFrame:
     """Deal ``rows``, at most ``total`` of them, out by ``keys`` to tasks of a bounded number of rows.
 
@@ -40,8 +45,7 @@ def spread(rows: DataFrame, total: int, *keys: str) -> DataFrame:
     of a task's hash table.  Spark sizes tasks by the compressed rows that they
     read, which says little about such a table; so their number is set here.
     """
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-total // ROWS_PER_TASK))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(task_count(rows.sparkSession, total), *keys)
 
 
 def with_name(events: DataFrame, column: str = "name") -> DataFrame:

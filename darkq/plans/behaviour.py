@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from darkq.operators.dims import broadcast_if_small
-from darkq.operators.feed import chunk_start, distinct_events, spread, utc_day, utc_hour, with_name
+from darkq.operators.feed import chunk_start, distinct_events, spread, task_count, utc_day, utc_hour, with_name
 from darkq.plans.sql_common import EVENTS_CTE
 from darkq.sources.tables import read_table
 
@@ -118,26 +118,59 @@ def source_sessions(spark: SparkSession, base_dir: str, gap_minutes: float = 30.
     )
 
 
-def source_profile_frame(events: DataFrame) -> DataFrame:
-    """One behaviour row per non-NULL source from distinct named events."""
-    return (
-        events.where(F.col("src_ip").isNotNull())
-        .groupBy("src_ip")
-        .agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_distinct("name").alias("names"),
-            F.count_distinct("qtype").alias("qtypes"),
-            F.count_distinct("dst_ip").alias("targets"),
-            F.count_distinct("sensor_id").alias("sensors"),
-            F.avg(F.col("is_response").cast("double")).alias("response_share"),
-            F.avg(F.coalesce((F.col("qtype") == 255), F.lit(False)).cast("double")).alias("any_share"),
-            F.avg(((F.col("dst_port") == 5353) | (F.col("src_port") == 5353)).cast("double")).alias("mdns_share"),
-            F.avg((F.col("transport") == "tcp").cast("double")).alias("tcp_share"),
-            F.avg(F.length("name").cast("double")).alias("mean_name_len"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count_distinct(utc_hour(F.col("ts"))).alias("active_hours"),
-        )
+# Parts that the events of one task come in, so that tasks get about as many.
+PARTS_PER_TASK = 64
+
+
+def source_profile_frame(events: DataFrame, total: int) -> DataFrame:
+    """One behaviour row per non-NULL source from at most ``total`` distinct named events.
+
+    Each event is counted under its value of every trait.  Events come dealt out
+    by ``part``: equal values are summed inside each part first, so that a busy
+    source does not fill a task, and then over all parts.
+    """
+    flags = [F.col("is_response"), (F.col("dst_port") == 5353) | (F.col("src_port") == 5353), F.col("transport") == "tcp"]
+    traits = {
+        "name": F.col("name"),
+        "qtype": F.col("qtype"),
+        "target": F.col("dst_ip"),
+        "sensor": F.col("sensor_id"),
+        "hour": chunk_start(F.unix_micros("ts"), 3_600_000_000),
+        "flags": F.concat(*[F.coalesce(flag.cast("int").cast("string"), F.lit("-")) for flag in flags]),
+    }
+    values = F.posexplode(F.array(*[value.cast("string") for value in traits.values()])).alias("trait", "value")
+    keys = ["src_ip", "trait", "value"]
+    span = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
+    seen = events.where(F.col("src_ip").isNotNull()).select("part", "src_ip", F.col("ts").alias("first_ts"), F.col("ts").alias("last_ts"), values)
+    parts = seen.groupBy("part", *keys).agg(F.count(F.lit(1)).alias("n"), *span).drop("part")
+    counts = spread(parts, total, *keys).groupBy(*keys).agg(F.sum("n").alias("n"), *span)
+
+    def number(trait: str, where: Column | None = None) -> Column:
+        """Events of the trait, or those for which ``where`` holds; 0 if there are none."""
+        of_trait = F.col("trait") == list(traits).index(trait)
+        return F.coalesce(F.sum(F.when(of_trait if where is None else of_trait & where, F.col("n"))), F.lit(0))
+
+    def distinct(trait: str) -> Column:
+        return F.count(F.when(F.col("trait") == list(traits).index(trait), F.col("value")))
+
+    def flag_share(place: int) -> Column:
+        flag = F.substring("value", place, 1)
+        return F.try_divide(number("flags", flag == "1"), number("flags", flag != "-"))
+
+    letters = F.sum(F.when(F.col("trait") == list(traits).index("name"), F.length("value") * F.col("n")))
+    return counts.groupBy("src_ip").agg(
+        number("flags").alias("events"),
+        distinct("name").alias("names"),
+        distinct("qtype").alias("qtypes"),
+        distinct("target").alias("targets"),
+        distinct("sensor").alias("sensors"),
+        flag_share(1).alias("response_share"),
+        F.try_divide(number("qtype", F.col("value") == "255"), number("flags")).alias("any_share"),
+        flag_share(2).alias("mdns_share"),
+        flag_share(3).alias("tcp_share"),
+        F.try_divide(letters, number("name", F.col("value").isNotNull())).alias("mean_name_len"),
+        *span,
+        distinct("hour").alias("active_hours"),
     )
 
 
@@ -158,8 +191,10 @@ PROFILE_COLUMNS = (
 def source_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Volume, spread over names, types, targets and sensors, shares and activity per source."""
     feed = _events(spark, base_dir)
-    events = distinct_events(spread(feed, feed.count(), "event_id", "ts"), *PROFILE_COLUMNS)
-    return source_profile_frame(with_name(events).drop("qname"))
+    total = feed.count()
+    part = F.pmod(F.xxhash64("event_id"), F.lit(PARTS_PER_TASK * task_count(spark, total)))
+    events = distinct_events(spread(feed.withColumn("part", part), total, "part"), "part", *PROFILE_COLUMNS)
+    return source_profile_frame(with_name(events).drop("qname"), total)
 
 
 def backscatter_sources(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import math
 import os
+import re
+from datetime import datetime, timedelta
 
 import pytest
 from hypothesis import given, settings
@@ -69,3 +71,23 @@ def test_rows_a_task_are_bounded_where_rows_multiply(spark, odd, monkeypatch, ca
     events = spark.read.parquet(f"{odd}/dns_events.parquet").count()
     job(spark, odd).explain()
     assert f", {-(-events // 10)}), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
+def test_distinct_values_of_a_source_are_counted_in_bounded_tasks(spark, workdir, monkeypatch, capsys):
+    columns = "event_id long, sensor_id long, ts timestamp, src_ip string, src_port int, dst_ip string, dst_port int, transport string, is_response boolean, qname binary, qtype int"
+    start = datetime(2026, 3, 1, 12)
+    rows = [
+        (i, i % 3, start + timedelta(minutes=i), "192.0.2.1", 5353 if i % 4 == 0 else 9, f"198.51.100.{i % 50}", 53, "tcp" if i % 5 == 0 else "udp", i % 2 == 0, None if i % 10 == 0 else b"ab%d." % (i % 7), 255 if i % 8 == 0 else None)
+        for i in range(200)
+    ]
+    spark.createDataFrame(rows + rows[:30], columns).write.parquet(f"{workdir}/dns_events.parquet")
+    monkeypatch.setattr(feed, "ROWS_PER_TASK", 10)
+    profile = behaviour.source_profile(spark, workdir)
+    profile.explain()
+    exchanges = re.findall(r"Exchange hashpartitioning\((.*), (\d+)\), \w+", capsys.readouterr().out)
+    assert {int(tasks) for keys, tasks in exchanges if "," in keys} == {23}
+    (row,) = profile.drop("first_ts", "last_ts").collect()
+    assert row.asDict() == {
+        "src_ip": "192.0.2.1", "events": 200, "names": 8, "qtypes": 1, "targets": 50, "sensors": 3, "active_hours": 4,
+        "response_share": 0.5, "any_share": 0.125, "mdns_share": 0.25, "tcp_share": 0.2, "mean_name_len": 2.7,
+    }
