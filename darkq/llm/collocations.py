@@ -1,17 +1,14 @@
 """Mining phrases whose words occur together more often than chance would have it.
 
-1. Each task builds, for every two million words of its texts (a shard), an index
-   over word ids: the suffixes of the shard in the order of their next words, and
-   the word before each suffix (the Burrows-Wheeler transform).  All occurrences
-   of a phrase lie next to each other in that order, in an interval.
-2. Intervals are extended in both directions.  The word before leads from the
-   interval of a phrase to those of all phrases with one more word in front; the
-   next words cut an interval into those with one more word behind.  So phrases up
-   to a given length come out with their exact counts, without any being searched.
-3. Counts are summed over the shards.  A phrase of which every pair of neighbouring
-   words is rare is never extended: a first pass sums the pairs by a hash, and a
-   filter of fixed size tells each task which pairs may be frequent.  It can let
-   rare pairs pass, whose phrases then drop out by their exact counts.
+1. A first pass sums words and pairs of neighbouring words by a hash, and a filter of
+   fixed size tells each task which may be frequent.  It can let rare ones pass,
+   whose phrases then drop out by their exact counts.
+2. The corpus gets an index of word sequences: each occurrence of a word gives one
+   entry at most, which holds the word and those after it, up to the greatest length
+   of a phrase or the next rare pair.  Equal entries are summed.
+3. Spark sorts the index over all tasks.  All entries that begin with a phrase lie next
+   to each other there, so that one reading gives the exact counts of the phrases of
+   every length.
 4. Frequent phrases are scored by their weakest cut, and fragments of longer
    phrases are dropped.
 """
@@ -34,6 +31,7 @@ SHARD_WORDS = 1 << 21
 FILTER_BITS = 26
 _FILTER_BLOCKS = 64
 _PIECE = 1 << 20
+_ENTRY = ["lang", "sequence", "n"]
 
 # Bytes of UTF-8 text: capital letters become small, tabs become spaces, and the
 # marks that end a piece become a byte that no UTF-8 text holds.
@@ -101,9 +99,15 @@ class Shard:
         """A hash of each word with the next one, 0 where a piece ends between them."""
         return np.where(self.linked, mix(self.hashes[:-1] * np.uint64(0xD6E8FEB86659FD93) + self.hashes[1:]), np.uint64(0))
 
-    def word(self, i: int) -> bytes:
-        """The word at a place of the arrays."""
-        return self.data[self.starts[i] : self.starts[i] + self.sizes[i]]
+    def spaced(self) -> tuple[bytes, np.ndarray]:
+        """All words with one space behind each, and where each begins; the last place is the end."""
+        codes = np.frombuffer(self.data, np.uint8)
+        kept = (codes != 32) & (codes != _BREAK[0])
+        kept[self.starts + self.sizes] = True
+        places = np.concatenate([[0], np.cumsum(self.sizes + 1, dtype=np.int64)])
+        words = codes[kept]
+        words[places[1:] - 1] = 32
+        return words.tobytes(), places
 
 
 def read_shards(batches: Iterator[pa.RecordBatch], shard_words: int = SHARD_WORDS) -> Iterator[Shard]:
@@ -122,45 +126,6 @@ def read_shards(batches: Iterator[pa.RecordBatch], shard_words: int = SHARD_WORD
             yield shard
 
 
-class PhraseIndex:
-    """The suffixes of a list of word ids in the order of their next words, and the word before each.
-
-    The order looks at the next ``depth`` words or more; that is as far as
-    intervals are extended.  Id 0 ends a piece, and no phrase holds it.
-    """
-
-    def __init__(self, ids: np.ndarray, depth: int):
-        self.ids, self.depth = np.concatenate([ids, np.zeros(depth + 1, ids.dtype)]), depth
-        rank, known = ids.astype(np.int64), 1
-        while known < depth:
-            # Suffixes ranked by 2n words, from their ranks by n words.
-            after = np.concatenate([rank[known:], np.full(min(known, len(rank)), -1)])
-            _, rank = np.unique(rank << 32 | (after + 1), return_inverse=True)
-            known *= 2
-        self.suffixes = np.argsort(rank, kind="stable")
-        self.before = np.where(self.suffixes > 0, ids[self.suffixes - 1], 0)
-        # Suffixes that begin with one word follow each other as those behind them do, so that
-        # sorting the words before gives the step from each suffix to the one before it.
-        self.steps = np.argsort(self.before, kind="stable")
-
-    def phrases(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """(length, ids, counts) of all phrases of 2 to ``depth`` words, a row of ids a phrase."""
-        first = self.ids[self.suffixes]
-        interval = np.cumsum(np.diff(first, prepend=-1) != 0)
-        interval[first == 0] = 0
-        for length in range(2, self.depth + 1):
-            # To the left: each interval, cut by the word before, is an interval of longer phrases.
-            word, behind = self.before[self.steps], interval[self.steps]
-            alive = (word > 0) & (behind > 0)
-            starts = alive & ((np.diff(word, prepend=-1) != 0) | (np.diff(behind, prepend=-1) != 0))
-            interval = np.where(alive, np.cumsum(starts), 0)
-            at = np.flatnonzero(starts)
-            if not len(at):
-                return
-            counts = np.bincount(interval, minlength=len(at) + 1)[1:]
-            yield length, self.ids[self.suffixes[at][:, None] + np.arange(length)], counts
-
-
 def _texts(documents: DataFrame) -> DataFrame:
     language = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
     return documents.select(language.alias("lang"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
@@ -199,14 +164,13 @@ def frequent_cells(texts: DataFrame, min_count: int) -> np.ndarray:
     return found.ravel()
 
 
-def phrase_counts(documents: DataFrame, min_count: int = 100, max_words: int = 5) -> DataFrame:
-    """(lang, phrase, words, n): words and phrases of up to ``max_words`` words that occur ``min_count`` times or more.
+def sequence_entries(documents: DataFrame, min_count: int = 100, max_words: int = 5) -> DataFrame:
+    """(lang, sequence, n): the entries of the index, with a space behind each word.
 
-    Words are separated by spaces and tabs, and phrases do not reach over
-    punctuation or line ends; A to Z count as small letters.  Every occurrence
-    counts, overlapping ones too.  The row with 0 words and an empty phrase
-    holds the number of all words of a language, however few.  Null languages
-    count as ``und`` and null texts as empty.
+    A frequent pair gives an entry for each time it occurs: its words and those after
+    them, up to ``max_words``, as long as neighbours are frequent pairs.  Other
+    occurrences of a frequent word are summed in entries of that word alone.  The
+    empty sequence holds the number of all words of a language.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -217,39 +181,82 @@ def phrase_counts(documents: DataFrame, min_count: int = 100, max_words: int = 5
         cells = (hashes >> np.uint64(16)) % np.uint64(1 << FILTER_BITS)
         return passing.value[cells >> np.uint64(3)] >> (7 - (cells & np.uint64(7))).astype(np.uint8) & 1 > 0
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in read_shards(batches):
-            totals = np.bincount(shard.language, minlength=len(shard.names))
-            yield _counted(shard.names, [b""] * len(totals), 0, totals)
-            frequent = np.flatnonzero(passes(shard.hashes))
-            _, first, which, single = np.unique(shard.hashes[frequent], return_index=True, return_inverse=True, return_counts=True)
-            words = [shard.word(i) for i in frequent[first]]
-            languages = [shard.names[i] for i in shard.language[frequent[first]]]
-            for at in range(0, len(words), 1 << 14):
-                part = slice(at, at + (1 << 14))
-                yield _counted(languages[part], words[part], 1, single[part])
-            ids = np.zeros(len(shard.hashes), np.int32)
-            ids[frequent] = which + 1
-            pairs = shard.pairs()
-            linked = (pairs > 0) & passes(pairs) & (ids[1:] > 0) & (ids[:-1] > 0)
-            # A phrase of frequent pairs lies in a run of them; the rest is cut out.
-            starts, ends = np.append(linked, False), np.insert(linked, 0, False)
-            kept = starts | ends
-            closing = np.flatnonzero((ends & ~starts)[kept])
-            for length, rows, counts in PhraseIndex(np.insert(ids[kept], closing + 1, 0), max_words).phrases():
-                for at in range(0, len(rows), 1 << 14):
-                    some = rows[at : at + (1 << 14)].tolist()
-                    phrases = [b" ".join([words[i - 1] for i in row]) for row in some]
-                    yield _counted([languages[row[0] - 1] for row in some], phrases, length, counts[at : at + (1 << 14)])
-
-    counted = texts.mapInArrow(count, "lang string, phrase binary, words int, n long")
+            names, (data, places) = pa.array(shard.names, pa.string()), shard.spaced()
+            totals = np.bincount(shard.language, minlength=len(names))
+            yield pa.RecordBatch.from_arrays([names, pa.array([b""] * len(names), pa.binary()), pa.array(totals, pa.int64())], _ENTRY)
+            frequent, pairs = passes(shard.hashes), shard.pairs()
+            linked = np.append((pairs > 0) & passes(pairs) & frequent[1:] & frequent[:-1], False)
+            alone = np.flatnonzero(frequent & ~linked)
+            _, first, counts = np.unique(shard.hashes[alone], return_index=True, return_counts=True)
+            begin, ends = np.flatnonzero(linked), np.flatnonzero(~linked)
+            last = np.minimum(begin + max_words - 1, ends[np.searchsorted(ends, begin)])
+            for starts, stops, n in ((alone[first], alone[first], counts), (begin, last, np.ones(len(begin), np.int64))):
+                for at in range(0, len(starts), 1 << 15):
+                    part = slice(at, at + (1 << 15))
+                    spans = zip(places[starts[part]].tolist(), places[stops[part] + 1].tolist())
+                    sequences = pa.array([data[i:j] for i, j in spans], pa.binary())
+                    yield pa.RecordBatch.from_arrays([names.take(pa.array(shard.language[starts[part]])), sequences, pa.array(n[part], pa.int64())], _ENTRY)
+
+    return texts.mapInArrow(enter, "lang string, sequence binary, n long")
+
+
+def phrase_counts(documents: DataFrame, min_count: int = 100, max_words: int = 5) -> DataFrame:
+    """(lang, phrase, words, n): words and phrases of up to ``max_words`` words that occur ``min_count`` times or more.
+
+    Words are separated by spaces and tabs, and phrases do not reach over
+    punctuation or line ends; A to Z count as small letters.  Every occurrence
+    counts, overlapping ones too.  The row with 0 words and an empty phrase
+    holds the number of all words of a language, however few.  Null languages
+    count as ``und`` and null texts as empty.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The words of the last entry, and for each the entries so far that begin with the words up to it.
+        # A task's first and last phrases may go on in another task, so they leave with any count.
+        language, words, counts, shared, found = None, None, [], 0, []
+
+        def close(depth: int, least: int) -> None:
+            while len(counts) > depth:
+                n, size = counts.pop(), len(counts) + 1
+                if counts:
+                    counts[-1] += n
+                if n >= least or size <= shared:
+                    found.append((language, b" ".join(words[:size]), size, n))
+
+        for batch in batches:
+            for lang, sequence, n in zip(*(column.to_pylist() for column in batch.columns)):
+                if not sequence:
+                    found.append((lang, b"", 0, n))
+                    continue
+                entry, same = sequence.split(b" ")[:-1], 0
+                if words is None:
+                    language, words, counts, shared = lang, entry, [0] * len(entry), len(entry)
+                if lang == language:
+                    while same < len(words) and same < len(entry) and words[same] == entry[same]:
+                        same += 1
+                close(same, min_count)
+                shared = min(shared, same)
+                language, words = lang, entry
+                counts += [0] * (len(entry) - same)
+                counts[-1] += n
+            yield _counted(found)
+            found.clear()
+        close(0, 0)
+        yield _counted(found)
+
+    # Equal entries are summed before the sort, so that a passage with many copies does not fill one task.
+    entries = sequence_entries(documents, min_count, max_words).groupBy("lang", "sequence").agg(F.sum("n").alias("n"))
+    counted = entries.orderBy("lang", "sequence").mapInArrow(count, "lang string, phrase binary, words int, n long")
     summed = counted.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("words") == 0))
     return summed.select("lang", F.col("phrase").cast("string").alias("phrase"), "words", "n")
 
 
-def _counted(languages, phrases, words: int, counts) -> pa.RecordBatch:
-    columns = [pa.array(languages, pa.string()), pa.array(phrases, pa.binary()), pa.array([words] * len(phrases), pa.int32()), pa.array(counts, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
+def _counted(rows: list[tuple[str, bytes, int, int]]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[]] * 4
+    types = {"lang": pa.string(), "phrase": pa.binary(), "words": pa.int32(), "n": pa.int64()}
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, types.values())], list(types))
 
 
 def association(a: str, n: str, left: str, right: str) -> Column:

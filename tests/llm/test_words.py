@@ -50,6 +50,30 @@ def test_phrases_equal_plain_counts(spark, monkeypatch):
     assert got == _expected_phrases(rows, 40, 12, 5)
 
 
+def test_phrases_are_counted_over_the_borders_of_tasks(spark):
+    rng = random.Random(6)
+    rows = [(rng.choice(["en", "fr"]), " ".join(rng.choices(["a", "b", "b\x00", "ba"], [6, 3, 1, 1], k=60))) for _ in range(60)]
+    documents = spark.createDataFrame(rows, "lang string, text string")
+    settings = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        got = {tuple(row) for row in collocations.collocations(documents, top=500, min_count=9).collect()}
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert got == _expected_phrases(rows, 500, 9, 5)
+
+
+def test_a_word_gives_one_entry_however_many_phrases_begin_with_it(spark):
+    rng = random.Random(7)
+    rows = [("en", " ".join(rng.choices("abcdefgh", k=500))) for _ in range(20)]
+    entries = collocations.sequence_entries(spark.createDataFrame(rows, "lang string, text string"), min_count=50).collect()
+    assert sum(row.n for row in entries if row.sequence) == sum(row.n for row in entries if not row.sequence) == 20 * 500
+    assert sum(1 for row in entries if row.sequence) <= 20 * 500
+
+
 def test_phrases_of_no_documents(spark):
     assert collocations.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
